@@ -1,10 +1,13 @@
 """Python values as Spark SQL literals."""
 
 import math
+import re
 from collections.abc import Iterable
 
 INFINITY = "double('inf')"
 
+_PLAIN_TEXT = re.compile(r"[\w .:-]*")
+
 
 def double(value: float | None) -> str:
     """Spell a number as an exact DOUBLE; a bare ``0.7`` would be a DECIMAL in SQL."""
@@ -14,8 +17,8 @@ def double(value: float | None) -> str:
 
 
 def text(value: str) -> str:
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    """Spell any text safely: in quotes if it is plain, else as its bytes, which no parser setting can reinterpret."""
+    return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
 
 
 def texts(values: Iterable[str]) -> str:

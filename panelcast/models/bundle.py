@@ -7,10 +7,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from panelcast.columns import COUNTRY, ROW_ID, START
+from panelcast.columns import COUNTRY, ROW_ID, START, TARGET
 from panelcast.folders import Location
-from panelcast.models.preprocessing import Preprocessing
-from panelcast.models.regressor import Regressor
+from panelcast.models.preprocessing import Preprocessing, prepare
+from panelcast.models.regressor import Recipe, Regressor
 from panelcast.operators.frames import with_columns
 from panelcast.operators.splits import split_chronologically
 from panelcast.sources.commits import Commits
@@ -22,16 +22,21 @@ class Bundle:
     model: Regressor
     metadata: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def train(cls, features: DataFrame, recipe: Recipe) -> Bundle:
+        """Fit the preprocessing and one model to a stored curated table."""
+        data = prepare(features)
+        return cls(data.preprocessing, recipe.fit(data), {"target": TARGET, "training_data": data.fingerprint})
+
     def score(self, features: DataFrame) -> DataFrame:
         """Predict cases, never below 0, for rows of the curated table. An absent feature column is an error.
 
         A sequence model takes the given rows in time order as one series, so it cannot score a stream.
         """
-        features = features.drop("ord", "split")
         if self.model.needs_order:
             if features.isStreaming:
                 raise ValueError("A sequence model needs the whole table in time order and cannot score a stream")
-            ordered, _ = split_chronologically(features, date=f"coalesce({START}, DATE'9999-12-31')")
+            ordered = split_chronologically(features, date=f"coalesce({START}, DATE'9999-12-31')")
             features = with_columns(ordered, {"split": "'all'"})
         scored = self.model.predict(self.preprocessing.apply(features))
         return scored.selectExpr(ROW_ID, COUNTRY, START, "greatest(pred, 0D) AS prediction")

@@ -22,7 +22,7 @@ def forecast_next_week(requests: DataFrame, reports: DataFrame) -> DataFrame:
     timed = pit.timed_requests(requests)
     answers = pit.add_recent_means(pit.add_trailing_sums(pit.questions_of(timed), reports), reports)
     answers = pit.add_has_reports(pit.add_cases_ahead(answers, reports), reports)
-    examples, _ = split_chronologically(
+    examples = split_chronologically(
         pit.answer(timed, answers).where("has_reports"), "CAST(predict_at AS DATE)", ("predict_at", "request_id")
     )
 

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from panelcast.columns import CATEGORIES, CURATED_FEATURES, MODEL_FEATURES, SCREENED, START, TARGET
+from panelcast.columns import CATEGORIES, CURATED_FEATURES, MODEL_FEATURES, ROW_ID, SCREENED, START, TARGET
 from panelcast.folders import Location
 from panelcast.functions.literals import double
-from panelcast.functions.numeric import finite, is_finite, is_infinite
-from panelcast.operators.encoding import CODE_SCHEMA, LabelCodes
-from panelcast.operators.frames import (
-    add_columns,
-    aggregate,
-    melt,
-    name_slots,
-    replace_non_finite,
-    require_columns,
-    with_columns,
-)
-from panelcast.operators.outliers import Bounds, clip_columns, percentile_bounds
+from panelcast.functions.numeric import clip, finite
+from panelcast.operators.encoding import LabelCodes
+from panelcast.operators.feature_tables import trainable
+from panelcast.operators.frames import require_columns, with_columns
+from panelcast.operators.outliers import Bounds, percentile_bounds, tail_bounds
 from panelcast.operators.quantiles import Distributions
-from panelcast.operators.splits import SplitSizes, split_chronologically
+from panelcast.operators.splits import SplitSizes, Timeline
 from panelcast.session import run_together
-from panelcast.workspace import observe, store
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +32,10 @@ log = logging.getLogger(__name__)
 CAP_TRIGGER = 1e10
 CAP_FRACTIONS = (0.001, 0.999)
 
-_IS_TRAIN = "split = 'train'"
+
+def feature_vector(features: Sequence[str]) -> Column:
+    """Pack the features for MLlib without category metadata, so that trees treat codes as numbers."""
+    return array_to_vector(F.expr(f"array({', '.join(features)})"))
 
 
 @dataclass(frozen=True)
@@ -44,66 +43,79 @@ class Preprocessing:
     """Everything learned before a model is fitted. Applying it learns nothing, so it works on streams too."""
 
     bounds: Bounds
-    labels: LabelCodes
+    codes: Sequence[LabelCodes]
     caps: Bounds = field(default_factory=dict)
     means_and_scales: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     features: tuple[str, ...] = MODEL_FEATURES
 
-    def encode(self, table: DataFrame) -> DataFrame:
-        """Winsorize the screened columns and add the category codes."""
-        require_columns(table, (*CATEGORIES, *CURATED_FEATURES), "The feature table")
-        return clip_columns(self.labels.encode(table), self.bounds)
+    def winsorized(self, column: str) -> str:
+        return clip(column, *map(double, self.bounds[column])) if column in self.bounds else column
 
-    def clean(self, table: DataFrame) -> DataFrame:
-        """Encode, turn what is not finite into 0, and cap if training did."""
-        cleaned = replace_non_finite(self.encode(table), self.features)
-        return clip_columns(cleaned, self.caps) if self.caps else cleaned
+    def add_codes(self, table: DataFrame) -> DataFrame:
+        require_columns(table, (*CATEGORIES, *CURATED_FEATURES), "The feature table")
+        for codes in self.codes:
+            table = codes.encode(table)
+        return table
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """Clean and scale, replacing each feature column."""
-        scaled = {
-            name: f"({name} - {double(mean)}) / {double(scale)}"
-            for name, (mean, scale) in self.means_and_scales.items()
-        }
-        return with_columns(self.clean(table), scaled)
+        """Encode, winsorize, turn what is not finite into 0, cap and scale, as far as these steps are fitted."""
+        return with_columns(self.add_codes(table), {name: self._formula(name) for name in self.features})
 
     def save(self, folder: Location) -> None:
-        self.labels.codes.table.write.mode("overwrite").parquet((folder / "codes").path)
+        for codes in self.codes:
+            codes.save(folder / "codes")
         state = {name: getattr(self, name) for name in ("features", "bounds", "caps", "means_and_scales")}
-        (folder / "preprocessing.json").write_json({**state, "categories": self.labels.categories})
+        (folder / "preprocessing.json").write_json({**state, "categories": [codes.column for codes in self.codes]})
 
     @classmethod
     def load(cls, folder: Location) -> Preprocessing:
         state = (folder / "preprocessing.json").read_json()
-        codes = folder.spark.read.schema(CODE_SCHEMA).parquet((folder / "codes").path)
-        labels = LabelCodes.of(codes, state["categories"])
-        return cls(state["bounds"], labels, state["caps"], state["means_and_scales"], tuple(state["features"]))
+        codes = [LabelCodes.load(folder / "codes", column) for column in state["categories"]]
+        return cls(state["bounds"], codes, state["caps"], state["means_and_scales"], tuple(state["features"]))
+
+    def _formula(self, feature: str) -> str:
+        value = finite(self.winsorized(feature), otherwise="0D")
+        if feature in self.caps:
+            lower, upper = map(double, self.caps[feature])
+            value = f"least(greatest({value}, {lower}), {upper})"
+        if feature in self.means_and_scales:
+            mean, scale = map(double, self.means_and_scales[feature])
+            value = f"({value} - {mean}) / {scale}"
+        return value
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The curated table with ``ord`` and ``split``, which are null on rows without count or date.
+    """The trainable rows of a curated table, with their ``split``, and the preprocessing fitted to them.
 
-    ``fingerprint`` identifies the table's content, so that a saved model can be matched to it.
+    ``fingerprint`` identifies what a model would see, so that a saved model can be matched to its data.
     """
 
     table: DataFrame
-    sizes: SplitSizes
-    fingerprint: str
+    timeline: Timeline
     preprocessing: Preprocessing
+    fingerprint: str | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.preprocessing.features
 
     @property
-    def trainable(self) -> DataFrame:
-        return self.table.where("split IS NOT NULL")
+    def sizes(self) -> SplitSizes:
+        return self.timeline.sizes
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The trainable rows with scaled features and the winsorized, unscaled label ``y``."""
-        return add_columns(self.preprocessing.apply(self.trainable), {"y": TARGET})
+        """The rows with preprocessed features and the winsorized, unscaled label ``y``. Takes no shuffle."""
+        return self._preprocessed(self.table)
+
+    @cached_property
+    def ordered_rows(self) -> DataFrame:
+        """The same rows with ``ord``, their position in time, which costs a shuffle."""
+        return self._preprocessed(self.timeline.number(self.table))
+
+    def _preprocessed(self, table: DataFrame) -> DataFrame:
+        return self.preprocessing.apply(table).selectExpr("*", f"{self.preprocessing.winsorized(TARGET)} AS y")
 
 
 def winsor_bounds(screened: Distributions) -> Bounds:
@@ -112,91 +124,74 @@ def winsor_bounds(screened: Distributions) -> Bounds:
 
 
 def split_and_encode(features: DataFrame) -> TrainingData:
-    """Store the table once in time order, then learn clip bounds from all rows and codes from trainable ones."""
-    numbered, sizes = split_chronologically(features, date=f"if({is_finite(TARGET)}, {START}, NULL)")
-    observed, content = observe(numbered, n="count(*)", digest=f"bit_xor(xxhash64({', '.join(features.columns)}))")
-    table = store(observed)
-    bounds, labels = run_together(
-        table.sparkSession,
+    """Split the trainable rows, and learn codes from them and clip bounds from all rows; no caps or scales yet."""
+    rows = trainable(features)
+
+    def split() -> tuple[DataFrame, Timeline]:
+        timeline = Timeline.of(rows)
+        return timeline.add_split(rows), timeline
+
+    (table, timeline), bounds, *codes = run_together(
+        features.sparkSession,
         [
-            lambda: winsor_bounds(Distributions.of(table, SCREENED)),
-            lambda: LabelCodes.fit(table.where("split IS NOT NULL")),
+            split,
+            lambda: winsor_bounds(Distributions.of(features, SCREENED)),
+            *(partial(LabelCodes.fit, rows, column) for column in CATEGORIES),
         ],
     )
-    fingerprint = f"{content.get['n']}-{(content.get['digest'] or 0) % 2**64:016x}"
-    return TrainingData(table, sizes, fingerprint, Preprocessing(bounds, labels))
+    return TrainingData(table, timeline, Preprocessing(bounds, codes))
 
 
 def prepare(features: DataFrame) -> TrainingData:
-    """Fit all preprocessing to a curated table. Caps, means and scales see the train rows alone."""
+    """Fit all preprocessing to a stored curated table. Caps, means and scales see the train rows alone.
+
+    Each step scans the columns that it needs and shuffles only aggregates.
+    """
     data = split_and_encode(features)
-    figures = _feature_figures(data)
-    if any(row["max_abs"] > CAP_TRIGGER for row in figures.values()):
+    splits = _summarise(data)
+    if np.any(_largest(splits) > CAP_TRIGGER):
         log.warning("A feature exceeds %g; capping all features to their train percentiles", CAP_TRIGGER)
         data = replace(data, preprocessing=replace(data.preprocessing, caps=train_caps(data)))
-        figures = _feature_figures(data)
-    scaling = {name: _mean_and_scale(row) for name, row in figures.items() if row["mean"] is not None}
-    _check_finite(figures, scaling)
-    return replace(data, preprocessing=replace(data.preprocessing, means_and_scales=scaling))
-
+        splits = _summarise(data)
 
-def train_caps(data: TrainingData) -> Bounds:
-    train = data.preprocessing.clean(data.table.where(_IS_TRAIN))
-    return percentile_bounds(Distributions.of(train, data.features), CAP_FRACTIONS)
-
-
-def cap_report(data: TrainingData, tolerance: float = 1e-6) -> DataFrame:
-    """Per feature of uncapped data: its caps, its largest absolute value and the rows that the caps would clip."""
-    caps = train_caps(data)
-    lower, upper = (
-        f"array({', '.join(double(caps.get(name, (None, None))[side]) for name in data.features)})[slot]"
-        for side in (0, 1)
-    )
-    figures = {
-        "lower_cap": lower,
-        "upper_cap": upper,
-        "max_abs": "max(abs(value))",
-        "n_beyond": f"count_if(greatest({lower} - value, value - {upper}) > {double(tolerance)})",
-    }
-    per_slot = aggregate(melt(data.preprocessing.clean(data.trainable), data.features), ("slot",), figures)
-    report = name_slots(per_slot, data.features).fillna(0, subset=["n_beyond"])
-    return add_columns(report, {"caps_apply": f"(max(max_abs) OVER () > {double(CAP_TRIGGER)}) IS TRUE"})
+    scaling = {}
+    if "train" in splits:
+        means, scales = _means_and_scales(splits["train"]["figures"])
+        _check_finite(data.features, splits, means, scales)
+        scaling = dict(zip(data.features, zip(means.tolist(), scales.tolist())))
+    content = sorted((split, row["figures"]["count"], row["digest"]) for split, row in splits.items())
+    fingerprint = hashlib.sha256(repr(content).encode()).hexdigest()[:16]
+    return replace(data, preprocessing=replace(data.preprocessing, means_and_scales=scaling), fingerprint=fingerprint)
 
 
-def summarise_splits(numbered: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """Rows, share and date range of each split, and any ``extra`` aggregates."""
-    figures = {"n_rows": "count(*)", "first_date": f"min({START})", "last_date": f"max({START})", **(extra or {})}
-    share = "100D * n_rows / sum(n_rows) OVER () AS share_pct"
-    return aggregate(numbered, ("split",), figures).selectExpr("split", "n_rows", share, *list(figures)[1:])
+def train_caps(unscaled: TrainingData) -> Bounds:
+    return tail_bounds(unscaled.rows.where("split = 'train'"), unscaled.sizes.train, unscaled.features, CAP_FRACTIONS)
 
 
-def audit_splits(data: TrainingData) -> DataFrame:
-    """Summarise the splits before scaling, with their infinite cells and their largest other absolute value."""
-    extra = {
-        "n_infinite": f"sum({' + '.join(f'int({is_infinite(name)})' for name in data.features)})",
-        "max_abs": f"max(greatest({', '.join(finite(f'abs({name})', '0D') for name in data.features)}))",
-    }
-    return summarise_splits(data.preprocessing.encode(data.trainable), extra)
+def _summarise(data: TrainingData) -> dict[str, Row]:
+    figures = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("vector"))
+    digest = F.expr(f"xxhash64({ROW_ID}, {START}, y, {', '.join(data.features)})")
+    packed = data.rows.select("split", feature_vector(data.features).alias("vector"), digest.alias("digest"))
+    summaries = packed.groupBy("split").agg(figures.alias("figures"), F.bit_xor("digest").alias("digest"))
+    return {row["split"]: row for row in summaries.collect()}
 
 
-def _feature_figures(data: TrainingData) -> dict[str, Row]:
-    cells = melt(data.preprocessing.clean(data.trainable), data.features, keep=[f"{_IS_TRAIN} AS is_train"])
-    on_train = {"mean": "avg", "std": "stddev_pop", "lowest": "min", "highest": "max"}
-    figures = {name: f"{function}(value) FILTER (WHERE is_train)" for name, function in on_train.items()}
-    # A null is turned into NaN, which sorts above all numbers and so shows up as the maximum.
-    per_slot = aggregate(cells, ("slot",), {**figures, "max_abs": "max(coalesce(abs(value), double('nan')))"})
-    return {data.features[row["slot"]]: row for row in sorted(per_slot.collect())}
+def _largest(splits: Mapping[str, Row]) -> np.ndarray:
+    """Each feature's greatest absolute value in any split; NaN if it has a NaN, which shows in its mean."""
+    extremes = [row["figures"][name].toArray() for row in splits.values() for name in ("min", "max", "mean")]
+    return np.abs(extremes).max(axis=0, initial=0.0)
 
 
-def _mean_and_scale(figures: Row) -> tuple[float, float]:
-    if figures["lowest"] == figures["highest"]:
-        return figures["lowest"], 1.0
-    return figures["mean"], figures["std"] or 1.0
+def _means_and_scales(train: Row) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and population deviation per feature. A constant feature is shifted to exactly 0 and not scaled."""
+    lowest, highest, mean, variance = (train[name].toArray() for name in ("min", "max", "mean", "variance"))
+    deviation = np.sqrt(variance * (train["count"] - 1) / train["count"])
+    is_constant = (lowest == highest) | (deviation == 0)
+    return np.where(is_constant, lowest, mean), np.where(is_constant, 1.0, deviation)
 
 
-def _check_finite(figures: Mapping[str, Row], scaling: Mapping[str, tuple[float, float]]) -> None:
+def _check_finite(features: Sequence[str], splits: Mapping[str, Row], means: np.ndarray, scales: np.ndarray) -> None:
     """Every scaled value is finite if the most extreme one of its feature is."""
-    for name, row in figures.items():
-        mean, scale = scaling.get(name, (0.0, 1.0))
-        if not math.isfinite((row["max_abs"] + abs(mean)) / scale):
-            raise ValueError(f"Feature {name} is null, NaN or infinite after preprocessing")
+    is_finite = np.isfinite((_largest(splits) + np.abs(means)) / scales)
+    if not is_finite.all():
+        raise ValueError(f"Not finite after preprocessing: {', '.join(np.array(features)[~is_finite])}")

@@ -71,7 +71,7 @@ def cross_validate(candidates: Sequence[Forest], data: TrainingData, n_folds: in
     # The costliest fits start first, so that none of them is left running alone at the end.
     work = sorted(itertools.product(families, folds), key=lambda job: -job[1].test_start * job[0][0] / job[0][1])
     partitions, at_once = forest_layout(data)
-    vectors = train_vectors(data, partitions)
+    vectors = train_vectors(data, partitions, with_order=True)
     jobs = [partial(_validate_family, families[key], vectors, fold, len(data.features)) for key, fold in work]
     results = dict(zip(work, run_together(vectors.sparkSession, jobs, min(at_once + 1, _MAX_FITS_AT_ONCE))))
     return {

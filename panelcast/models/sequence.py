@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import islice
 
@@ -13,15 +13,20 @@ from panelcast.functions.literals import double
 from panelcast.models.linear import centre, cross_products, dot
 from panelcast.models.preprocessing import TrainingData
 from panelcast.models.regressor import Regressor
-from panelcast.operators.frames import add_columns, aggregate
+from panelcast.operators.frames import add_columns, aggregate, with_columns
 from panelcast.operators.lookup import left_join
 from panelcast.operators.sequences import SEQUENCE_LENGTH, look_back_in_split, sequence_examples
 from panelcast.workspace import checkpoint
 
 
+def saturate(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Squash scaled features into (-1, 1), so that a spike in one row cannot swamp the predictions after it."""
+    return with_columns(rows, {name: f"{name} / (1 + abs({name}))" for name in features})
+
+
 @dataclass(frozen=True)
 class SequenceModel(Regressor):
-    """A linear filter over the previous rows; ``steps`` holds the feature weights of each, oldest first."""
+    """A linear filter over the saturated features of the previous rows; ``steps`` weighs each row, oldest first."""
 
     intercept: float
     steps: list[dict[str, float]]
@@ -41,7 +46,7 @@ class SequenceModel(Regressor):
             earlier = (f"lag(_share_{back}, {back}) OVER ({window})" for back in range(1, length + 1))
             return {"_own": " + ".join((double(self.intercept), *earlier))}
 
-        reduced = add_columns(rows, shares).drop(*self.steps[0])
+        reduced = add_columns(saturate(rows, self.steps[0]), shares).drop(*self.steps[0])
         own = checkpoint(look_back_in_split(reduced, summed, length).drop(*shares))
         firsts = aggregate(own.where("_own IS NOT NULL"), ("split",), {"_first": "min_by(_own, ord)"})
         padded = left_join(own, firsts, ("split",), broadcast=True)
@@ -61,7 +66,8 @@ class SequenceRegression:
     patience: int = 10
 
     def fit(self, data: TrainingData) -> SequenceModel:
-        examples = sequence_examples(data.rows.where("split <> 'test'"), data.features, length=self.length)
+        rows = saturate(data.ordered_rows.where("split <> 'test'"), data.features)
+        examples = sequence_examples(rows, data.features, length=self.length)
         train, val = cross_products(examples, "flatten(history)", self.length * len(data.features), ("train", "val"))
         judged_by = "val_loss" if val[0, 0] else "train_loss"
 

@@ -9,7 +9,6 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -17,11 +16,11 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from panelcast.columns import ROW_ID
 from panelcast.folders import Location
 from panelcast.models.linear import dot
-from panelcast.models.preprocessing import TrainingData
+from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.regressor import Regressor
 from panelcast.operators.frames import add_columns
 from panelcast.session import run_together
@@ -38,17 +37,13 @@ _MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GB
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": "_prediction"}
 
 
-def add_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pack the features without category metadata, so that trees treat codes as numbers."""
-    return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(features)})")))
-
-
-def train_vectors(data: TrainingData, partitions: int) -> DataFrame:
-    """Checkpoint the train rows in a layout that depends on ``ord`` alone, which makes a seeded fit repeatable."""
+def train_vectors(data: TrainingData, partitions: int, with_order: bool = False) -> DataFrame:
+    """Checkpoint the train rows in a layout that depends on their ids alone, which makes a seeded fit repeatable."""
     if not data.sizes.train:
         raise ValueError("There are no train rows to grow trees on")
-    vectors = add_vector(data.rows.where("split = 'train'"), data.features).select("ord", "y", VECTOR)
-    return checkpoint(vectors.repartition(partitions, "ord").sortWithinPartitions("ord"))
+    rows, key = (data.ordered_rows, "ord") if with_order else (data.rows, ROW_ID)
+    vectors = rows.where("split = 'train'").select(key, "y", feature_vector(data.features).alias(VECTOR))
+    return checkpoint(vectors.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def forest_layout(data: TrainingData) -> tuple[int, int]:
@@ -66,7 +61,7 @@ class TreeModel(Regressor):
 
     def predict(self, rows: DataFrame, output: str = "pred") -> DataFrame:
         shares = {f"_part_{number}": share for number, share in enumerate(self._shares())}
-        rows = add_vector(rows, self.features)
+        rows = rows.withColumn(VECTOR, feature_vector(self.features))
         for name, part in zip(shares, self.parts):
             rows = part.transform(rows).withColumnRenamed(part.getPredictionCol(), name)
         return add_columns(rows, {output: dot(shares)}).drop(VECTOR, *shares)

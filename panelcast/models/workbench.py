@@ -137,7 +137,8 @@ class Workbench:
     def _fit_one(self, name: str) -> None:
         log.info("Fitting %s on %d rows", name, self.data.sizes.train)
         model = self.recipes[name].fit(self.data)
-        predicted = keep_columns(model.predict(self.data.rows), (ROW_ID, START, "split", "y", "pred", "padded"))
+        rows = self.data.ordered_rows if model.needs_order else self.data.rows
+        predicted = keep_columns(model.predict(rows), (ROW_ID, START, "split", "y", "pred", "padded"))
         with self._commits(name).new_folder(replace=True) as entry:
             writes = [partial(model.save, entry / "model"), partial(store, predicted, entry / "predictions")]
             run_together(self.folder.spark, writes)

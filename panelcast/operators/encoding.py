@@ -1,50 +1,57 @@
-"""Integer codes for text categories."""
+"""Integer codes for text categories: the known labels are numbered from 0 in code point order."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from panelcast.columns import CATEGORIES, encoded_name
-from panelcast.functions.literals import text
+from panelcast.columns import encoded_name
+from panelcast.folders import Location
+from panelcast.functions.literals import texts
 from panelcast.functions.numeric import or_zero
 from panelcast.functions.places import label
 from panelcast.operators.frames import add_columns
 from panelcast.operators.lookup import Lookup
-from panelcast.operators.series import number_rows
-from panelcast.operators.slices import Ordering
-from panelcast.workspace import checkpoint_measured
+from panelcast.operators.series import number_table
 
-CODE_SCHEMA = "category string, label string, code int"
+# Up to this many labels are written into the plan, which spares wide rows a join. More are kept as a table.
+LISTED_LABELS_SETTING = "spark.panelcast.encoding.listedLabels"
+LISTED_LABELS = 512
 
 
 @dataclass(frozen=True)
 class LabelCodes:
-    """The known labels of each category, numbered from 0 in code point order. The list stays a table."""
-
-    categories: tuple[str, ...]
-    codes: Lookup
-
-    @classmethod
-    def fit(cls, rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> LabelCodes:
-        pairs = ", ".join(f"{text(name)}, {label(name)}" for name in categories)
-        labels = rows.selectExpr(f"stack({len(categories)}, {pairs}) AS (category, label)").distinct()
-        labels, measured = checkpoint_measured(labels, n="count(*)")
-        numbered = number_rows(labels, Ordering(("category",), ("label",), measured["n"]), "number")
-        return cls.of(numbered.selectExpr("category", "label", "int(number - 1) AS code"), categories)
+    column: str
+    known: tuple[str, ...] | Lookup
 
     @classmethod
-    def of(cls, table: DataFrame, categories: Sequence[str]) -> LabelCodes:
-        """Use a table of ``CODE_SCHEMA``, such as one saved earlier."""
-        return cls(tuple(categories), Lookup.of(table, ("category", "label")))
+    def fit(cls, rows: DataFrame, column: str) -> LabelCodes:
+        limit = int(rows.sparkSession.conf.get(LISTED_LABELS_SETTING, str(LISTED_LABELS)))
+        labels = rows.selectExpr(f"{label(column)} AS _label").distinct()
+        first = labels.orderBy("_label").take(limit + 1)
+        if len(first) <= limit:
+            return cls(column, tuple(row["_label"] for row in first))
+        codes = number_table(labels, ("_label",), "_number").selectExpr("_label", "int(_number - 1) AS _code")
+        return cls(column, Lookup.of(codes, ("_label",)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``<category>_encoded`` columns. An unknown label gets 0."""
-        for name in self.categories:
-            known = self.codes.table.where(f"category = {text(name)}").selectExpr("label AS _label", "code AS _code")
-            codes = replace(self.codes, table=known, keys=("_label",))
-            rows = codes.attach_to(add_columns(rows, {"_label": label(name)}))
-            rows = add_columns(rows, {encoded_name(name): or_zero("_code")}).drop("_label", "_code")
-        return rows
+        """Add ``<column>_encoded``. An unknown label gets 0."""
+        if isinstance(self.known, Lookup):
+            matched = self.known.attach_to(add_columns(rows, {"_label": label(self.column)}))
+            return add_columns(matched, {encoded_name(self.column): or_zero("_code")}).drop("_label", "_code")
+        position = f"array_position(CAST(array({texts(self.known)}) AS ARRAY<STRING>), {label(self.column)})"
+        return add_columns(rows, {encoded_name(self.column): f"int(greatest({position} - 1, 0))"})
+
+    def save(self, folder: Location) -> None:
+        is_table = isinstance(self.known, Lookup)
+        if is_table:
+            self.known.table.write.mode("overwrite").parquet((folder / f"{self.column}.parquet").path)
+        (folder / f"{self.column}.json").write_json({"labels": None if is_table else self.known})
+
+    @classmethod
+    def load(cls, folder: Location, column: str) -> LabelCodes:
+        labels = (folder / f"{column}.json").read_json()["labels"]
+        if labels is not None:
+            return cls(column, tuple(labels))
+        return cls(column, Lookup.of(folder.spark.read.parquet((folder / f"{column}.parquet").path), ("_label",)))

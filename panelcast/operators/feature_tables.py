@@ -54,8 +54,8 @@ def curated_table(
     of the reports to put at the end.
     """
     rows = reports.selectExpr(*dict.fromkeys((ROW_ID, COUNTRY, REGION, PLACE, START, END, TARGET, *keep)))
-    rows = history.add_history(rows, history.PLACES, *curated_history())
-    rows = add_period_features(area_context(reports, COUNTRY, "country").attach_to(rows))
+    rows = area_context(reports, COUNTRY, "country").attach_to(rows)
+    rows = add_period_features(history.add_history(rows, history.PLACES, *curated_history()))
     if monthly is None:
         rows = weather.add_seasonal_weather(rows, normals)
     else:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from panelcast.columns import COUNTRY, ROW_ID, START
-from panelcast.functions.literals import texts
+from panelcast.functions.literals import double, texts
 from panelcast.functions.numeric import finite, or_zero
 
+_ANY_NUMBER_OF_PARTITIONS = 2**24
+
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
@@ -89,13 +91,20 @@ def sort_reports(reports: DataFrame, area: str = COUNTRY) -> DataFrame:
     return reports.orderBy(*(F.asc_nulls_last(name) for name in (area, START, ROW_ID)))
 
 
-def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def melt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns into rows of ``(slot, value)``, where ``slot`` is the column's index.
 
     One small aggregate grouped by ``slot`` then profiles any number of columns in a single scan.
     """
-    cells = ", ".join(f"double({name})" for name in columns)
-    return rows.selectExpr(*keep, f"posexplode(array({cells})) AS (slot, value)")
+    packed = rows.selectExpr(f"array({', '.join(f'double({name})' for name in columns)}) AS cells")
+    # This coalesce merges nothing. It ends the wide stage, which may be too big to fuse, so that the work per cell
+    # gets a small fused stage of its own and runs several times faster.
+    return packed.coalesce(_ANY_NUMBER_OF_PARTITIONS).selectExpr("posexplode_outer(cells) AS (slot, value)")
+
+
+def by_slot(values: Iterable[float | None]) -> str:
+    """A formula that gives each melted cell the one of ``values`` that belongs to its column."""
+    return f"get(array({', '.join(map(double, values))}), slot)"
 
 
 def name_slots(per_slot: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:

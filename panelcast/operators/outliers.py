@@ -1,12 +1,12 @@
 """Find outliers column by column, and clip or compress them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from panelcast.functions.literals import double
 from panelcast.functions.numeric import clip, finite, or_zero
-from panelcast.operators.frames import add_columns, aggregate, with_columns
+from panelcast.operators.frames import add_columns, aggregate, by_slot, with_columns
 from panelcast.operators.quantiles import QUARTILES, Distributions, beside, percentile
 
 # Lower and upper bound per column.
@@ -14,6 +14,9 @@ Bounds = Mapping[str, tuple[float, float]]
 
 WINSOR_FRACTIONS = (0.01, 0.99)
 
+_PIVOT_SAMPLE_ROWS = 4000
+_PIVOT_MARGIN = 0.005
+
 
 def fences(distributions: Distributions, factor: float = 1.5) -> DataFrame:
     """Per slot: the quartiles, and bounds ``factor`` interquartile ranges outside them."""
@@ -43,9 +46,7 @@ def percentile_bounds(
     keeps the order, so the second pass reuses the ranks of the first.
     """
     lower, upper = fractions
-    positions = (f"({double(fraction)} * (_size - 1))" for fraction in fractions)
-    is_near = " OR ".join(f"(_through > floor({at}) AND _through - weight <= ceil({at}))" for at in positions)
-    neighbours = distributions.ranked().where(is_near)
+    neighbours = _around(distributions, fractions)
 
     def bounds_of(value: str, rows: DataFrame) -> DataFrame:
         return aggregate(rows, ("slot",), {"low": percentile(value, lower), "high": percentile(value, upper)})
@@ -58,6 +59,25 @@ def percentile_bounds(
     return {distributions.columns[slot]: (low, high) for slot, low, high in sorted(bounds.collect())}
 
 
+def tail_bounds(rows: DataFrame, n_rows: int, columns: Sequence[str], fractions: tuple[float, float]) -> Bounds:
+    """Return exact percentiles far out in both tails, without shuffling the values between them.
+
+    A sample suggests two pivots per column. All values between the pivots are counted as one, which leaves the
+    ranks outside them intact. A column whose percentiles turn out not to lie outside is counted again in full.
+    """
+    sample = rows.sample(min(1.0, _PIVOT_SAMPLE_ROWS / max(n_rows, 1)), seed=0)
+    inner = (fractions[0] + _PIVOT_MARGIN, fractions[1] - _PIVOT_MARGIN)
+    pivots = percentile_bounds(Distributions.of(sample, columns), inner)
+    low, high = (by_slot(pivots.get(name, (None, None))[side] for name in columns) for side in (0, 1))
+    is_between = f"value > {low} AND value < {high}"
+    tails = Distributions.of(rows, columns, counted_as=f"if({is_between}, {low} / 2 + {high} / 2, value)")
+
+    needs_middle = _around(tails, fractions).where(is_between)
+    missed = [columns[row["slot"]] for row in needs_middle.select("slot").collect()]
+    recounted = percentile_bounds(Distributions.of(rows, missed), fractions) if missed else {}
+    return {**percentile_bounds(tails, fractions), **recounted}
+
+
 def clip_columns(rows: DataFrame, bounds: Bounds) -> DataFrame:
     """Clip those of the bounded columns that the table has. Nulls stay null."""
     present = set(rows.columns)
@@ -71,6 +91,13 @@ def add_logs(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return add_columns(rows, {f"{name}_log": f"log1p({finite(name)})" for name in columns})
 
 
+def _around(distributions: Distributions, fractions: Iterable[float]) -> DataFrame:
+    """The ranked values that these percentiles are interpolated from."""
+    positions = (f"({double(fraction)} * (_size - 1))" for fraction in fractions)
+    is_near = " OR ".join(f"(_through > floor({at}) AND _through - weight <= ceil({at}))" for at in positions)
+    return distributions.ranked().where(is_near)
+
+
 def _count_outliers(distributions: Distributions, limits: DataFrame, is_outlier: str) -> DataFrame:
     outliers = or_zero(f"sum(weight) FILTER (WHERE {is_outlier})")
     figures = {

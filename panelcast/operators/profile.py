@@ -12,9 +12,7 @@ from panelcast.operators.frames import add_columns, aggregate, melt, name_slots,
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.outliers import fences
 from panelcast.operators.quantiles import QUARTILES, Distributions, beside
-from panelcast.operators.series import number_rows
-from panelcast.operators.slices import Ordering
-from panelcast.workspace import checkpoint_measured
+from panelcast.operators.series import number_table
 
 HISTOGRAM_BINS = 50
 
@@ -76,9 +74,8 @@ def rank(groups: DataFrame, by: str, tie_breaker: str, top: int | None = None, n
     if top is not None:
         leaders = groups.orderBy(F.desc(by), tie_breaker).limit(top)
         return add_columns(leaders, {name: f"row_number() OVER (ORDER BY {by} DESC, {tie_breaker})"})
-    keyed, measured = checkpoint_measured(add_columns(groups, {"_all": "0", "_negated": f"-{by}"}), n="count(*)")
-    ranked = number_rows(keyed, Ordering(("_all",), ("_negated", tie_breaker), measured["n"]), name)
-    return with_columns(ranked, {name: f"int({name})"}).drop("_all", "_negated")
+    ranked = number_table(add_columns(groups, {"_negated": f"-{by}"}), ("_negated", tie_breaker), name)
+    return with_columns(ranked, {name: f"int({name})"}).drop("_negated")
 
 
 def value_counts(rows: DataFrame, column: str, top: int | None = None) -> DataFrame:

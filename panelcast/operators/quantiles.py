@@ -48,8 +48,10 @@ class Distributions:
     n_counts: int
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Distributions:
-        counted = aggregate(melt(rows, columns), ("slot", "value"), {"weight": "count(*)"})
+    def of(cls, rows: DataFrame, columns: Sequence[str], counted_as: str = "value") -> Distributions:
+        """Count the cells of the columns, or a formula of each cell's ``slot`` and ``value``."""
+        cells = melt(rows, columns).selectExpr("slot", f"{counted_as} AS value")
+        counted = aggregate(cells, ("slot", "value"), {"weight": "count(*)"})
         counts, measured = checkpoint_measured(counted, n="count(*)")
         return cls(counts, tuple(columns), measured["n"])
 

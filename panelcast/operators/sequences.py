@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelcast.columns import ROW_ID
+from panelcast.columns import ROW_ID, START
 from panelcast.operators.frames import add_columns
 from panelcast.operators.series import LookBack, scan
 from panelcast.operators.slices import Ordering
@@ -32,7 +32,8 @@ def sequence_examples(
 ) -> DataFrame:
     """Give each row the ids and features of the ``length`` rows before it, oldest first.
 
-    Histories stay within a split and, if given, within ``keys``. Rows with a shorter history are left out.
+    Histories stay within a split and, if given, within ``keys``; without keys the rows need ``ord``. Rows with a
+    shorter history are left out.
     """
 
     def history(window: str) -> dict[str, str]:
@@ -41,9 +42,9 @@ def sequence_examples(
 
         return {"history_ids": earlier(ROW_ID), "history": earlier("_features")}
 
-    packed = rows.selectExpr(ROW_ID, *keys, "split", "y", "ord", f"array({', '.join(features)}) AS _features")
+    packed = add_columns(rows, {"_features": f"array({', '.join(features)})"}).drop(*features)
     if keys:
-        examples = scan(packed, Ordering((*keys, "split"), ("ord",)), (history,), reach=length)
+        examples = scan(packed, Ordering((*keys, "split"), (START, ROW_ID)), (history,), reach=length)
     else:
         examples = look_back_in_split(packed, history, length)
-    return examples.where("history_ids[0] IS NOT NULL").drop("ord", "_features")
+    return examples.where("history_ids[0] IS NOT NULL").select(ROW_ID, *keys, "split", "y", "history_ids", "history")

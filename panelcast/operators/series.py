@@ -9,15 +9,17 @@ series is cut into slices that run in parallel, and each slice is told what it n
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
 from panelcast.operators.frames import add_columns, aggregate, last_rows, with_columns
 from panelcast.operators.lookup import left_join
-from panelcast.operators.slices import IS_CUT, SLICE, Ordering, cut_long_series
+from panelcast.operators.slices import IS_CUT, SLICE, Layout, Ordering, cut_long_series
+from panelcast.workspace import checkpoint_measured
 
 # Maps a window specification, ``PARTITION BY ... ORDER BY ...``, to new columns that use it.
 LookBack = Callable[[str], Mapping[str, str]]
@@ -32,7 +34,7 @@ class Span(Enum):
 
 
 @dataclass(frozen=True)
-class Running:
+class Running(ABC):
     """An aggregate from the start of a series. Nulls are ignored; without values the result is null.
 
     ``within`` restricts it to rows that agree with the current one in a few-valued column, such as the month.
@@ -50,13 +52,13 @@ class Running:
         """The aggregate call that sums up a slice from its unsorted rows."""
         return self.over_rows()
 
+    @abstractmethod
     def over_slices(self, summary: str) -> str:
         """The aggregate call that combines the summaries of several slices."""
-        raise NotImplementedError
 
+    @abstractmethod
     def merge(self, carried: str, own: str) -> str:
         """The result, given the combined summary of other slices and the figure for the row's own slice."""
-        raise NotImplementedError
 
 
 class RunningSum(Running):
@@ -102,19 +104,18 @@ def scan(
     ``reach`` rows back. ``rows`` is read more than once, so checkpoint it first if it is costly to compute.
     """
     running = running or {}
-    sliced = cut_long_series(rows, ordering, min_rows=reach)
-    if sliced is None:
-        return _add_running(_look_back(rows, ordering, look_backs), ordering, running)
+    layout = Layout.of(rows, ordering)
+    if not layout.slice_rows:
+        return _add_windows(layout.shuffle(rows, ordering.keys), ordering, look_backs, running)
 
+    sliced = cut_long_series(rows, ordering, layout.slice_rows, min_rows=reach)
     by_slice = Ordering((*ordering.keys, SLICE), ordering.order)
-    if reach:
-        padded = _with_lead_in(sliced, by_slice, reach)
-        scanned = _look_back(padded, by_slice, look_backs).where("NOT _lead_in").drop("_lead_in")
-    else:
-        scanned = _look_back(sliced, by_slice, look_backs)
+    padded = layout.shuffle(_with_lead_in(sliced, by_slice, reach), by_slice.keys)
+    own_rows = {name: replace(figure, value=f"if(_lead_in, NULL, {figure.value})") for name, figure in running.items()}
+    scanned = _add_windows(padded, by_slice, look_backs, own_rows).where("NOT _lead_in")
     if running:
-        scanned = _carry_over(_add_running(scanned, by_slice, running), sliced, ordering, running)
-    return scanned.drop(SLICE, IS_CUT)
+        scanned = _carry_over(scanned, sliced, ordering, running)
+    return scanned.drop(SLICE, IS_CUT, "_lead_in")
 
 
 def number_rows(rows: DataFrame, ordering: Ordering, number: str, size: str | None = None) -> DataFrame:
@@ -125,27 +126,34 @@ def number_rows(rows: DataFrame, ordering: Ordering, number: str, size: str | No
     return scan(rows, ordering, running=running)
 
 
-def _look_back(rows: DataFrame, ordering: Ordering, look_backs: Sequence[LookBack]) -> DataFrame:
-    for look_back in look_backs:
-        rows = add_columns(rows, look_back(ordering.window()))
-    return rows
+def number_table(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """Number all rows of an aggregated table from 1, however many they are."""
+    whole, measured = checkpoint_measured(add_columns(rows, {"_all": "0"}), n="count(*)")
+    return number_rows(whole, Ordering(("_all",), tuple(order), measured["n"]), number).drop("_all")
 
 
-def _add_running(rows: DataFrame, ordering: Ordering, running: Mapping[str, Running]) -> DataFrame:
-    # Aggregates over the whole series go first: they need no other sort than the look-backs did.
-    columns = {
+def _add_windows(
+    rows: DataFrame, ordering: Ordering, look_backs: Sequence[LookBack], running: Mapping[str, Running]
+) -> DataFrame:
+    # Aggregates with ``within`` need a sort of their own, so they go first, while the rows are still narrow.
+    totals = {
         name: f"{figure.over_rows()} OVER ({ordering.window(*figure.within)} "
         f"ROWS BETWEEN UNBOUNDED PRECEDING AND {figure.span.value})"
-        for name, figure in sorted(running.items(), key=lambda item: item[1].within)
+        for name, figure in sorted(running.items(), key=lambda item: item[1].within, reverse=True)
     }
-    return add_columns(rows, columns)
+    rows = add_columns(rows, totals)
+    for look_back in look_backs:
+        rows = add_columns(rows, look_back(ordering.window()))
+    return rows
 
 
 def _with_lead_in(sliced: DataFrame, by_slice: Ordering, reach: int) -> DataFrame:
-    """Put a marked copy of each slice's last rows at the head of the next slice."""
+    """Put a copy of each slice's last rows, marked ``_lead_in``, at the head of the next slice."""
+    own_rows = add_columns(sliced, {"_lead_in": "false"})
+    if not reach:
+        return own_rows
     tails = last_rows(sliced.where(IS_CUT), by_slice.keys, by_slice.order, reach).drop("recency")
-    lead_in = with_columns(tails, {SLICE: f"{SLICE} + 1", "_lead_in": "true"})
-    return add_columns(sliced, {"_lead_in": "false"}).unionByName(lead_in)
+    return own_rows.unionByName(with_columns(tails, {SLICE: f"{SLICE} + 1", "_lead_in": "true"}))
 
 
 def _carry_over(

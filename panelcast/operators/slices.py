@@ -26,6 +26,10 @@ MAX_UNCUT_ROWS = 4_000_000
 # Slices grow with the table so that their number, and with it every broadcast here, stays near this bound.
 MAX_SLICES = 32_768
 
+# Window functions cost far more per shuffled byte than Spark assumes, so their partitions are sized by rows.
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 2_000_000
+
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 _SAMPLES_TO_DETECT = 128
@@ -56,23 +60,45 @@ class Ordering:
         return f"struct({', '.join(self.order)})"
 
 
-def cut_long_series(rows: DataFrame, ordering: Ordering, min_rows: int = 0) -> DataFrame | None:
-    """Number the slices of each series from 0 in ``SLICE``; return None if no series needs cutting.
-
-    ``IS_CUT`` marks the rows of series with several slices. Every slice but the last of its series holds at least
-    ``min_rows`` rows, because it holds that many sampled ones.
+@dataclass(frozen=True)
+class Layout:
+    """How to spread series over tasks. Without ``partitions`` Spark decides; without ``slice_rows`` none is cut."""
+
+    partitions: int | None = None
+    slice_rows: int | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, ordering: Ordering) -> Layout:
+        spark = rows.sparkSession
+        uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
+        if ordering.longest is not None and ordering.longest <= uncut_rows:
+            return cls()
+        stride = max(1, uncut_rows // _SAMPLES_TO_DETECT)
+        sizes = aggregate(_sample(rows, ordering, stride), ordering.keys, {"_rows": f"count(*) * {stride}"})
+        total, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
+
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(1, min(cores, total // _MIN_PARTITION_ROWS), total // _MAX_PARTITION_ROWS)
+        task_rows = max(uncut_rows, min(total // cores, MAX_UNCUT_ROWS))
+        if longest <= task_rows:
+            return cls(partitions)
+        return cls(partitions, max(1, task_rows // _SLICES_PER_TASK, total // MAX_SLICES))
+
+    def shuffle(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        return rows.repartition(self.partitions, *keys) if self.partitions else rows
+
+
+def cut_long_series(rows: DataFrame, ordering: Ordering, slice_rows: int, min_rows: int = 0) -> DataFrame:
+    """Number the slices of each series from 0 in ``SLICE``, and mark series with several in ``IS_CUT``.
+
+    Slices hold about ``slice_rows`` rows. All but the last of a series hold at least ``min_rows``, because they hold
+    that many sampled ones.
     """
-    slice_rows = _slice_size(rows, ordering)
-    if slice_rows is None:
-        return None
     cuts, measured = checkpoint_measured(_cuts(rows, ordering, slice_rows, min_rows), most="max(size(_cuts))")
-    if not measured["most"]:
-        return None
-
     rows = left_join(rows, cuts, ordering.keys, broadcast=True)
     rows = add_columns(rows, {IS_CUT: "_cuts IS NOT NULL", "_position": ordering.position, SLICE: "0"})
     # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
-    for bit in reversed(range(measured["most"].bit_length())):
+    for bit in reversed(range((measured["most"] or 0).bit_length())):
         is_past = f"get(_cuts, {SLICE} + {2**bit - 1}) < _position"
         rows = with_columns(rows, {SLICE: f"{SLICE} + if({is_past}, {2**bit}, 0)"})
     return rows.drop("_cuts", "_position")
@@ -83,25 +109,11 @@ def _sample(rows: DataFrame, ordering: Ordering, stride: int) -> DataFrame:
     return rows.where(f"pmod(xxhash64({ordering.order[-1]}), {stride}) = 0")
 
 
-def _slice_size(rows: DataFrame, ordering: Ordering) -> int | None:
-    spark = rows.sparkSession
-    uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
-    if ordering.longest is not None and ordering.longest <= uncut_rows:
-        return None
-    stride = max(1, uncut_rows // _SAMPLES_TO_DETECT)
-    sizes = aggregate(_sample(rows, ordering, stride), ordering.keys, {"_rows": f"count(*) * {stride}"})
-    total, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
-    task_rows = max(uncut_rows, min(total // spark.sparkContext.defaultParallelism, MAX_UNCUT_ROWS))
-    if longest <= task_rows:
-        return None
-    return max(task_rows // _SLICES_PER_TASK, total // MAX_SLICES)
-
-
 def _cuts(rows: DataFrame, ordering: Ordering, slice_rows: int, min_rows: int) -> DataFrame:
     """List, per long series, the positions at which its slices end. The sample is bounded by ``MAX_SLICES``."""
     samples = max(_SAMPLES_PER_SLICE, min_rows)
     sample = add_columns(
-        _sample(rows, ordering, max(1, -(-slice_rows // samples))),
+        _sample(rows, ordering, -(-slice_rows // samples)),
         {
             "_number": f"row_number() OVER ({ordering.window()})",
             "_sampled": f"count(*) OVER (PARTITION BY {', '.join(ordering.keys)})",

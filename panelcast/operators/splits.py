@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.columns import ROW_ID, START
 from panelcast.functions.literals import double
-from panelcast.operators.frames import add_columns, aggregate
+from panelcast.operators.frames import add_columns, aggregate, with_columns
 from panelcast.operators.lookup import left_join
 from panelcast.operators.series import number_rows
 from panelcast.operators.slices import Ordering
 from panelcast.workspace import checkpoint_measured
 
-SPLITS = ("train", "val", "test")
 TRAIN_SHARE = 0.7
 VAL_SHARE = 0.15
 
@@ -33,6 +33,10 @@ class SplitSizes:
         train, val = math.floor(n_rows * TRAIN_SHARE), math.floor(n_rows * VAL_SHARE)
         return cls(train, val, n_rows - train - val)
 
+    @property
+    def total(self) -> int:
+        return self.train + self.val + self.test
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -60,25 +64,62 @@ def split_of(position: str, size: str) -> str:
     )
 
 
-def split_chronologically(
-    rows: DataFrame, date: str = START, then: Sequence[str] = (ROW_ID,)
-) -> tuple[DataFrame, SplitSizes]:
-    """Number all rows from 0 in ``ord``, by ``date`` and then the ``then`` columns, and add their ``split``.
+@dataclass(frozen=True)
+class Timeline:
+    """The order of a table by a non-null ``date`` column and then by the ``then`` columns, the last of them unique.
 
-    Nothing is sorted globally: a row's number is its rank within its date plus the size of all earlier dates,
-    and those sizes are one row per calendar day. Rows with a null ``date`` stay, without number or split.
+    Nothing is ever sorted globally. A row's position is its rank within its date plus the size of all earlier dates,
+    and ``offsets`` holds these sizes. It has one row per calendar day, so it is safe to broadcast.
     """
-    rows = add_columns(rows, {"_date": date})
-    dates, measured = checkpoint_measured(
-        aggregate(rows, ("_date",), {"_rows": "count(*)"}),
-        dated="coalesce(sum(nvl2(_date, _rows, 0)), 0)",
-        longest="coalesce(max(_rows), 0)",
-    )
-    offsets = dates.where("_date IS NOT NULL").selectExpr("_date", "sum(_rows) OVER (ORDER BY _date) - _rows AS _first")
-    rows = number_rows(rows, Ordering(("_date",), tuple(then), measured["longest"]), "_rank")
-    rows = add_columns(left_join(rows, offsets, ("_date",), broadcast=True), {"ord": "_first + _rank - 1"})
-    rows = add_columns(rows, {"split": split_of("ord", str(measured["dated"]))})
-    return rows.drop("_date", "_rank", "_first"), SplitSizes.of(measured["dated"])
+
+    ordering: Ordering
+    offsets: DataFrame
+    sizes: SplitSizes
+
+    @classmethod
+    def of(cls, rows: DataFrame, date: str = START, then: Sequence[str] = (ROW_ID,)) -> Timeline:
+        dates = aggregate(rows, (date,), {"_rows": "count(*)"})
+        offsets, measured = checkpoint_measured(
+            add_columns(dates, {"_first": f"sum(_rows) OVER (ORDER BY {date}) - _rows"}),
+            total="coalesce(sum(_rows), 0)",
+            longest="coalesce(max(_rows), 0)",
+        )
+        return cls(Ordering((date,), tuple(then), measured["longest"]), offsets, SplitSizes.of(measured["total"]))
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Give the table's rows, or all of those with certain dates, their zero-based ``ord`` and their ``split``."""
+        ranked = left_join(number_rows(rows, self.ordering, "_rank"), self.offsets, self.ordering.keys, broadcast=True)
+        position = "(_first + _rank - 1)"
+        placed = with_columns(ranked, {"ord": position, "split": split_of(position, str(self.sizes.total))})
+        return placed.drop("_rank", "_rows", "_first")
+
+    def add_split(self, rows: DataFrame) -> DataFrame:
+        """Add ``split`` alone, without a shuffle, by comparing each row with the first row of each later split.
+
+        Only the two dates on which a split begins are numbered. The ``then`` columns must be integers.
+        """
+        (date,) = self.ordering.keys
+        ends = {"train": self.sizes.train, "val": self.sizes.train + self.sizes.val}
+        holds_end = " OR ".join(f"{end} BETWEEN _first AND _first + _rows - 1" for end in ends.values())
+        on_those_dates = rows.join(F.broadcast(self.offsets.where(holds_end)), date, "left_semi")
+        key = (f"unix_date({date})", *self.ordering.order)
+        firsts = self.number(on_those_dates).where(F.col("ord").isin(*ends.values())).selectExpr("ord", *key)
+        first_at = {position: values for position, *values in firsts.collect()}
+
+        def is_before(position: int) -> str:
+            condition = "false"
+            for column, value in reversed(list(zip(key, first_at.get(position, ())))):
+                condition = f"({column} < {value} OR {column} = {value} AND {condition})"
+            return condition
+
+        cases = " ".join(f"WHEN {is_before(end)} THEN '{split}'" for split, end in ends.items())
+        return add_columns(rows, {"split": f"CASE {cases} ELSE 'test' END"})
+
+
+def split_chronologically(rows: DataFrame, date: str = START, then: Sequence[str] = (ROW_ID,)) -> DataFrame:
+    """Number all rows from 0 in ``ord``, by the non-null formula ``date`` and ``then``, and add their ``split``."""
+    dated = add_columns(rows, {"_date": date})
+    return Timeline.of(dated, "_date", then).number(dated).drop("_date")
 
 
 def split_dates(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -48,7 +48,7 @@ def seasonal_weather(normals: DataFrame, month: str) -> dict[str, str]:
 def add_seasonal_weather(reports: DataFrame, normals: DataFrame) -> DataFrame:
     """Add the start month's normal weather and its flags. Reports without country or date get no weather."""
     weather = seasonal_weather(normals, f"nvl2({COUNTRY}, month({START}), NULL)")
-    return add_columns(add_columns(reports, weather), weather_flags())
+    return add_columns(reports, {**weather, **weather_flags(weather["temperature"], weather["humidity"])})
 
 
 def add_coordinates(rows: DataFrame, coordinates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from panelcast.models.workbench import Workbench
 from panelcast.operators import feature_tables, weather
 from panelcast.sources.tables import read_reports, read_table
 from panelcast.sources.weather_responses import judge_history, usable
-from panelcast.workspace import scratch
+from panelcast.workspace import scratch, store
 
 
 def monthly_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def key_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_data_of(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> TrainingData:
-    return prepare(curated_table_of(spark, data_dir, keep))
+    return prepare(store(curated_table_of(spark, data_dir, keep)))
 
 
 def model_shelf(spark: SparkSession, output_dir: str | None) -> Location:

@@ -9,7 +9,6 @@ from panelcast.columns import COUNTRY, PLACE, ROW_ID, START, TARGET, TEMPERATURE
 from panelcast.folders import Location
 from panelcast.functions.numeric import or_zero
 from panelcast.functions.weather import weather_flags
-from panelcast.models import preprocessing
 from panelcast.models.bundle import Bundle
 from panelcast.models.linear import Ridge
 from panelcast.operators import weather
@@ -93,15 +92,10 @@ def stream_score_features(
     folder = output_folder(spark, output_dir, "stream")
     arrivals = folder / "arriving_features"
     saved = Location(spark, str(model_dir)) if model_dir else folder / "model"
-
-    def save_ridge() -> None:
-        data = preprocessing.prepare(read_feature_table(arrivals))
-        Bundle(data.preprocessing, Ridge().fit(data)).save(saved)
-
     setup = Steps(folder, inputs="first run")
     setup.run("arriving_features", lambda: store(curated_table_of(spark, data_dir), arrivals))
     if not model_dir:
-        setup.run("stream_model", save_ridge)
+        setup.run("stream_model", lambda: Bundle.train(read_feature_table(arrivals), Ridge()).save(saved))
     scored = Bundle.load(saved).score(stream_parquet(spark, arrivals.path, KEYED_CURATED_SCHEMA))
     return append_to_table(scored.select(ROW_ID, "prediction"), folder / "predictions")
 

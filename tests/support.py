@@ -97,7 +97,7 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         _assert_same_values(name, actual.flatten(), expected.flatten())
         return
     assert actual.type == expected.type, f"{name} is {actual.type}, not {expected.type}"
-    actual_values, expected_values = (values.drop_null().to_numpy(zero_copy_only=False) for values in (actual, expected))
+    actual_values, expected_values = (side.drop_null().to_numpy(zero_copy_only=False) for side in (actual, expected))
     if pa.types.is_floating(actual.type):
         np.testing.assert_allclose(actual_values, expected_values, rtol=1e-9, atol=1e-8, equal_nan=False, err_msg=name)
     else:

@@ -44,11 +44,6 @@ def relative_change(current: str, previous: str) -> str:
     )
 
 
-def signed_log(value: str) -> str:
-    """Compress a long tail on both sides of zero."""
-    return f"signum({value}) * log1p(abs({value}))"
-
-
 def settled(value: str) -> str:
     """Drop the digits that depend on summation order, so that figures that are equal in theory rank as ties."""
     return f"round({value}, 10)"

@@ -21,8 +21,10 @@ def dot(weights: dict[str, float]) -> str:
     return " + ".join(f"{double(weight)} * {name}" for name, weight in weights.items() if weight) or "0D"
 
 
-def cross_products(rows: DataFrame, x: str, width: int, splits: Sequence[str] = ("train",)) -> list[np.ndarray]:
-    """Per split, the sum over its rows of ``z z'`` with ``z = (1, x, y)``, where ``x`` is an array of ``width``.
+def cross_products(
+    rows: DataFrame, x: str, width: int, splits: Sequence[str] = ("train",), weight: str = "1D"
+) -> list[np.ndarray]:
+    """Per split, the weighted sum of ``z z'`` with ``z = (1, x, y)``, where ``x`` is an array of ``width``.
 
     These sums hold all that a squared loss can learn from the rows. Each task multiplies its own batches and Spark
     adds up the results, so what is collected depends on ``width`` alone.
@@ -32,7 +34,7 @@ def cross_products(rows: DataFrame, x: str, width: int, splits: Sequence[str] =
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_splits, side, side))
         for batch in batches:
-            z, part = to_matrix(batch["z"]), batch["part"].to_numpy()
+            z, part = to_matrix(batch["z"]) * batch["scale"].to_numpy()[:, None], batch["part"].to_numpy()
             for number in np.unique(part):
                 members = z[part == number]
                 sums[number] += members.T @ members
@@ -40,7 +42,9 @@ def cross_products(rows: DataFrame, x: str, width: int, splits: Sequence[str] =
         yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
 
     vectors = rows.where(f"split IN ({texts(splits)})").selectExpr(
-        f"array_position(array({texts(splits)}), split) - 1 AS part", f"concat(array(1D), {x}, array(y)) AS z"
+        f"array_position(array({texts(splits)}), split) - 1 AS part",
+        f"concat(array(1D), {x}, array(y)) AS z",
+        f"sqrt({weight}) AS scale",
     )
     totals = aggregate(vectors.mapInArrow(multiply, "cell long, total double"), ("cell",), {"total": "sum(total)"})
     collected, upper = totals.toArrow(), np.zeros((n_splits, side, side))
@@ -50,7 +54,7 @@ def cross_products(rows: DataFrame, x: str, width: int, splits: Sequence[str] =
 
 def centre(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the means of ``(x, y)`` and their cross products around those means."""
-    n_rows = max(products[0, 0], 1.0)
+    n_rows = products[0, 0] or 1.0
     means = products[0, 1:] / n_rows
     return means, products[1:, 1:] - n_rows * np.outer(means, means)
 
@@ -77,10 +81,10 @@ class Ridge:
     def fit(self, data: TrainingData) -> LinearModel:
         return self.fit_each(data.rows, [data.features])[0]
 
-    def fit_each(self, rows: DataFrame, feature_sets: Sequence[Sequence[str]]) -> list[LinearModel]:
-        """Fit one model per feature set to the train rows, all from the same pass."""
+    def fit_each(self, rows: DataFrame, feature_sets: Sequence[Sequence[str]], weight: str = "1D") -> list[LinearModel]:
+        """Fit one model per feature set to the train rows, all from the same pass. ``weight`` weighs the rows."""
         names = list(dict.fromkeys(name for features in feature_sets for name in features))
-        (products,) = cross_products(rows, f"array({', '.join(names)})", len(names))
+        (products,) = cross_products(rows, f"array({', '.join(names)})", len(names), weight=weight)
         means, spread = centre(products)
         models, details = [], {"settings": asdict(self)}
         for features in feature_sets:

@@ -2,22 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.calendar import cyclical
-from panelcast.functions.literals import double
-from panelcast.functions.numeric import flag, or_zero, signed_log
+from panelcast.functions.numeric import or_zero
 from panelcast.models.linear import Ridge
 from panelcast.operators import point_in_time as pit
-from panelcast.operators.frames import add_columns, named
+from panelcast.operators.frames import named
 from panelcast.operators.splits import split_chronologically
-from panelcast.workspace import checkpoint_measured
+from panelcast.workspace import checkpoint
 
 LABEL = "cases_next_7d"
 
+_REWEIGHTINGS = 2
+
 
 def forecast_next_week(requests: DataFrame, reports: DataFrame) -> DataFrame:
-    """Fit a ridge regression to the earliest 70% of the answerable requests and predict all of them.
+    """Fit a linear model to the earliest 70% of the answerable requests and predict all of them.
 
-    Counts span orders of magnitude between countries, so the model works on their logarithms.
+    Counts span orders of magnitude, so squared error would fit only the largest outbreaks. The fit starts from
+    relative errors and is reweighted towards the least absolute error.
     """
     timed = pit.timed_requests(requests)
     answers = pit.add_recent_means(pit.add_trailing_sums(pit.questions_of(timed), reports), reports)
@@ -25,27 +26,22 @@ def forecast_next_week(requests: DataFrame, reports: DataFrame) -> DataFrame:
     examples = split_chronologically(
         pit.answer(timed, answers).where("has_reports"), "CAST(predict_at AS DATE)", ("predict_at", "request_id")
     )
-
     features = _features()
-    examples, seen = checkpoint_measured(
-        examples.selectExpr("request_id", "split", LABEL, f"{signed_log(LABEL)} AS y", *named(features)),
-        highest="max(if(split = 'train', y, NULL))",
-    )
-    (model,) = Ridge().fit_each(examples, [list(features)])
-    # Undoing the logarithm would blow up any extrapolation, so the outlook stops at the largest train label.
-    cases = f"greatest(expm1(least(log_cases, {double(seen['highest'])})), 0D)"
-    predicted = add_columns(model.predict(examples, "log_cases"), {"pred": cases})
-    return predicted.select("request_id", "split", LABEL, "pred")
+    examples = checkpoint(examples.selectExpr("request_id", "split", f"{LABEL} AS y", *named(features)))
+
+    usual_week = f"abs({pit.sum_name(90)}) * 7 / 90"
+    (model,) = Ridge().fit_each(examples, [list(features)], weight=f"1 / (1 + {usual_week} + abs(y))")
+    for _ in range(_REWEIGHTINGS):
+        (model,) = Ridge().fit_each(model.predict(examples), [list(features)], weight="1 / greatest(abs(y - pred), 1)")
+    return model.predict(examples).selectExpr("request_id", "split", f"y AS {LABEL}", "greatest(pred, 0D) AS pred")
 
 
 def _features() -> dict[str, str]:
-    history = (*map(pit.sum_name, pit.SPANS), *map(pit.mean_name, pit.RECENT_ROWS))
-    levels = {f"log_{name}": signed_log(or_zero(name)) for name in history}
-    # Monthly reports all start on a first, so a week that holds one follows other weights than the rest.
-    holds_first = flag("day(predict_at + INTERVAL 7 DAYS - INTERVAL 1 MICROSECOND) <= 7")
-    return {
-        **levels,
-        **{f"first_{name}": f"{holds_first} * {level}" for name, level in levels.items()},
-        "holds_first": f"double({holds_first})",
-        **cyclical("day_of_year", "day_of_year", 365),
-    }
+    """Monthly reports all start on a first, so history weighs differently if the coming or past week holds one."""
+    history = {name: or_zero(name) for name in (*map(pit.sum_name, pit.SPANS), *map(pit.mean_name, pit.RECENT_ROWS))}
+    week_ends = {"first_ahead": "predict_at + INTERVAL 7 DAYS", "first_behind": "predict_at"}
+    features = dict(history)
+    for week, end in week_ends.items():
+        features[week] = f"double(day({end} - INTERVAL 1 MICROSECOND) <= 7)"
+        features |= {f"{week}_{name}": f"{features[week]} * {value}" for name, value in history.items()}
+    return features

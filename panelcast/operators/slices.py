@@ -62,9 +62,9 @@ class Ordering:
 
 @dataclass(frozen=True)
 class Layout:
-    """How to spread series over tasks. Without ``partitions`` Spark decides; without ``slice_rows`` none is cut."""
+    """How to spread series over tasks. Spark partitions small tables itself; without ``slice_rows`` none is cut."""
 
-    partitions: int | None = None
+    partitions: int = 0
     slice_rows: int | None = None
 
     @classmethod
@@ -78,14 +78,14 @@ class Layout:
         total, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
 
         cores = spark.sparkContext.defaultParallelism
-        partitions = max(1, min(cores, total // _MIN_PARTITION_ROWS), total // _MAX_PARTITION_ROWS)
+        partitions = max(min(cores, total // _MIN_PARTITION_ROWS), total // _MAX_PARTITION_ROWS)
         task_rows = max(uncut_rows, min(total // cores, MAX_UNCUT_ROWS))
         if longest <= task_rows:
             return cls(partitions)
         return cls(partitions, max(1, task_rows // _SLICES_PER_TASK, total // MAX_SLICES))
 
     def shuffle(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        return rows.repartition(self.partitions, *keys) if self.partitions else rows
+        return rows.repartition(self.partitions, *keys) if self.partitions > 1 else rows.repartition(*keys)
 
 
 def cut_long_series(rows: DataFrame, ordering: Ordering, slice_rows: int, min_rows: int = 0) -> DataFrame:

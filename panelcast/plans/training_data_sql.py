@@ -62,8 +62,9 @@ FROM cells GROUP BY split
 EXTREME_VALUE_CAPS_SQL = f"""
 WITH {_CELLS}, {_CAPS}
 SELECT feature, lower_cap, upper_cap, max_abs,
-    count(*) FILTER (v < lower_cap - 1e-6 OR v > upper_cap + 1e-6) AS n_beyond, caps_apply
-FROM cells JOIN caps USING (feature) GROUP BY ALL
+    count(*) FILTER (v < lower_cap - 1e-6 OR v > upper_cap + 1e-6) AS n_beyond, caps_apply IS TRUE AS caps_apply
+FROM (SELECT unnest({list(MODEL_FEATURES)}) AS feature)
+LEFT JOIN cells USING (feature) LEFT JOIN caps USING (feature) GROUP BY ALL
 """
 
 TRAINING_DATA_SQL = f"""
@@ -73,7 +74,8 @@ capped AS MATERIALIZED (
     FROM cells JOIN caps USING (feature)
 ),
 scales AS (
-    SELECT feature, avg(v) AS centre, CASE WHEN min(v) < max(v) THEN stddev_pop(v) END AS scale
+    SELECT feature, if(min(v) < max(v), avg(v), min(v)) AS centre,
+        CASE WHEN min(v) < max(v) THEN stddev_pop(v) END AS scale
     FROM capped WHERE split = 'train' GROUP BY feature
 ),
 scaled AS (SELECT *, (v - coalesce(centre, 0)) / coalesce(scale, 1) AS z FROM capped LEFT JOIN scales USING (feature))

@@ -1,17 +1,21 @@
 """Helpers for building small inputs and comparing tables."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.tables import SCHEMAS
+from panelcast.folders import Location
+from panelcast.sources.tables import SCHEMAS, tidy_reports
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -23,10 +27,37 @@ _ARROW_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop() -> None:
+    raise Stop
+
+
+@contextmanager
+def stopped_at_commit(number: int) -> Iterator[None]:
+    """Stop the job when it has written the data of its ``number``-th commit, just before that commit."""
+    commit, counter = Location.commit_json, count(1)
+    with patch.object(Location, "commit_json", lambda *call: stop() if next(counter) == number else commit(*call)):
+        yield
+
+
 def supplied(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def report(row_id: int, start: date | None, cases: float | None, country: str | None = "AAA", **others) -> dict:
     """A weekly report; ``others`` overrides any column."""
     return {
@@ -44,18 +75,29 @@ def report(row_id: int, start: date | None, cases: float | None, country: str |
 def weekly(counts: Iterable[float | None], first_id: int = 1, **others) -> list[dict]:
     """One place's consecutive weekly reports."""
     start = date(2020, 1, 6)
-    return [report(first_id + i, start + timedelta(weeks=i), count, **others) for i, count in enumerate(counts)]
+    return [report(first_id + i, start + timedelta(weeks=i), cases, **others) for i, cases in enumerate(counts)]
+
+
+def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: pa.array(values) for name, values in columns.items()}))
+
+
+def table_of(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(name, rows))
+
+
+def reports_of(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
+    return tidy_reports(table_of(spark, "case_reports", rows))
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Add one file of rows to each named table of a data folder. Tables that do not exist yet start empty."""
-    for name, columns in SCHEMAS.items():
+    for name in SCHEMAS:
         table = folder / f"{name}.parquet"
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
             part = table / f"part-{len(list(table.iterdir()))}.parquet"
-            pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), schema), part)
+            pq.write_table(_arrow_table(name, tables.get(name, ())), part)
     return str(folder)
 
 
@@ -90,6 +132,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
 
+def _arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
+    schema = pa.schema({field: _ARROW_TYPES[kind] for field, kind in SCHEMAS[name].items()})
+    return pa.Table.from_pylist(list(rows), schema)
+
+
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
     assert actual.is_null().equals(expected.is_null()), f"{name} has nulls in other places"
     if pa.types.is_list(actual.type):

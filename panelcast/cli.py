@@ -1,4 +1,4 @@
-"""Command line: ``python -m panelcast <job> --input <folder> --output <folder>``."""
+"""Command line: ``python -m panelcast <job> --input <folder> [--output <folder>] [--result <folder>]``."""
 
 import argparse
 import inspect
@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from panelcast.folders import Location
 from panelcast.plans import (
     evaluation,
     features,
@@ -23,7 +22,6 @@ from panelcast.plans import (
 )
 from panelcast.session import build_session
 from panelcast.streaming import jobs as streams
-from panelcast.workspace import store
 
 JOB_MODULES = (
     ingest,
@@ -40,6 +38,12 @@ JOB_MODULES = (
     streams,
 )
 
+# Parameters that only some jobs take, with their flags.
+_JOB_OPTIONS = {
+    "output_dir": ("--output", "folder for the files, tables and models that the job delivers; else they are not kept"),
+    "model_dir": ("--model", "folder of a saved model to score with"),
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a job module is a job."""
@@ -59,24 +63,21 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder of input tables, or the CSV files to import")
-        command.add_argument("--output", help="folder for the result; without it the first rows are printed")
-        if "model_dir" in inspect.signature(job).parameters:
-            command.add_argument("--model", help="folder of a saved model to score with")
+        for parameter, (flag, meaning) in _JOB_OPTIONS.items():
+            if parameter in inspect.signature(job).parameters:
+                command.add_argument(flag, dest=parameter, help=meaning)
+        command.add_argument("--result", help="new Parquet folder for the returned table; else a preview is printed")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Its result goes to ``<output>/<job>.parquet``, beside whatever else the job delivers."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job = available_jobs()[arguments.job]
-    offered = {"output_dir": arguments.output, "model_dir": getattr(arguments, "model", None)}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    spark = build_session(f"panelcast {arguments.job}")
-    result = job(spark, arguments.input, **options)
-    if arguments.output:
-        store(result, Location(spark, arguments.output) / f"{arguments.job}.parquet")
+    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
+    result = available_jobs()[arguments.job](build_session(f"panelcast {arguments.job}"), arguments.input, **options)
+    if arguments.result:
+        result.write.parquet(arguments.result)
     else:
         result.show(truncate=40)

@@ -25,16 +25,19 @@ def import_case_csv(spark: SparkSession, csv_path: str, output_dir: str | None =
     """Turn CSV files on disk into a data folder that the other jobs can read.
 
     The folder gets ``case_reports.parquet``, the judged lines with any rejected ones, and default climate normals
-    and coordinates unless it has its own.
+    and coordinates unless it has its own. Reports that are already there are never replaced.
     """
     folder = output_folder(spark, output_dir, "data")
+    table = folder / "case_reports.parquet"
+    if table.exists():
+        raise FileExistsError(f"{table.path} already exists")
     judged = case_csv.read_case_csv(spark, csv_path)
     write_by_outcome(judged, folder / "imported_lines", case_files.REASONS)
     defaults = {"climate_normals": case_csv.default_normals, "country_coords": case_csv.default_coordinates}
     for table, default in defaults.items():
         default(spark).write.mode("ignore").parquet((folder / f"{table}.parquet").path)
     accepted = read_outcome(spark, [folder / "imported_lines"], ACCEPTED, judged.schema)
-    return store(accepted.select(*SCHEMAS["case_reports"]), folder / "case_reports.parquet")
+    return store(accepted.select(*SCHEMAS["case_reports"]), table)
 
 
 def ingest_case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -84,19 +84,20 @@ def stream_latest_weather(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_score_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the rows that arrive in ``<output_dir>/arriving_features`` with a saved model.
+    """Score feature rows with a saved model as they arrive.
 
-    The first run fills that folder with the curated table and, unless ``model_dir`` names a model, saves a ridge
-    model. Later runs fit nothing and score only files that were added.
+    Each delivery is a Parquet folder in ``<output_dir>/arriving_features``. The first run delivers the curated table
+    and, unless ``model_dir`` names a model, saves a ridge model. Later runs fit nothing and score only new files.
     """
     folder = output_folder(spark, output_dir, "stream")
     arrivals = folder / "arriving_features"
+    curated = arrivals / "curated"
     saved = Location(spark, str(model_dir)) if model_dir else folder / "model"
     setup = Steps(folder, inputs="first run")
-    setup.run("arriving_features", lambda: store(curated_table_of(spark, data_dir), arrivals))
+    setup.run("arriving_features", lambda: store(curated_table_of(spark, data_dir), curated))
     if not model_dir:
-        setup.run("stream_model", lambda: Bundle.train(read_feature_table(arrivals), Ridge()).save(saved))
-    scored = Bundle.load(saved).score(stream_parquet(spark, arrivals.path, KEYED_CURATED_SCHEMA))
+        setup.run("stream_model", lambda: Bundle.train(read_feature_table(curated), Ridge()).save(saved))
+    scored = Bundle.load(saved).score(stream_parquet(spark, (arrivals / "*").path, KEYED_CURATED_SCHEMA))
     return append_to_table(scored.select(ROW_ID, "prediction"), folder / "predictions")
 
 

@@ -9,11 +9,14 @@ from panelcast.folders import Location
 from panelcast.sources.commits import Load
 from panelcast.sources.keyed_table import KeyedTable
 
+# With an interval such as "5 minutes", a stream keeps polling for new files instead of ending when it has caught up.
+INTERVAL_SETTING = "spark.panelcast.stream.interval"
+
 
 def append_to_table(stream: DataFrame, folder: Location) -> DataFrame:
     """Append to ``<folder>/table`` through Spark's file sink, whose log hides the files of unfinished batches."""
     table = (folder / "table").path
-    _drain(stream.writeStream.format("parquet").option("path", table), folder)
+    _run(stream.writeStream.format("parquet").option("path", table), folder)
     return folder.spark.read.schema(stream.schema).parquet(table)
 
 
@@ -27,7 +30,7 @@ def for_each_batch(
         query_id = (folder / "checkpoint" / "metadata").read_json()["id"]
         handle(batch, Load(f"stream {query_id}", number))
 
-    _drain(stream.writeStream.outputMode(mode).foreachBatch(identified), folder)
+    _run(stream.writeStream.outputMode(mode).foreachBatch(identified), folder)
 
 
 def upsert_aggregate(aggregated: DataFrame, folder: Location, keys: tuple[str, ...]) -> DataFrame:
@@ -45,8 +48,10 @@ def upsert_aggregate(aggregated: DataFrame, folder: Location, keys: tuple[str, .
     return table.read()
 
 
-def _drain(writer: DataStreamWriter, folder: Location) -> None:
-    query = writer.option("checkpointLocation", (folder / "checkpoint").path).trigger(availableNow=True).start()
+def _run(writer: DataStreamWriter, folder: Location) -> None:
+    interval = folder.spark.conf.get(INTERVAL_SETTING, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
     finally:

@@ -113,6 +113,8 @@ def test_run_records_are_nested_by_split_and_replaced(spark, awkward_dir, folder
 
 def test_the_command_line_stores_a_result(spark, awkward_dir, folder, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["data_availability_report", "--input", awkward_dir, "--output", folder.path])
-    assert spark.read.parquet((folder / "data_availability_report.parquet").path).first()["n_reports"] == 2401
+    result = (folder / "result").path
+    cli.main(["rejected_case_lines", "--input", awkward_dir, "--output", folder.path, "--result", result])
+    assert folder.children() == ["case_files", "result"]
+    assert spark.read.parquet(result).count() == 20
     assert "retrain_end_to_end" in cli.build_parser().format_help()

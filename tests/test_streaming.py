@@ -1,6 +1,5 @@
 """Streams end in the same state however their input is cut up, and wherever they are stopped."""
 
-import shutil
 from pathlib import Path
 
 import pytest
@@ -48,13 +47,11 @@ def test_a_stop_before_the_table_commits_loses_nothing(spark, awkward_dir, folde
     assert_same_rows(job(spark, awkward_dir, folder.path), run_sql(awkward_dir, STREAMS[job][1]))
 
 
-def test_stream_scores_equal_batch_scores_and_later_files_are_scored_once(spark, awkward_dir, tmp_path, folder):
+def test_stream_scores_equal_batch_scores_and_later_files_are_scored_once(spark, awkward_dir, folder):
     jobs.stream_score_features(spark, awkward_dir, folder.path)
-    arrivals = folder / "arriving_features"
-    later = read_feature_table(arrivals).where("row_id < 0").selectExpr("row_id - 1000 AS row_id", "* EXCEPT (row_id)")
-    later.write.parquet(str(tmp_path / "later"))
-    for part in (tmp_path / "later").glob("*.parquet"):
-        shutil.copy(part, arrivals.path)
+    first = read_feature_table(folder / "arriving_features/curated")
+    later = first.where("row_id < 0").selectExpr("row_id - 1000 AS row_id", "* EXCEPT (row_id)")
+    later.write.parquet((folder / "arriving_features/later").path)
     streamed = jobs.stream_score_features(spark, awkward_dir, folder.path)
-    in_batch = Bundle.load(folder / "model").score(read_feature_table(arrivals))
+    in_batch = Bundle.load(folder / "model").score(first.union(later))
     assert_same_rows(streamed, in_batch.select("row_id", "prediction"))

@@ -12,7 +12,6 @@ from panelcast.folders import Location
 from panelcast.models.preprocessing import Preprocessing, prepare
 from panelcast.models.regressor import Recipe, Regressor
 from panelcast.operators.frames import with_columns
-from panelcast.operators.splits import split_chronologically
 from panelcast.sources.commits import Commits
 
 
@@ -33,11 +32,10 @@ class Bundle:
 
         A sequence model takes the given rows in time order as one series, so it cannot score a stream.
         """
-        if self.model.needs_order:
+        if self.model.looks_back:
             if features.isStreaming:
                 raise ValueError("A sequence model needs the whole table in time order and cannot score a stream")
-            ordered = split_chronologically(features, date=f"coalesce({START}, DATE'9999-12-31')")
-            features = with_columns(ordered, {"split": "'all'"})
+            features = with_columns(features, {"split": "'all'"})
         scored = self.model.predict(self.preprocessing.apply(features))
         return scored.selectExpr(ROW_ID, COUNTRY, START, "greatest(pred, 0D) AS prediction")
 

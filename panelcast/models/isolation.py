@@ -79,7 +79,9 @@ class IsolationForest:
         pool = rows.where(f"pmod(xxhash64({self.seed}, {ROW_ID}), {pool_stride}) = 0")
         offers = add_columns(pool, {"tree": f"explode(sequence(0, {self.trees - 1}))"})
         offers = add_columns(offers, {"_lot": f"xxhash64({self.seed}, {ROW_ID}, tree)"})
-        return last_rows(offers.where(f"pmod(_lot, {tree_stride}) = 0"), ("tree",), ("_lot",), self.sample_size)
+        tasks = min(self.trees, rows.sparkSession.sparkContext.defaultParallelism)
+        offers = offers.where(f"pmod(_lot, {tree_stride}) = 0").repartition(tasks, "tree")
+        return last_rows(offers, ("tree",), ("_lot",), self.sample_size)
 
 
 def _expected_path(size: int) -> float:

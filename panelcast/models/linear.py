@@ -22,30 +22,30 @@ def dot(weights: dict[str, float]) -> str:
 
 
 def cross_products(
-    rows: DataFrame, x: str, width: int, splits: Sequence[str] = ("train",), weight: str = "1D"
+    rows: DataFrame, arrays: Sequence[str], width: int, splits: Sequence[str] = ("train",), weight: str = "1D"
 ) -> list[np.ndarray]:
-    """Per split, the weighted sum of ``z z'`` with ``z = (1, x, y)``, where ``x`` is an array of ``width``.
+    """Per split, the weighted sum of ``z z'`` with ``z = (1, x, y)``; ``x`` is the ``width`` numbers in ``arrays``.
 
     These sums hold all that a squared loss can learn from the rows. Each task multiplies its own batches and Spark
     adds up the results, so what is collected depends on ``width`` alone.
     """
     side, n_splits = width + 2, len(splits)
+    x = {f"x{number}": sql for number, sql in enumerate(arrays)}
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((n_splits, side, side))
         for batch in batches:
-            z, part = to_matrix(batch["z"]) * batch["scale"].to_numpy()[:, None], batch["part"].to_numpy()
+            z = np.column_stack([np.ones(len(batch)), *(to_matrix(batch[name]) for name in x), batch["y"].to_numpy()])
+            z *= batch["scale"].to_numpy()[:, None]
+            part = batch["part"].to_numpy()
             for number in np.unique(part):
                 members = z[part == number]
                 sums[number] += members.T @ members
         cells = np.flatnonzero(np.triu(sums))
         yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
 
-    vectors = rows.where(f"split IN ({texts(splits)})").selectExpr(
-        f"array_position(array({texts(splits)}), split) - 1 AS part",
-        f"concat(array(1D), {x}, array(y)) AS z",
-        f"sqrt({weight}) AS scale",
-    )
+    inputs = {**x, "part": f"array_position(array({texts(splits)}), split) - 1", "scale": f"sqrt({weight})"}
+    vectors = rows.where(f"split IN ({texts(splits)})").selectExpr("y", *named(inputs))
     totals = aggregate(vectors.mapInArrow(multiply, "cell long, total double"), ("cell",), {"total": "sum(total)"})
     collected, upper = totals.toArrow(), np.zeros((n_splits, side, side))
     upper.flat[collected["cell"].to_numpy()] = collected["total"].to_numpy()
@@ -84,7 +84,7 @@ class Ridge:
     def fit_each(self, rows: DataFrame, feature_sets: Sequence[Sequence[str]], weight: str = "1D") -> list[LinearModel]:
         """Fit one model per feature set to the train rows, all from the same pass. ``weight`` weighs the rows."""
         names = list(dict.fromkeys(name for features in feature_sets for name in features))
-        (products,) = cross_products(rows, f"array({', '.join(names)})", len(names), weight=weight)
+        (products,) = cross_products(rows, [f"array({', '.join(names)})"], len(names), weight=weight)
         means, spread = centre(products)
         models, details = [], {"settings": asdict(self)}
         for features in feature_sets:

@@ -20,8 +20,8 @@ class Regressor(ABC):
 
     details: dict[str, Any] = field(default_factory=dict, kw_only=True)
 
-    # Whether a prediction looks at the rows before it, so that the input needs ``split`` and ``ord``.
-    needs_order: ClassVar[bool] = False
+    # Whether a prediction depends on the earlier rows of the same ``split``.
+    looks_back: ClassVar[bool] = False
 
     @abstractmethod
     def predict(self, rows: DataFrame, output: str = "pred") -> DataFrame:

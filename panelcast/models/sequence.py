@@ -15,7 +15,8 @@ from panelcast.models.preprocessing import TrainingData
 from panelcast.models.regressor import Regressor
 from panelcast.operators.frames import add_columns, aggregate, with_columns
 from panelcast.operators.lookup import left_join
-from panelcast.operators.sequences import SEQUENCE_LENGTH, look_back_in_split, sequence_examples
+from panelcast.operators.sequences import SEQUENCE_LENGTH, sequence_examples, time_order
+from panelcast.operators.series import scan
 from panelcast.workspace import checkpoint
 
 
@@ -31,7 +32,7 @@ class SequenceModel(Regressor):
     intercept: float
     steps: list[dict[str, float]]
 
-    needs_order = True
+    looks_back = True
 
     def predict(self, rows: DataFrame, output: str = "pred") -> DataFrame:
         """Replace the features by the prediction and ``padded``.
@@ -47,8 +48,9 @@ class SequenceModel(Regressor):
             return {"_own": " + ".join((double(self.intercept), *earlier))}
 
         reduced = add_columns(saturate(rows, self.steps[0]), shares).drop(*self.steps[0])
-        own = checkpoint(look_back_in_split(reduced, summed, length).drop(*shares))
-        firsts = aggregate(own.where("_own IS NOT NULL"), ("split",), {"_first": "min_by(_own, ord)"})
+        own = checkpoint(scan(reduced, time_order(), (summed,), reach=length).drop(*shares))
+        earliest = f"min_by(_own, {time_order().position})"
+        firsts = aggregate(own.where("_own IS NOT NULL"), ("split",), {"_first": earliest})
         padded = left_join(own, firsts, ("split",), broadcast=True)
         return add_columns(padded, {output: "coalesce(_own, _first)", "padded": "_own IS NULL"}).drop("_own", "_first")
 
@@ -66,9 +68,10 @@ class SequenceRegression:
     patience: int = 10
 
     def fit(self, data: TrainingData) -> SequenceModel:
-        rows = saturate(data.ordered_rows.where("split <> 'test'"), data.features)
+        rows = saturate(data.rows.where("split <> 'test'"), data.features)
         examples = sequence_examples(rows, data.features, length=self.length)
-        train, val = cross_products(examples, "flatten(history)", self.length * len(data.features), ("train", "val"))
+        history = [f"history[{step}]" for step in range(self.length)]
+        train, val = cross_products(examples, history, self.length * len(data.features), ("train", "val"))
         judged_by = "val_loss" if val[0, 0] else "train_loss"
 
         losses, best, best_fit = [], None, None

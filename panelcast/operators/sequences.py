@@ -5,26 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.columns import ROW_ID, START
-from panelcast.operators.frames import add_columns
-from panelcast.operators.series import LookBack, scan
+from panelcast.operators.series import scan
 from panelcast.operators.slices import Ordering
 
 SEQUENCE_LENGTH = 7
 
-_BLOCK_ROWS = 2048
 
-
-def look_back_in_split(rows: DataFrame, look_back: LookBack, reach: int) -> DataFrame:
-    """Apply a look-back of at most ``reach`` rows along ``ord`` within each ``split``.
-
-    ``ord`` has no gaps, so it cuts a split into even blocks without any sampling. The last rows of each block are
-    also sent to the next one.
-    """
-    size = max(_BLOCK_ROWS, reach)
-    home = f"ord DIV {size}"
-    blocks = add_columns(rows, {"_block": f"explode(sequence({home}, (ord + {reach}) DIV {size}))"})
-    seen = add_columns(blocks, look_back("PARTITION BY split, _block ORDER BY ord"))
-    return seen.where(f"_block = {home}").drop("_block")
+def time_order(keys: Sequence[str] = ()) -> Ordering:
+    """Sequences never cross a split. Without ``keys`` they run over the rows of all places together."""
+    return Ordering((*keys, "split"), (START, ROW_ID))
 
 
 def sequence_examples(
@@ -32,8 +21,7 @@ def sequence_examples(
 ) -> DataFrame:
     """Give each row the ids and features of the ``length`` rows before it, oldest first.
 
-    Histories stay within a split and, if given, within ``keys``; without keys the rows need ``ord``. Rows with a
-    shorter history are left out.
+    Rows with a shorter history are left out.
     """
 
     def history(window: str) -> dict[str, str]:
@@ -42,9 +30,7 @@ def sequence_examples(
 
         return {"history_ids": earlier(ROW_ID), "history": earlier("_features")}
 
-    packed = add_columns(rows, {"_features": f"array({', '.join(features)})"}).drop(*features)
-    if keys:
-        examples = scan(packed, Ordering((*keys, "split"), (START, ROW_ID)), (history,), reach=length)
-    else:
-        examples = look_back_in_split(packed, history, length)
-    return examples.where("history_ids[0] IS NOT NULL").select(ROW_ID, *keys, "split", "y", "history_ids", "history")
+    own = (ROW_ID, *keys, "split", "y")
+    packed = rows.selectExpr(*own, START, f"array({', '.join(features)}) AS _features")
+    examples = scan(packed, time_order(keys), (history,), reach=length)
+    return examples.where("history_ids[0] IS NOT NULL").select(*own, "history_ids", "history")

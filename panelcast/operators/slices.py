@@ -8,9 +8,11 @@ its rows share one date. The sample decides only where work is done; results do
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 
+from panelcast.functions.numeric import flag
 from panelcast.operators.frames import add_columns, aggregate, with_columns
 from panelcast.operators.lookup import left_join
 from panelcast.workspace import checkpoint_measured
@@ -30,6 +32,7 @@ MAX_SLICES = 32_768
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 2_000_000
 
+_FAN_OUT = 16
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
 _SAMPLES_TO_DETECT = 128
@@ -94,14 +97,25 @@ def cut_long_series(rows: DataFrame, ordering: Ordering, slice_rows: int, min_ro
     Slices hold about ``slice_rows`` rows. All but the last of a series hold at least ``min_rows``, because they hold
     that many sampled ones.
     """
-    cuts, measured = checkpoint_measured(_cuts(rows, ordering, slice_rows, min_rows), most="max(size(_cuts))")
-    rows = left_join(rows, cuts, ordering.keys, broadcast=True)
-    rows = add_columns(rows, {IS_CUT: "_cuts IS NOT NULL", "_position": ordering.position, SLICE: "0"})
-    # A binary search for the number of cuts before the row, unrolled so that it stays in generated code.
-    for bit in reversed(range((measured["most"] or 0).bit_length())):
-        is_past = f"get(_cuts, {SLICE} + {2**bit - 1}) < _position"
-        rows = with_columns(rows, {SLICE: f"{SLICE} + if({is_past}, {2**bit}, 0)"})
-    return rows.drop("_cuts", "_position")
+    cuts, measured = checkpoint_measured(_cuts(rows, ordering, slice_rows, min_rows), most="coalesce(max(_cut), 1)")
+    steps = takewhile(lambda step: step <= measured["most"], (_FAN_OUT**level for level in count()))
+    rows = add_columns(rows, {"_position": ordering.position, SLICE: "0", IS_CUT: "false"})
+    for step in reversed(list(steps)):
+        rows = _advance(rows, cuts, ordering.keys, step, choices=min(_FAN_OUT - 1, measured["most"] // step))
+    return rows.drop("_position")
+
+
+def _advance(rows: DataFrame, cuts: DataFrame, keys: tuple[str, ...], step: int, choices: int) -> DataFrame:
+    """Move each row past those of its next few cuts, ``step`` apart, that lie before it.
+
+    Going from coarse steps to fine ones, a row meets a few dozen cuts however many its series has.
+    """
+    node, span = (*keys, SLICE), step * _FAN_OUT
+    upcoming = add_columns(cuts.where(f"_cut % {step} = 0 AND _cut % {span} > 0"), {SLICE: f"_cut - _cut % {span}"})
+    rows = left_join(rows, aggregate(upcoming, node, {"_next": "collect_list(_position)"}), node, broadcast=True)
+    passed = " + ".join(flag(f"get(_next, {choice}) < _position") for choice in range(choices))
+    moved = {SLICE: f"{SLICE} + {step} * ({passed})", IS_CUT: f"{IS_CUT} OR _next IS NOT NULL"}
+    return with_columns(rows, moved).drop("_next")
 
 
 def _sample(rows: DataFrame, ordering: Ordering, stride: int) -> DataFrame:
@@ -110,7 +124,7 @@ def _sample(rows: DataFrame, ordering: Ordering, stride: int) -> DataFrame:
 
 
 def _cuts(rows: DataFrame, ordering: Ordering, slice_rows: int, min_rows: int) -> DataFrame:
-    """List, per long series, the positions at which its slices end. The sample is bounded by ``MAX_SLICES``."""
+    """Number from 1 the positions at which each long series' slices end. The sample is bounded by ``MAX_SLICES``."""
     samples = max(_SAMPLES_PER_SLICE, min_rows)
     sample = add_columns(
         _sample(rows, ordering, -(-slice_rows // samples)),
@@ -120,4 +134,4 @@ def _cuts(rows: DataFrame, ordering: Ordering, slice_rows: int, min_rows: int) -
         },
     )
     ends = sample.where(f"_number % {samples} = 0 AND _sampled > {2 * samples}")
-    return aggregate(ends, ordering.keys, {"_cuts": f"sort_array(collect_list({ordering.position}))"})
+    return ends.selectExpr(*ordering.keys, f"int(_number / {samples}) AS _cut", f"{ordering.position} AS _position")

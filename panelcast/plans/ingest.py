@@ -34,8 +34,8 @@ def import_case_csv(spark: SparkSession, csv_path: str, output_dir: str | None =
     judged = case_csv.read_case_csv(spark, csv_path)
     write_by_outcome(judged, folder / "imported_lines", case_files.REASONS)
     defaults = {"climate_normals": case_csv.default_normals, "country_coords": case_csv.default_coordinates}
-    for table, default in defaults.items():
-        default(spark).write.mode("ignore").parquet((folder / f"{table}.parquet").path)
+    for name, default in defaults.items():
+        default(spark).write.mode("ignore").parquet((folder / f"{name}.parquet").path)
     accepted = read_outcome(spark, [folder / "imported_lines"], ACCEPTED, judged.schema)
     return store(accepted.select(*SCHEMAS["case_reports"]), table)
 

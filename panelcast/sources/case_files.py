@@ -67,19 +67,23 @@ def type_cells(rows: DataFrame, cells: dict[str, str], is_well_shaped: str) -> D
     return add_columns(add_columns(rows, values), {"reason": reason})
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
-    """Turn whole files into one row of ``LINE_SCHEMA`` per non-empty line after the header.
+def split_lines(files: DataFrame) -> DataFrame:
+    """Turn whole files into one row per non-empty line after the header.
 
-    Each file binds its columns by its own header. A rejected line has a ``reason`` and keeps its ``raw_line``.
+    Each line carries what its own file's header says: the ``width`` and, in ``at``, the index of each source column.
     """
     content = f"if(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
     files = files.selectExpr("file_id", "received_at", rf"split(replace({content}, '\r\n', '\n'), '\n') AS lines")
     header = f"transform({csv_cells('lines[0]')}, name -> lower({unquote('name')}))"
     positions = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in HEADER_NAMES.values())
     files = add_columns(add_columns(files, {"header": header}), {"width": "size(header)", "at": f"array({positions})"})
-
     lines = files.selectExpr("file_id", "received_at", "width", "at", "posexplode_outer(lines) AS (index, line)")
-    lines = add_columns(spread(lines.where("index > 0 AND line <> ''")), {"cells": csv_cells("line")})
+    return lines.where("index > 0 AND line <> ''")
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Turn split lines into rows of ``LINE_SCHEMA``. A rejected line has a ``reason`` and keeps its ``raw_line``."""
+    lines = add_columns(lines, {"cells": csv_cells("line")})
     cells = {name: unquote(f"get(cells, at[{slot}])") for slot, name in enumerate(HEADER_NAMES)}
     judged = type_cells(lines, cells, is_well_shaped="array_size(cells) = width")
     extras = {"line_no": "index + 1", PLACE: place_key(), "raw_line": "nvl2(reason, line, NULL)"}
@@ -105,15 +109,15 @@ class CaseFileStore:
 
     def load(self, files: DataFrame) -> None:
         """Load those of the files whose ``file_id`` is not in the audit yet."""
-        commits = Commits(self.folder)
+        commits, new_files = Commits(self.folder), files
         if commits.folders():
-            files = files.join(self.audit(), "file_id", "left_anti")
-            if files.isEmpty():
+            new_files = files.join(self.audit(), "file_id", "left_anti")
+            if new_files.isEmpty():
                 return
         with commits.new_folder() as batch:
-            write_by_outcome(judge_lines(files), batch / "lines", REASONS)
+            write_by_outcome(judge_lines(spread(split_lines(new_files), scan=files)), batch / "lines", REASONS)
             written = self.folder.spark.read.schema(ddl(LINE_SCHEMA)).parquet((batch / "lines").path)
-            audit_files(files, written).write.parquet((batch / "audit").path)
+            audit_files(new_files, written).write.parquet((batch / "audit").path)
 
     def accepted(self) -> DataFrame:
         return self._lines(ACCEPTED).drop("reason", "raw_line")

@@ -131,7 +131,7 @@ def test_the_sequence_model_keeps_its_best_epoch_and_pads_each_split(data, matri
     best = min(losses, key=lambda epoch: epoch["val_loss"])
     assert (model.details["best_epoch"], len(losses)) == (best["epoch"], min(best["epoch"] + 10, 50))
 
-    predicted = in_order_of(matrix, model.predict(data.ordered_rows))
+    predicted = in_order_of(matrix, model.predict(data.rows))
     for split, rows in predicted.groupby("split"):
         assert rows["padded"].tolist() == [True] * 7 + [False] * (len(rows) - 7)
         assert rows["pred"].iloc[:8].nunique() == 1

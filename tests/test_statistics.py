@@ -62,6 +62,12 @@ def test_percentiles_of_a_column_that_is_cut_into_slices(spark, as_if_huge):
     assert [row[name] for name in fractions] == pytest.approx(np.quantile(values, list(fractions.values())))
 
 
+def test_value_counts_skip_nulls_and_break_ties_by_value(spark):
+    rows = frame(spark, source=["b", "a", None, "c", "c", None, None])
+    assert column(profile.value_counts(rows, "source"), "source", order="position") == ["c", "a", "b"]
+    assert column(profile.value_counts(rows, "source", top=2), "n_reports", order="position") == [2, 1]
+
+
 def test_split_sizes_and_folds():
     assert splits.SplitSizes.of(90) == splits.SplitSizes(62, 13, 15)
     assert [(fold.test_start, fold.test_end) for fold in splits.expanding_folds(10)] == [(4, 6), (6, 8), (8, 10)]

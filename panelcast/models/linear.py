@@ -13,7 +13,7 @@ from panelcast.functions.literals import double, texts
 from panelcast.models.arrays import to_matrix
 from panelcast.models.preprocessing import TrainingData
 from panelcast.models.regressor import Regressor
-from panelcast.operators.frames import add_columns, aggregate
+from panelcast.operators.frames import add_columns, aggregate, named
 
 
 def dot(weights: dict[str, float]) -> str:

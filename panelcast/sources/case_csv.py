@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import ROW_ID
-from panelcast.sources.case_files import HEADER_NAMES, type_cells
+from panelcast.sources.case_files import HEADER_NAMES, MISSING_CELLS, type_cells
 from panelcast.sources.tables import SCHEMAS, SOURCE_COLUMNS, ddl
 
+# What spreadsheets, databases and data frame libraries write for a missing value.
+EXPORTED_MISSING_CELLS = (*MISSING_CELLS, "nan", "null", "NULL", "None", "N/A", "n/a", "#N/A", "<NA>")
+
 # Typical weather of South and Southeast Asia from January to December: degrees Celsius and mm of rain.
 MONSOON_TEMPERATURES = (22.0, 24.0, 27.0, 29.0, 30.0, 29.0, 28.0, 28.0, 28.0, 27.0, 25.0, 23.0)
 MONSOON_RAINFALL = (10.0, 20.0, 40.0, 80.0, 150.0, 300.0, 350.0, 320.0, 280.0, 150.0, 50.0, 15.0)
@@ -41,15 +44,16 @@ def read_case_csv(spark: SparkSession, path: str) -> DataFrame:
     ``row_id`` rises in file order. It depends on how the files were split: write the result before using it.
     """
     options = {"header": True, "escape": '"'}
-    header = [name.lower() for name in spark.read.csv(path, **options).columns]
-    layout = ddl({**{f"_c{slot}": "string" for slot in range(len(header))}, "_malformed": "string"})
-    rows = spark.read.csv(path, schema=layout, columnNameOfCorruptRecord="_malformed", **options)
+    layout = spark.read.csv(path, **options).schema
+    header = [name.lower() for name in layout.names]
+    rows = spark.read.csv(path, layout.add("_malformed", "string"), columnNameOfCorruptRecord="_malformed", **options)
+    rows = rows.toDF(*(f"_c{slot}" for slot in range(len(header))), "_malformed")
     cells = {
         column: f"_c{header.index(name)}" if name in header else "string(NULL)"
         for column, name in HEADER_NAMES.items()
     }
     raw_line = f"coalesce(_malformed, to_csv(struct({', '.join(rows.columns[:-1])})))"
-    return type_cells(rows, cells, is_well_shaped="_malformed IS NULL").selectExpr(
+    return type_cells(rows, cells, is_well_shaped="_malformed IS NULL", missing=EXPORTED_MISSING_CELLS).selectExpr(
         f"monotonically_increasing_id() AS {ROW_ID}",
         *SOURCE_COLUMNS,
         "convert_timezone('UTC', localtimestamp()) AS received_at",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,10 +48,12 @@ AUDIT_SCHEMA = {
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def type_cells(rows: DataFrame, cells: dict[str, str], is_well_shaped: str) -> DataFrame:
+def type_cells(
+    rows: DataFrame, cells: dict[str, str], is_well_shaped: str, missing: Sequence[str] = MISSING_CELLS
+) -> DataFrame:
     """Add the source columns, read from the text in ``cells``, and the first ``reason`` to reject the row."""
     rows = add_columns(rows, {f"_cell_{name}": cell for name, cell in cells.items()})
-    is_missing = {name: f"coalesce(_cell_{name}, '') IN ({texts(MISSING_CELLS)})" for name in SOURCE_COLUMNS}
+    is_missing = {name: f"coalesce(_cell_{name}, '') IN ({texts(missing)})" for name in SOURCE_COLUMNS}
     values = {
         name: f"if({is_missing[name]}, NULL, {parse_as(f'_cell_{name}', kind)})"
         for name, kind in SOURCE_COLUMNS.items()

@@ -9,17 +9,13 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame
 
 from panelcast.columns import ROW_ID
 from panelcast.folders import Location
 from panelcast.models.linear import dot
+from panelcast.models.mllib import BoostingRegressor, ForestRegressor
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.regressor import Regressor
 from panelcast.operators.frames import add_columns
@@ -33,7 +29,7 @@ VECTOR = "_vector"
 FOREST_PARTITION_ROWS = 250_000
 BOOSTING_PARTITION_ROWS = 40_000
 
-_MODEL_TYPES = {kind.__name__: kind for kind in (RandomForestRegressionModel, GBTRegressionModel)}
+_MODEL_TYPES = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": "_prediction"}
 
 
@@ -81,7 +77,8 @@ class TreeModel(Regressor):
     def _write_state(self, folder: Location) -> dict[str, Any]:
         writes = [partial(part.save, (folder / f"part-{number}").path) for number, part in enumerate(self.parts)]
         run_together(folder.spark, writes)
-        return {"parts": [type(part).__name__ for part in self.parts], "features": self.features}
+        kinds = ["boosted" if isinstance(part, GBTRegressionModel) else "forest" for part in self.parts]
+        return {"parts": kinds, "features": self.features}
 
     @classmethod
     def _read_state(cls, folder: Location, state: dict[str, Any]) -> dict[str, Any]:
@@ -115,8 +112,8 @@ class Forest:
         wanted = by_name[self.max_features] if self.max_features in by_name else float(self.max_features) * n_features
         return max(1, int(wanted))
 
-    def estimator(self, n_features: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
+    def estimator(self, n_features: int) -> ForestRegressor:
+        return ForestRegressor(
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.leaf_minimum,
@@ -148,7 +145,7 @@ class BoostedTrees:
         cores = data.table.sparkSession.sparkContext.defaultParallelism
         partitions = max(forest_layout(data)[0], min(cores, data.sizes.train // BOOSTING_PARTITION_ROWS))
         # MLlib fits each tree to twice the residual, so half the rate is the step that corrects by that rate.
-        estimator = GBTRegressor(
+        estimator = BoostingRegressor(
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate / 2,

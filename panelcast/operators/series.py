@@ -98,7 +98,7 @@ def scan(
     reach: int = 0,
     running: Mapping[str, Running] | None = None,
 ) -> DataFrame:
-    """Add window columns to every row with one shuffle of the table.
+    """Add window columns to every row. All of them share one shuffle of the table.
 
     ``look_backs`` are applied in turn and may build on each other, but together they must not see further than
     ``reach`` rows back. ``rows`` is read more than once, so checkpoint it first if it is costly to compute.

@@ -22,7 +22,7 @@ IS_CUT = "_is_cut"
 
 # A series is cut once it exceeds a core's fair share of the table, taken to lie between these two sizes.
 UNCUT_ROWS_SETTING = "spark.panelcast.series.uncutRows"
-UNCUT_ROWS = 50_000
+UNCUT_ROWS = 20_000
 MAX_UNCUT_ROWS = 4_000_000
 
 # Slices grow with the table so that their number, and with it every broadcast here, stays near this bound.

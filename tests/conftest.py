@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     local = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        # Tests run many short queries, for which a quick start matters more than fully optimised code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -20,7 +20,7 @@ from panelcast.functions.numeric import finite
 from panelcast.models.arrays import NODE_SCHEMA, flatten_trees, values_by_depth
 from panelcast.operators.frames import add_columns, last_rows
 from panelcast.operators.quantiles import Distributions
-from panelcast.workspace import checkpoint
+from panelcast.workspace import store
 
 # Rows scored at a time, so that the rows-by-trees matrices stay in the processor's cache.
 _CHUNK_ROWS = 512
@@ -39,7 +39,7 @@ class IsolationForest:
 
         Missing inputs count as 0. ``rows`` is read three times, so it should be stored or checkpointed.
         """
-        scored = checkpoint(self.score(rows))
+        scored = store(self.score(rows))
         cut = Distributions.of(scored, ["score"]).percentiles({"cut": 1 - self.contamination}).first()
         return add_columns(scored, {"is_outlier_if": f"score > {double(cut and cut['cut'])}"})
 

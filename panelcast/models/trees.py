@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -22,6 +23,8 @@ from panelcast.operators.frames import add_columns
 from panelcast.session import run_together
 from panelcast.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 VECTOR = "_vector"
 
 # MLlib builds one histogram per node and partition, so deep forests want few, large partitions. Boosted trees
@@ -29,6 +32,10 @@ VECTOR = "_vector"
 FOREST_PARTITION_ROWS = 250_000
 BOOSTING_PARTITION_ROWS = 40_000
 
+# A fitted forest is held in the application's memory and broadcast for scoring, so its size needs a bound.
+MAX_NODES_SETTING = "spark.panelcast.forest.maxNodes"
+MAX_NODES = 50_000_000
+
 _MODEL_TYPES = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": "_prediction"}
 
@@ -112,6 +119,13 @@ class Forest:
         wanted = by_name[self.max_features] if self.max_features in by_name else float(self.max_features) * n_features
         return max(1, int(wanted))
 
+    def within(self, max_nodes: int, n_rows: int) -> Forest:
+        """Raise the leaf minimum if neither it nor the depth keeps a forest on so many rows under ``max_nodes``."""
+        max_leaves = max(1, max_nodes // (2 * self.n_estimators))
+        if min(2**self.max_depth, n_rows // self.leaf_minimum) <= max_leaves:
+            return self
+        return replace(self, min_samples_leaf=math.ceil(n_rows / max_leaves))
+
     def estimator(self, n_features: int) -> ForestRegressor:
         return ForestRegressor(
             numTrees=self.n_estimators,
@@ -126,12 +140,16 @@ class Forest:
 
     def fit(self, data: TrainingData) -> TreeModel:
         """Grow the trees on all train rows; in several groups at once if the rows alone cannot fill the cores."""
+        spark = data.table.sparkSession
+        bounded = self.within(int(spark.conf.get(MAX_NODES_SETTING, str(MAX_NODES))), data.sizes.train)
+        if bounded != self:
+            log.warning("Asking for %d rows per leaf to stay within %s", bounded.leaf_minimum, MAX_NODES_SETTING)
         partitions, at_once = forest_layout(data)
         vectors = train_vectors(data, partitions)
         groups = np.array_split(range(self.n_estimators), min(at_once, math.ceil(self.n_estimators / 10)))
-        forests = [replace(self, n_estimators=len(trees), seed=self.seed + int(trees[0])) for trees in groups]
+        forests = [replace(bounded, n_estimators=len(trees), seed=self.seed + int(trees[0])) for trees in groups]
         fits = [partial(forest.estimator(len(data.features)).fit, vectors) for forest in forests]
-        return TreeModel(run_together(vectors.sparkSession, fits, len(fits)), data.features).described(self)
+        return TreeModel(run_together(spark, fits, len(fits)), data.features).described(bounded)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from panelcast.functions.literals import double, text, texts
 from panelcast.functions.numeric import settled
 from panelcast.operators.frames import add_columns, aggregate
 from panelcast.operators.lookup import attach
-from panelcast.operators.metrics import RUN, TIME_ORDER, error_metrics, side_by_side
+from panelcast.operators.metrics import IS_SCORABLE, RUN, TIME_ORDER, error_metrics, match_models, side_by_side
 
 BASE_PERCENTAGES = (30, 50, 70)
 
@@ -20,11 +20,10 @@ GAP_PENALTY = 1000
 _BLEND = "other_pred + base_pct / 100D * (base_pred - other_pred)"
 
 
-def pair_predictions(predictions: DataFrame, base: str, other: str) -> DataFrame:
-    """Match two models' rows by run and report. Label and split are those of ``base``."""
-    first = predictions.where(f"model = {text(base)}").selectExpr(RUN, ROW_ID, "split", "y", "pred AS base_pred")
-    second = predictions.where(f"model = {text(other)}").selectExpr(RUN, ROW_ID, "pred AS other_pred")
-    return first.join(second, [RUN, ROW_ID])
+def pair_predictions(log: DataFrame, base: str, other: str) -> DataFrame:
+    """Pair two models' finite predictions by run and report. Label and split are those of ``base``."""
+    picks = {"split": (base, "split"), "y": (base, "y"), "base_pred": (base, "pred"), "other_pred": (other, "pred")}
+    return match_models(log.where(IS_SCORABLE), picks).dropna(subset=["base_pred", "other_pred"])
 
 
 def search_weights(pairs: DataFrame, percentages: Sequence[int] = BASE_PERCENTAGES) -> DataFrame:
@@ -35,7 +34,10 @@ def search_weights(pairs: DataFrame, percentages: Sequence[int] = BASE_PERCENTAG
     errors = error_metrics(add_columns(tried, {"pred": _BLEND}), (*by, "split"))
     figures = side_by_side(errors, {"train": ("n", "r2"), "val": ("n", "mae", "r2")}, by)
     scored = figures.where("train_n > 0 AND val_n > 0").selectExpr(
-        *(*by, "val_mae", "train_r2", "val_r2"),
+        *by,
+        "val_mae",
+        "train_r2",
+        "val_r2",
         "train_r2 - val_r2 AS r2_gap",
         f"val_mae + {GAP_PENALTY} * (train_r2 - val_r2) AS score",
     )

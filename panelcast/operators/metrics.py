@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.columns import ROW_ID
+from panelcast.functions.literals import text, texts
 from panelcast.functions.numeric import is_finite, or_zero, smoothed_ratio
 from panelcast.operators.frames import add_columns, aggregate
 from panelcast.operators.quantiles import percentile, rank_values
@@ -47,6 +48,16 @@ def scorable(log: DataFrame) -> DataFrame:
     return log.where(IS_SCORABLE).distinct()
 
 
+def match_models(log: DataFrame, picks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row per run and report. ``picks`` maps each new column to a model and the value to take from its row.
+
+    A model without a row gives nulls. One shuffle both matches the models and merges rows that were logged twice.
+    """
+    columns = {name: f"max({value}) FILTER (WHERE model = {text(model)})" for name, (model, value) in picks.items()}
+    models = sorted({model for model, _ in picks.values()})
+    return aggregate(log.where(f"model IN ({texts(models)})"), (RUN, ROW_ID), columns)
+
+
 def error_metrics(predictions: DataFrame, by: Sequence[str] = BY_SPLIT) -> DataFrame:
     """The measures that need no order: ``n``, ``mae``, ``rmse``, ``mape`` and ``r2``."""
     return aggregate(predictions, by, ERROR_MEASURES)

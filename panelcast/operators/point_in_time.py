@@ -126,7 +126,11 @@ def short_features(requests: DataFrame, reports: DataFrame) -> DataFrame:
     answered = answer(timed, add_has_reports(answers, reports)).selectExpr(
         *requests.columns,
         *map(sum_name, SHORT_SPANS),
-        *("month", "day_of_year", "quarter", "historical_monthly_avg", "recent_trend"),
+        "month",
+        "day_of_year",
+        "quarter",
+        "historical_monthly_avg",
+        "recent_trend",
         f"if(has_reports, NULL, '{NO_DATA}') AS reason",
     )
     untimed = add_columns(requests.where("predict_at IS NULL"), {"reason": f"'{NO_TIME}'"})
@@ -149,7 +153,12 @@ def full_features(requests: DataFrame, reports: DataFrame, readings: DataFrame)
         f"{COUNTRY} AS location_code",
         *map(sum_name, SPANS),
         *map(mean_name, RECENT_ROWS),
-        *("case_trend", "month", "day_of_year", "quarter", "is_rainy_season", "historical_monthly_avg"),
+        "case_trend",
+        "month",
+        "day_of_year",
+        "quarter",
+        "is_rainy_season",
+        "historical_monthly_avg",
         *REQUEST_WEATHER,
         *flags,
         REGION,

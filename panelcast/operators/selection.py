@@ -125,7 +125,10 @@ def compare_with_base(card: DataFrame, base: str = BASE_MODEL) -> DataFrame:
     base_value = f"max(if(model = {text(base)}, model_value, NULL)) OVER (PARTITION BY {RUN}, metric)"
     pairs = add_columns(add_columns(values, {"base_value": base_value}), {"gain": "sign * (model_value - base_value)"})
     return pairs.where(f"model <> {text(base)} AND gain IS NOT NULL").selectExpr(
-        *(*BY_MODEL, "metric", "base_value", "model_value"),
+        *BY_MODEL,
+        "metric",
+        "base_value",
+        "model_value",
         f"if({settled('base_value')} > 0, 100 * gain / base_value, 0) AS improvement_pct",
         f"{settled('gain')} > 0 AS improved",
     )

@@ -122,4 +122,4 @@ def _base_on_val(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blending.pair_predictions(_predictions(spark, data_dir), BASE_MODEL, "forest_tuned")
+    return blending.pair_predictions(read_table(spark, data_dir, "model_predictions"), BASE_MODEL, "forest_tuned")

@@ -49,7 +49,13 @@ def compare_series_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     merit = f"{settled('val_mae')}, {listed_order(list(forecasts))}"
     judged = add_columns(figures, {"selected": f"row_number() OVER (PARTITION BY series ORDER BY {merit}) = 1"})
     return judged.selectExpr(
-        *(*by, "val_n AS n_val", "test_n AS n_test", "val_mae", "val_rmse", "val_r2", "selected"),
+        *by,
+        "val_n AS n_val",
+        "test_n AS n_test",
+        "val_mae",
+        "val_rmse",
+        "val_r2",
+        "selected",
         "if(selected, test_mae, NULL) AS test_mae",
     )
 

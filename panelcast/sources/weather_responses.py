@@ -69,7 +69,12 @@ def judge_history(responses: DataFrame) -> DataFrame:
     days = add_columns(_documents(responses), values)
     days = add_columns(days, {"humidity_sum": "aggregate(humidities, 0D, (total, value) -> total + value)"})
     columns = (
-        *(COUNTRY, "request_date", "fetched_at", "temperature", "temp_min", "temp_max"),
+        COUNTRY,
+        "request_date",
+        "fetched_at",
+        "temperature",
+        "temp_min",
+        "temp_max",
         "try_divide(humidity_sum, size(humidities)) AS humidity",
         "rainfall",
         f"wind_kph / {double(KPH_PER_METRE_PER_SECOND)} AS wind_speed",

@@ -41,8 +41,17 @@ def stream_enrich_reports(spark: SparkSession, data_dir: str, output_dir: str |
     reports = add_period_features(_arriving_reports(spark, data_dir))
     reports = weather.add_coordinates(reports, read_table(spark, data_dir, "country_coords"))
     enriched = weather.add_seasonal_weather(reports, read_table(spark, data_dir, "climate_normals")).select(
-        *(ROW_ID, PLACE, "month", "is_rainy_season", "period_length", "cases_per_day"),
-        *("lat", "lon", "temperature", "rainfall", *TEMPERATURE_FLAGS),
+        ROW_ID,
+        PLACE,
+        "month",
+        "is_rainy_season",
+        "period_length",
+        "cases_per_day",
+        "lat",
+        "lon",
+        "temperature",
+        "rainfall",
+        *TEMPERATURE_FLAGS,
     )
     return append_to_table(enriched, output_folder(spark, output_dir, "stream") / "enriched_reports")
 

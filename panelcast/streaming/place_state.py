@@ -45,7 +45,11 @@ def describe_states(states: DataFrame) -> DataFrame:
         return f"try_divide(aggregate({values}, 0D, (total, value) -> total + value), size({values}))"
 
     described = states.selectExpr(
-        *(PLACE, "n_reports", "total_cases", "recent[0].day AS last_date", "recent[0].cases AS last_cases"),
+        PLACE,
+        "n_reports",
+        "total_cases",
+        "recent[0].day AS last_date",
+        "recent[0].cases AS last_cases",
         *(f"{mean_of_last(count)} AS mean_last_{count}" for count in (SHORT_MEAN, LONG_MEAN)),
     )
     return add_columns(described, {"trend": f"mean_last_{SHORT_MEAN} - mean_last_{LONG_MEAN}"})

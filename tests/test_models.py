@@ -151,6 +151,12 @@ def test_features_per_split_and_draws():
     assert [len(set(RECIPES[name].candidates())) for name in ("forest_tuned", "forest_aggressive")] == [50, 30]
 
 
+def test_only_a_forest_that_could_outgrow_its_bound_gets_larger_leaves():
+    assert Forest().within(trees.MAX_NODES, 250_000) == Forest()
+    assert Forest(n_estimators=150, max_depth=15).within(trees.MAX_NODES, 10**12).min_samples_leaf == 1
+    assert Forest().within(trees.MAX_NODES, 10**9).min_samples_leaf == 4000
+
+
 def test_shared_trees_are_no_deeper_than_their_users_need():
     family = [Forest(n_estimators=size, max_depth=depth) for size, depth in [(50, 15), (100, 8), (150, 10), (50, 8)]]
     batches = search.covering_forests(family)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.columns import ROW_ID
 from panelcast.folders import Location
+from panelcast.limits import FOREST_NODES
 from panelcast.models.linear import dot
 from panelcast.models.mllib import BoostingRegressor, ForestRegressor
 from panelcast.models.preprocessing import TrainingData, feature_vector
@@ -32,10 +33,6 @@ VECTOR = "_vector"
 FOREST_PARTITION_ROWS = 250_000
 BOOSTING_PARTITION_ROWS = 40_000
 
-# A fitted forest is held in the application's memory and broadcast for scoring, so its size needs a bound.
-MAX_NODES_SETTING = "spark.panelcast.forest.maxNodes"
-MAX_NODES = 50_000_000
-
 _MODEL_TYPES = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": "_prediction"}
 
@@ -141,9 +138,9 @@ class Forest:
     def fit(self, data: TrainingData) -> TreeModel:
         """Grow the trees on all train rows; in several groups at once if the rows alone cannot fill the cores."""
         spark = data.table.sparkSession
-        bounded = self.within(int(spark.conf.get(MAX_NODES_SETTING, str(MAX_NODES))), data.sizes.train)
+        bounded = self.within(FOREST_NODES.of(spark), data.sizes.train)
         if bounded != self:
-            log.warning("Asking for %d rows per leaf to stay within %s", bounded.leaf_minimum, MAX_NODES_SETTING)
+            log.warning("Asking for %d rows per leaf to stay within %s", bounded.leaf_minimum, FOREST_NODES.setting)
         partitions, at_once = forest_layout(data)
         vectors = train_vectors(data, partitions)
         groups = np.array_split(range(self.n_estimators), min(at_once, math.ceil(self.n_estimators / 10)))
@@ -154,9 +151,12 @@ class Forest:
 
 @dataclass(frozen=True)
 class BoostedTrees:
+    """Gradient-boosted trees on squared error. Being shallow, they can afford fine bins for long-tailed counts."""
+
     n_estimators: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
+    max_bins: int = 128
     seed: int = 42
 
     def fit(self, data: TrainingData) -> TreeModel:
@@ -166,6 +166,7 @@ class BoostedTrees:
         estimator = BoostingRegressor(
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
+            maxBins=self.max_bins,
             stepSize=self.learning_rate / 2,
             seed=self.seed,
             **_COLUMNS,

@@ -11,14 +11,11 @@ from panelcast.folders import Location
 from panelcast.functions.literals import texts
 from panelcast.functions.numeric import or_zero
 from panelcast.functions.places import label
+from panelcast.limits import LISTED_LABELS
 from panelcast.operators.frames import add_columns
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.series import number_table
 
-# Up to this many labels are written into the plan, which spares wide rows a join. More are kept as a table.
-LISTED_LABELS_SETTING = "spark.panelcast.encoding.listedLabels"
-LISTED_LABELS = 512
-
 
 @dataclass(frozen=True)
 class LabelCodes:
@@ -27,7 +24,7 @@ class LabelCodes:
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> LabelCodes:
-        limit = int(rows.sparkSession.conf.get(LISTED_LABELS_SETTING, str(LISTED_LABELS)))
+        limit = LISTED_LABELS.of(rows.sparkSession)
         labels = rows.selectExpr(f"{label(column)} AS _label").distinct()
         first = labels.orderBy("_label").take(limit + 1)
         if len(first) <= limit:

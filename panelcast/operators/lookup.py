@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from panelcast.limits import BROADCAST_BYTES
 from panelcast.operators.frames import add_columns, aggregate
 from panelcast.workspace import checkpoint, checkpoint_measured
 
-BROADCAST_SETTING = "spark.panelcast.lookup.broadcastBytes"
-BROADCAST_BYTES = 128 * 2**20
-
 _ROW_OVERHEAD_BYTES = 48
 _HOT_KEYS = 1024
 _MAX_SALTS = 1024
@@ -37,8 +35,7 @@ class Lookup:
             if isinstance(column.dataType, StringType)
         ]
         table, measured = checkpoint_measured(table, size=f"coalesce(sum({' + '.join(widths)}), 0)")
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-        return cls(table, tuple(keys), measured["size"] <= limit)
+        return cls(table, tuple(keys), measured["size"] <= BROADCAST_BYTES.of(table.sparkSession))
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Give every row the other columns of its key, or nulls. A null key matches a null key.

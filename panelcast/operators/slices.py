@@ -13,6 +13,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 
 from panelcast.functions.numeric import flag
+from panelcast.limits import UNCUT_ROWS
 from panelcast.operators.frames import add_columns, aggregate, with_columns
 from panelcast.operators.lookup import left_join
 from panelcast.workspace import checkpoint_measured
@@ -20,9 +21,7 @@ from panelcast.workspace import checkpoint_measured
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-# A series is cut once it exceeds a core's fair share of the table, taken to lie between these two sizes.
-UNCUT_ROWS_SETTING = "spark.panelcast.series.uncutRows"
-UNCUT_ROWS = 20_000
+# A series is cut once it exceeds a core's fair share of the table, taken to lie between ``UNCUT_ROWS`` and this.
 MAX_UNCUT_ROWS = 4_000_000
 
 # Slices grow with the table so that their number, and with it every broadcast here, stays near this bound.
@@ -73,7 +72,7 @@ class Layout:
     @classmethod
     def of(cls, rows: DataFrame, ordering: Ordering) -> Layout:
         spark = rows.sparkSession
-        uncut_rows = int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS)))
+        uncut_rows = UNCUT_ROWS.of(spark)
         if ordering.longest is not None and ordering.longest <= uncut_rows:
             return cls()
         stride = max(1, uncut_rows // _SAMPLES_TO_DETECT)

@@ -1,9 +1,7 @@
 import pytest
 
 from panelcast.folders import Location
-from panelcast.operators.encoding import LISTED_LABELS_SETTING
-from panelcast.operators.lookup import BROADCAST_SETTING
-from panelcast.operators.slices import UNCUT_ROWS_SETTING
+from panelcast.limits import BROADCAST_BYTES, LISTED_LABELS, UNCUT_ROWS
 from panelcast.session import apply_sql_defaults, build_session
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
@@ -32,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Lower every size limit, so that small tables take the paths meant for huge ones."""
-    limits = {UNCUT_ROWS_SETTING: 8, BROADCAST_SETTING: 0, LISTED_LABELS_SETTING: 0}
+    limits = {UNCUT_ROWS.setting: 8, BROADCAST_BYTES.setting: 0, LISTED_LABELS.setting: 0}
     with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

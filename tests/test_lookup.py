@@ -1,6 +1,7 @@
 import pytest
 
-from panelcast.operators.lookup import BROADCAST_SETTING, Lookup
+from panelcast.limits import BROADCAST_BYTES
+from panelcast.operators.lookup import Lookup
 from tests.support import assert_same_rows, settings
 
 
@@ -8,7 +9,7 @@ from tests.support import assert_same_rows, settings
 def test_both_ways_of_joining_keep_every_row(spark, limit, fits):
     rows = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 200 END AS key")
     table = spark.range(100).selectExpr("nullif(id, 99) AS key", "string(id) AS name")
-    with settings(spark, {BROADCAST_SETTING: limit}):
+    with settings(spark, {BROADCAST_BYTES.setting: limit}):
         lookup = Lookup.of(table, ("key",))
     assert lookup.fits_broadcast is fits
     expected = rows.selectExpr("key", "CASE WHEN key IS NULL THEN '99' WHEN key < 99 THEN string(key) END AS name")
@@ -17,5 +18,5 @@ def test_both_ways_of_joining_keep_every_row(spark, limit, fits):
 
 def test_long_texts_count_towards_the_size(spark):
     table = spark.range(10).selectExpr("id AS key", "repeat('x', 10000) AS name")
-    with settings(spark, {BROADCAST_SETTING: 50_000}):
+    with settings(spark, {BROADCAST_BYTES.setting: 50_000}):
         assert not Lookup.of(table, ("key",)).fits_broadcast

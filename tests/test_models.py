@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from panelcast.columns import LEAKING_FEATURES, MODEL_FEATURES
+from panelcast.limits import FOREST_NODES
 from panelcast.models import BoostedTrees, Ensemble, Forest, Ridge, SequenceRegression, search, trees
 from panelcast.models.bundle import Bundle
 from panelcast.models.preprocessing import prepare
@@ -152,9 +153,9 @@ def test_features_per_split_and_draws():
 
 
 def test_only_a_forest_that_could_outgrow_its_bound_gets_larger_leaves():
-    assert Forest().within(trees.MAX_NODES, 250_000) == Forest()
-    assert Forest(n_estimators=150, max_depth=15).within(trees.MAX_NODES, 10**12).min_samples_leaf == 1
-    assert Forest().within(trees.MAX_NODES, 10**9).min_samples_leaf == 4000
+    assert Forest().within(FOREST_NODES.default, 250_000) == Forest()
+    assert Forest(n_estimators=150, max_depth=15).within(FOREST_NODES.default, 10**12).min_samples_leaf == 1
+    assert Forest().within(FOREST_NODES.default, 10**9).min_samples_leaf == 4000
 
 
 def test_shared_trees_are_no_deeper_than_their_users_need():

@@ -6,10 +6,11 @@ from statistics import stdev
 
 import pytest
 
+from panelcast.limits import UNCUT_ROWS
 from panelcast.operators import history
 from panelcast.operators.feature_tables import curated_history
 from panelcast.operators.series import RunningLast, RunningMax, RunningSum, Span, number_table, scan
-from panelcast.operators.slices import SLICE, UNCUT_ROWS_SETTING, Layout, Ordering, cut_long_series
+from panelcast.operators.slices import SLICE, Layout, Ordering, cut_long_series
 from panelcast.sources.tables import read_reports
 from tests.support import assert_same_rows, by_key, column, frame, report, reports_of, settings, weekly
 
@@ -69,7 +70,7 @@ def test_cutting_changes_no_history_feature(spark, awkward_dir):
     reports = read_reports(spark, awkward_dir)
     families = [*curated_history(), history.quarterly(), history.rolling((365,))]
     uncut = history.add_history(reports, history.PLACES, *families)
-    with settings(spark, {UNCUT_ROWS_SETTING: 8}):
+    with settings(spark, {UNCUT_ROWS.setting: 8}):
         cut = history.add_history(reports.repartition(5), history.PLACES, *families)
     assert_same_rows(cut, uncut)
 

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from panelcast.columns import CURATED_FEATURES, TARGET
+from panelcast.limits import LISTED_LABELS
 from panelcast.operators import metrics, outliers, profile, splits
-from panelcast.operators.encoding import LISTED_LABELS_SETTING, LabelCodes
+from panelcast.operators.encoding import LabelCodes
 from panelcast.operators.quantiles import Distributions
 from panelcast.plans import evaluation, profiling
 from panelcast.plans.common_sql import REPORTS
@@ -90,7 +91,7 @@ def test_splitting_by_boundaries_agrees_with_numbering(spark, as_if_huge, size):
 
 @pytest.mark.parametrize("listed", [512, 0], ids=["listed", "as a table"])
 def test_saved_codes_give_unknown_labels_zero(spark, folder, listed):
-    with settings(spark, {LISTED_LABELS_SETTING: listed}):
+    with settings(spark, {LISTED_LABELS.setting: listed}):
         LabelCodes.fit(frame(spark, land=["THA", "BGD", "THA", None]), "land").save(folder)
     rows = frame(spark, row_id=[1, 2, 3, 4], land=["BGD", "THA", "ZZZ", None])
     assert column(LabelCodes.load(folder, "land").encode(rows), "land_encoded") == [0, 1, 0, 2]

@@ -1,8 +1,4 @@
-"""MLlib's two tree ensembles, without a needless cost after each fit.
-
-PySpark evaluates cached properties when it lists a model's parameters. One of them makes a Python object of every
-tree, which can take longer than growing the trees. As a plain property it is evaluated only on demand.
-"""
+"""Adjustments to MLlib's two tree ensembles."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import (
@@ -12,9 +8,27 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
+from pyspark.sql import SparkSession
+
+_HISTOGRAM_MEGABYTES = 256
+
+
+def histogram_megabytes(spark: SparkSession) -> int:
+    """Memory per task for split histograms. In local mode all tasks share one heap, and get an eighth of it."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _HISTOGRAM_MEGABYTES
+    heap_megabytes = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // 2**20
+    return max(1, min(_HISTOGRAM_MEGABYTES, heap_megabytes // (8 * context.defaultParallelism)))
 
 
 class _TreesOnDemand:
+    """PySpark evaluates cached properties when it lists a model's parameters.
+
+    This one makes a Python object of every tree, which can take longer than growing the trees. As a plain property
+    it is evaluated only on demand.
+    """
+
     @property
     def trees(self) -> list[DecisionTreeRegressionModel]:
         return super().trees

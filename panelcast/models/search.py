@@ -138,6 +138,6 @@ def nested_errors(nodes: pa.Table, shapes: Sequence[tuple[int, int]], vectors: D
 
 
 def _validate_family(family: Sequence[Forest], vectors: DataFrame, fold: Fold, n_features: int) -> list[float]:
-    forests = [batch.estimator(n_features).fit(vectors.where(fold.is_train)) for batch in covering_forests(family)]
+    forests = [batch.grow(vectors.where(fold.is_train), n_features) for batch in covering_forests(family)]
     shapes = [(forest.n_estimators, forest.max_depth) for forest in family]
     return nested_errors(tree_nodes(vectors.sparkSession, forests), shapes, vectors.where(fold.is_test))

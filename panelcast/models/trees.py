@@ -17,7 +17,7 @@ from panelcast.columns import ROW_ID
 from panelcast.folders import Location
 from panelcast.limits import FOREST_NODES
 from panelcast.models.linear import dot
-from panelcast.models.mllib import BoostingRegressor, ForestRegressor
+from panelcast.models.mllib import BoostingRegressor, ForestRegressor, histogram_megabytes
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.regressor import Regressor
 from panelcast.operators.frames import add_columns
@@ -123,8 +123,8 @@ class Forest:
             return self
         return replace(self, min_samples_leaf=math.ceil(n_rows / max_leaves))
 
-    def estimator(self, n_features: int) -> ForestRegressor:
-        return ForestRegressor(
+    def grow(self, vectors: DataFrame, n_features: int) -> RandomForestRegressionModel:
+        estimator = ForestRegressor(
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.leaf_minimum,
@@ -132,8 +132,10 @@ class Forest:
             bootstrap=self.bootstrap,
             seed=self.seed,
             cacheNodeIds=True,
+            maxMemoryInMB=histogram_megabytes(vectors.sparkSession),
             **_COLUMNS,
         )
+        return estimator.fit(vectors)
 
     def fit(self, data: TrainingData) -> TreeModel:
         """Grow the trees on all train rows; in several groups at once if the rows alone cannot fill the cores."""
@@ -145,7 +147,7 @@ class Forest:
         vectors = train_vectors(data, partitions)
         groups = np.array_split(range(self.n_estimators), min(at_once, math.ceil(self.n_estimators / 10)))
         forests = [replace(bounded, n_estimators=len(trees), seed=self.seed + int(trees[0])) for trees in groups]
-        fits = [partial(forest.estimator(len(data.features)).fit, vectors) for forest in forests]
+        fits = [partial(forest.grow, vectors, len(data.features)) for forest in forests]
         return TreeModel(run_together(spark, fits, len(fits)), data.features).described(bounded)
 
 

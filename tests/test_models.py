@@ -173,7 +173,7 @@ def test_a_nested_forest_scores_like_one_grown_on_its_own(spark, data):
 
     exhaustive = Forest(n_estimators=2, max_depth=7, bootstrap=False)
     deep, shallow, random = (
-        settings.estimator(52).fit(vectors) for settings in (exhaustive, replace(exhaustive, max_depth=3), SMALL_FOREST)
+        settings.grow(vectors, 52) for settings in (exhaustive, replace(exhaustive, max_depth=3), SMALL_FOREST)
     )
     by_depth = search.nested_errors(search.tree_nodes(spark, [deep]), [(2, 7), (2, 3)], vectors)
     assert by_depth == pytest.approx([error_of(deep), error_of(shallow)])

@@ -12,6 +12,7 @@ from panelcast.functions.numeric import is_finite, or_zero
 from panelcast.operators import history, weather
 from panelcast.operators.areas import area_context
 from panelcast.operators.frames import add_columns, fill_zero, named, numeric_columns
+from panelcast.operators.slices import Layout
 from panelcast.session import run_together
 
 
@@ -54,8 +55,12 @@ def curated_table(
     of the reports to put at the end.
     """
     rows = reports.selectExpr(*dict.fromkeys((ROW_ID, COUNTRY, REGION, PLACE, START, END, TARGET, *keep)))
-    rows = area_context(reports, COUNTRY, "country").attach_to(rows)
-    rows = add_period_features(history.add_history(rows, history.PLACES, *curated_history()))
+    countries, layout = run_together(
+        reports.sparkSession,
+        [partial(area_context, reports, COUNTRY, "country"), partial(Layout.of, reports, history.PLACES.ordering)],
+    )
+    rows = history.add_history(countries.attach_to(rows), history.PLACES, *curated_history(), layout=layout)
+    rows = add_period_features(rows)
     if monthly is None:
         rows = weather.add_seasonal_weather(rows, normals)
     else:

@@ -130,11 +130,8 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return add_columns(rows, {"recency": recency}).where(f"recency <= {count}")
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of the rows before costly per-row work, if their ``scan`` has only a few splits.
-
-    Large inputs are left alone. By default the rows are the scan.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not rows.isStreaming and 2 * (rows if scan is None else scan).rdd.getNumPartitions() <= cores
-    return rows.repartition(cores) if is_narrow else rows
+def spread(scanned: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with few splits, ahead of costly per-row work. Large scans are left alone."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    is_narrow = not scanned.isStreaming and 2 * scanned.rdd.getNumPartitions() <= cores
+    return scanned.repartition(cores) if is_narrow else scanned

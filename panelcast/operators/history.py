@@ -19,7 +19,7 @@ from panelcast.functions.calendar import day_number_nulls_last
 from panelcast.functions.numeric import finite, or_zero, relative_change, smoothed_ratio
 from panelcast.operators.frames import add_columns, named
 from panelcast.operators.series import Running, RunningLast, RunningMax, RunningSum, Span, scan
-from panelcast.operators.slices import Ordering
+from panelcast.operators.slices import Layout, Ordering
 
 # Spark aggregates a moving frame afresh for every row. Long frames are therefore put together from these short
 # ones, fetched with ``lag``: frames of 7 to 365 rows cost 42 updates per row instead of 767. Unlike differences
@@ -39,6 +39,10 @@ class Panel:
     tie_breaker: str = ROW_ID
     value: str = TARGET
 
+    @property
+    def ordering(self) -> Ordering:
+        return Ordering(self.keys, ("_day", self.tie_breaker))
+
 
 PLACES = Panel()
 COUNTRIES = Panel(keys=(COUNTRY,))
@@ -75,7 +79,7 @@ class History:
     running: Mapping[str, Running] = field(default_factory=dict)
 
 
-def add_history(reports: DataFrame, panel: Panel, *families: History) -> DataFrame:
+def add_history(reports: DataFrame, panel: Panel, *families: History, layout: Layout | None = None) -> DataFrame:
     """Append the columns of all families to every report."""
     offsets = sorted({offset for family in families for offset in family.offsets})
     blocks = sorted({block for family in families for block in family.blocks})
@@ -98,10 +102,11 @@ def add_history(reports: DataFrame, panel: Panel, *families: History) -> DataFra
     }
     scanned = scan(
         add_columns(reports, inputs),
-        Ordering(panel.keys, ("_day", panel.tie_breaker)),
+        panel.ordering,
         look_backs=(nearby, further),
         reach=max([*offsets, *(block.skip + block.size for block in blocks)], default=0),
         running=running,
+        layout=layout,
     )
     features = {name: sql for family in families for name, sql in family.columns.items()}
     return scanned.selectExpr(*(f"`{name}`" for name in reports.columns), *named(features))

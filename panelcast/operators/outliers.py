@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from panelcast.functions.literals import double
 from panelcast.functions.numeric import clip, finite, or_zero
 from panelcast.operators.frames import add_columns, aggregate, by_slot, with_columns
-from panelcast.operators.quantiles import QUARTILES, Distributions, beside, percentile
+from panelcast.operators.quantiles import QUARTILES, Distributions, beside
 
 # Lower and upper bound per column.
 Bounds = Mapping[str, tuple[float, float]]
@@ -38,25 +38,17 @@ def zscore_outliers(distributions: Distributions, limit: float = 3.0) -> DataFra
 
 
 def percentile_bounds(
-    distributions: Distributions, fractions: tuple[float, float] = WINSOR_FRACTIONS, twice: Iterable[str] = ()
+    distributions: Distributions, fractions: tuple[float, float] = WINSOR_FRACTIONS, twice: Sequence[str] = ()
 ) -> Bounds:
     """Return the exact lower and upper percentile of every column that has values.
 
-    For the columns in ``twice`` they are the percentiles of the values once clipped to the first ones. Clipping
-    keeps the order, so the second pass reuses the ranks of the first.
+    For the columns in ``twice`` they are the percentiles of the values once clipped to the first ones.
     """
-    lower, upper = fractions
-    neighbours = _around(distributions, fractions)
-
-    def bounds_of(value: str, rows: DataFrame) -> DataFrame:
-        return aggregate(rows, ("slot",), {"low": percentile(value, lower), "high": percentile(value, upper)})
-
-    bounds = bounds_of("value", neighbours)
-    slots = [str(distributions.columns.index(name)) for name in twice]
-    if slots:
-        clipped = f"if(slot IN ({', '.join(slots)}), {clip('value', 'low', 'high')}, value)"
-        bounds = bounds_of(clipped, beside(neighbours, bounds))
-    return {distributions.columns[slot]: (low, high) for slot, low, high in sorted(bounds.collect())}
+    bounds = {}
+    for name, (lower, upper) in distributions.brackets(fractions).items():
+        once = lower.percentile(), upper.percentile()
+        bounds[name] = (lower.percentile(once), upper.percentile(once)) if name in twice else once
+    return bounds
 
 
 def tail_bounds(rows: DataFrame, n_rows: int, columns: Sequence[str], fractions: tuple[float, float]) -> Bounds:
@@ -69,13 +61,17 @@ def tail_bounds(rows: DataFrame, n_rows: int, columns: Sequence[str], fractions:
     inner = (fractions[0] + _PIVOT_MARGIN, fractions[1] - _PIVOT_MARGIN)
     pivots = percentile_bounds(Distributions.of(sample, columns), inner)
     low, high = (by_slot(pivots.get(name, (None, None))[side] for name in columns) for side in (0, 1))
-    is_between = f"value > {low} AND value < {high}"
-    tails = Distributions.of(rows, columns, counted_as=f"if({is_between}, {low} / 2 + {high} / 2, value)")
+    merged = f"if(value > {low} AND value < {high}, {low} / 2 + {high} / 2, value)"
 
-    needs_middle = _around(tails, fractions).where(is_between)
-    missed = [columns[row["slot"]] for row in needs_middle.select("slot").collect()]
-    recounted = percentile_bounds(Distributions.of(rows, missed), fractions) if missed else {}
-    return {**percentile_bounds(tails, fractions), **recounted}
+    bounds, missed = {}, []
+    for name, (lower, upper) in Distributions.of(rows, columns, counted_as=merged).brackets(fractions).items():
+        bounds[name] = lower.percentile(), upper.percentile()
+        used = (lower.below, lower.above, upper.below, upper.above)
+        if name in pivots and any(pivots[name][0] < value < pivots[name][1] for value in used):
+            missed.append(name)
+    if missed:
+        bounds.update(percentile_bounds(Distributions.of(rows, missed), fractions))
+    return bounds
 
 
 def clip_columns(rows: DataFrame, bounds: Bounds) -> DataFrame:
@@ -91,13 +87,6 @@ def add_logs(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return add_columns(rows, {f"{name}_log": f"log1p({finite(name)})" for name in columns})
 
 
-def _around(distributions: Distributions, fractions: Iterable[float]) -> DataFrame:
-    """The ranked values that these percentiles are interpolated from."""
-    positions = (f"({double(fraction)} * (_size - 1))" for fraction in fractions)
-    is_near = " OR ".join(f"(_through > floor({at}) AND _through - weight <= ceil({at}))" for at in positions)
-    return distributions.ranked().where(is_near)
-
-
 def _count_outliers(distributions: Distributions, limits: DataFrame, is_outlier: str) -> DataFrame:
     outliers = or_zero(f"sum(weight) FILTER (WHERE {is_outlier})")
     figures = {

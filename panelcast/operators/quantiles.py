@@ -7,8 +7,10 @@ aggregate over the ranked rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -30,10 +32,28 @@ def rank_values(rows: DataFrame, ordering: Ordering, weight: str = "1L") -> Data
 
 def percentile(value: str, fraction: float) -> str:
     """Aggregate over ranked rows: interpolate linearly at zero-based sorted position ``fraction * (n - 1)``."""
+    below, above, share = _bracket(value, fraction)
+    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {share})"
+
+
+def _bracket(value: str, fraction: float) -> tuple[str, str, str]:
     position = f"({double(fraction)} * (_size - 1))"
-    below = f"min(if(_through > floor({position}), {value}, NULL))"
-    above = f"min(if(_through > ceil({position}), {value}, NULL))"
-    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} - floor({position})))"
+    below, above = (f"min(if(_through > {side}({position}), {value}, NULL))" for side in ("floor", "ceil"))
+    return below, above, f"max({position} - floor({position}))"
+
+
+class Bracket(NamedTuple):
+    """The two neighbouring values that a percentile lies between, and how far along it lies."""
+
+    below: float
+    above: float
+    share: float
+
+    def percentile(self, clipped_to: tuple[float, float] = (-math.inf, math.inf)) -> float:
+        """Clipping keeps the order of values, so the same two give the percentile of the clipped column."""
+        lowest, highest = clipped_to
+        below, above = (min(max(value, lowest), highest) for value in (self.below, self.above))
+        return below if below == above else below + (above - below) * self.share
 
 
 @dataclass(frozen=True)
@@ -67,6 +87,12 @@ class Distributions:
         measures = {name: percentile("value", fraction) for name, fraction in fractions.items()}
         return aggregate(self.ranked(), ("slot",), measures)
 
+    def brackets(self, fractions: Sequence[float]) -> dict[str, list[Bracket]]:
+        """Collect one bracket per fraction for every column that has values."""
+        measures = {f"at{i}": f"struct({', '.join(_bracket('value', share))})" for i, share in enumerate(fractions)}
+        rows = sorted(aggregate(self.ranked(), ("slot",), measures).collect())
+        return {self.columns[slot]: [Bracket(*bracket) for bracket in brackets] for slot, *brackets in rows}
+
     def moments(self) -> DataFrame:
         """Per slot: ``n``, the extremes, the mean, and the central moments ``m2`` and ``m3`` divided by ``n``.
 

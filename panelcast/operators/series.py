@@ -97,14 +97,16 @@ def scan(
     look_backs: Sequence[LookBack] = (),
     reach: int = 0,
     running: Mapping[str, Running] | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Add window columns to every row. All of them share one shuffle of the table.
 
     ``look_backs`` are applied in turn and may build on each other, but together they must not see further than
-    ``reach`` rows back. ``rows`` is read more than once, so checkpoint it first if it is costly to compute.
+    ``reach`` rows back. ``rows`` is read more than once, so checkpoint it first if it is costly to compute. A
+    ``layout`` found earlier for the same series saves one of these reads.
     """
     running = running or {}
-    layout = Layout.of(rows, ordering)
+    layout = layout or Layout.of(rows, ordering)
     if not layout.slice_rows:
         return _add_windows(layout.shuffle(rows, ordering.keys), ordering, look_backs, running)
 

@@ -71,6 +71,7 @@ class Layout:
 
     @classmethod
     def of(cls, rows: DataFrame, ordering: Ordering) -> Layout:
+        """Estimate the sizes of the table and of its longest series, reading only the keys and the tie-breaker."""
         spark = rows.sparkSession
         uncut_rows = UNCUT_ROWS.of(spark)
         if ordering.longest is not None and ordering.longest <= uncut_rows:

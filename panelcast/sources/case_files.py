@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from panelcast.columns import PLACE, TARGET
 from panelcast.folders import Location
 from panelcast.functions.literals import text, texts
+from panelcast.functions.numeric import or_zero
 from panelcast.functions.parsing import csv_cells, parse_as, unquote
 from panelcast.functions.places import place_key
-from panelcast.operators.frames import add_columns, aggregate, fill_zero, spread
+from panelcast.operators.frames import add_columns, aggregate, fill_zero
 from panelcast.sources.commits import Commits
 from panelcast.sources.outcomes import ACCEPTED, REJECTED, read_outcome, write_by_outcome
 from panelcast.sources.tables import SOURCE_COLUMNS, ddl
@@ -45,6 +46,7 @@ AUDIT_SCHEMA = {
     "total_cases": "double",
 }
 
+_TASK_BYTES = 256 * 2**20
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -84,6 +86,24 @@ def split_lines(files: DataFrame) -> DataFrame:
     return lines.where("index > 0 AND line <> ''")
 
 
+def balanced_lines(files: DataFrame) -> DataFrame:
+    """Split the files into lines, shuffling those of any file that is more than one task's fair share of work.
+
+    A delivery too small to give every core a split of its own is shuffled as a whole.
+    """
+    size = "coalesce(octet_length(content), 0)"
+    total, largest, oversized = files.selectExpr(
+        *(or_zero(figure) for figure in (f"sum({size})", f"max({size})", f"sum({size} DIV {_TASK_BYTES})"))
+    ).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if total <= cores * _TASK_BYTES:
+        return split_lines(files).repartition(cores)
+    if largest <= _TASK_BYTES:
+        return split_lines(files)
+    ordinary, large = (split_lines(files.where(f"{size} {test} {_TASK_BYTES}")) for test in ("<=", ">"))
+    return ordinary.unionByName(large.repartition(2 * oversized))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Turn split lines into rows of ``LINE_SCHEMA``. A rejected line has a ``reason`` and keeps its ``raw_line``."""
     lines = add_columns(lines, {"cells": csv_cells("line")})
@@ -112,15 +132,15 @@ class CaseFileStore:
 
     def load(self, files: DataFrame) -> None:
         """Load those of the files whose ``file_id`` is not in the audit yet."""
-        commits, new_files = Commits(self.folder), files
+        commits = Commits(self.folder)
         if commits.folders():
-            new_files = files.join(self.audit(), "file_id", "left_anti")
-            if new_files.isEmpty():
+            files = files.join(self.audit(), "file_id", "left_anti")
+            if files.isEmpty():
                 return
         with commits.new_folder() as batch:
-            write_by_outcome(judge_lines(spread(split_lines(new_files), scan=files)), batch / "lines", REASONS)
+            write_by_outcome(judge_lines(balanced_lines(files)), batch / "lines", REASONS)
             written = self.folder.spark.read.schema(ddl(LINE_SCHEMA)).parquet((batch / "lines").path)
-            audit_files(new_files, written).write.parquet((batch / "audit").path)
+            audit_files(files, written).write.parquet((batch / "audit").path)
 
     def accepted(self) -> DataFrame:
         return self._lines(ACCEPTED).drop("reason", "raw_line")

@@ -12,6 +12,7 @@ from panelcast import cli
 from panelcast.columns import CURATED_COLUMNS
 from panelcast.plans import evaluation, features, profiling, requests, training_data, weather
 from panelcast.sources.feature_files import read_feature_csv, write_csv
+from panelcast.sources.tables import SOURCE_COLUMNS
 from tests.support import by_key, frame, read_rows, report, weekly, write_tables
 
 
@@ -34,6 +35,14 @@ def test_the_curated_csv_is_sorted_and_replaces_earlier_output(spark, awkward_di
     assert (summary["n_reports"], summary["first_date"]) == (len(rows), "2019-12-02")
 
 
+def test_the_wide_csv_is_sorted_by_place_and_lacks_incomplete_reports(spark, tmp_path, folder):
+    reports = [*weekly([1, None, 3], adm_1_name="Z"), *weekly([4], first_id=7, adm_1_name="A")]
+    features.wide_features(spark, write_tables(tmp_path / "data", case_reports=reports), folder.path)
+    rows = [row for part in csv_files(folder / "wide_features.csv") for row in part]
+    assert [(row["row_id"], row["cases_lag_2d"]) for row in rows] == [("7", "0.0"), ("1", "0.0"), ("3", "1.0")]
+    assert len(rows[0]) == len(("row_id", *SOURCE_COLUMNS, "location_id")) + 81
+
+
 def test_an_absent_column_stops_the_job(spark, awkward_dir, tmp_path):
     for table in ("case_reports", "climate_normals"):
         rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet")

@@ -6,6 +6,7 @@ import pytest
 
 from panelcast.folders import Location
 from panelcast.plans import features, ingest, ingest_sql
+from panelcast.sources import case_files
 from panelcast.sources.case_files import CaseFileStore
 from panelcast.sources.commits import Commits
 from tests.awkward import HEADER
@@ -17,6 +18,7 @@ from tests.support import (
     report,
     run_sql,
     stopped_at_commit,
+    table_of,
     weekly,
     write_tables,
 )
@@ -38,6 +40,16 @@ def test_lines_are_read_and_rejected_for_the_first_reason(spark, awkward_dir, fo
     assert column(rejected, "raw_line", "line_no")[0] == HEADER
 
 
+@pytest.mark.parametrize("task_bytes", [10_000, 10**9], ids=["large delivery", "small delivery"])
+def test_the_lines_of_one_huge_file_are_shared_among_tasks(spark, monkeypatch, task_bytes):
+    monkeypatch.setattr(case_files, "_TASK_BYTES", task_bytes)
+    files = table_of(spark, "case_files", [delivery(1, 1, *range(3000)), delivery(2, 1, 5, 6)])
+    tasks = case_files.balanced_lines(files).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = column(tasks, "count", order="task")
+    assert sum(sizes) == 3002
+    assert max(sizes) < 1000
+
+
 def test_no_file_is_loaded_twice(spark, awkward_dir, tmp_path, folder):
     files = read_rows(awkward_dir, "case_files")
     data_dir = write_tables(tmp_path / "data", case_files=files[:1])
@@ -91,3 +103,5 @@ def test_a_plain_csv_file_becomes_a_data_folder(spark, tmp_path):
     counts = Location(spark, f"{data_dir}/imported_lines/_counts.json").read_json()
     assert counts == {"accepted": 2, "bad_shape": 1, "bad_date": 1, "bad_number": 0}
     assert column(features.curated_features(spark, data_dir), "rainfall") == [350, 350]
+    with pytest.raises(FileExistsError):
+        ingest.import_case_csv(spark, str(source), data_dir)

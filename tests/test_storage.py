@@ -6,10 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from panelcast import workspace
+from panelcast.folders import Location
 from panelcast.sources.commits import Commits, Load
 from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.steps import Steps
-from tests.support import Stop, frame, stop
+from panelcast.sources.steps import Steps, describe_inputs
+from tests.support import Stop, frame, stop, weekly, write_tables
 
 
 def contents(table):
@@ -57,6 +58,15 @@ def test_a_step_is_finished_only_after_it_succeeded_on_the_same_inputs(folder):
     assert not Steps(folder, "tuesday").is_finished("build")
 
 
+def test_inputs_count_as_changed_when_files_arrive_or_settings_differ(spark, tmp_path):
+    data_dir = Location(spark, write_tables(tmp_path, case_reports=weekly([1])))
+    before = describe_inputs(data_dir, ["case_reports"])
+    assert describe_inputs(data_dir, ["case_reports"]) == before
+    assert describe_inputs(data_dir, ["case_reports"], settings={"depth": 3}) != before
+    write_tables(tmp_path, case_reports=weekly([2], first_id=2))
+    assert describe_inputs(data_dir, ["case_reports"]) != before
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert workspace.scratch(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -1,5 +1,7 @@
 """Streams end in the same state however their input is cut up, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,17 @@ from pyspark.errors import StreamingQueryException
 from panelcast.models.bundle import Bundle
 from panelcast.sources.feature_files import read_feature_table
 from panelcast.streaming import jobs, jobs_sql
-from tests.support import assert_same_rows, read_rows, run_sql, stopped_at_commit, write_tables
+from panelcast.streaming.sinks import INTERVAL_SETTING
+from tests.support import (
+    assert_same_rows,
+    column,
+    read_rows,
+    run_sql,
+    settings,
+    stopped_at_commit,
+    weekly,
+    write_tables,
+)
 
 STREAMS = {
     jobs.stream_ingest_case_files: ("case_files", jobs_sql.FILE_AUDIT_SQL),
@@ -47,6 +59,25 @@ def test_a_stop_before_the_table_commits_loses_nothing(spark, awkward_dir, folde
     assert_same_rows(job(spark, awkward_dir, folder.path), run_sql(awkward_dir, STREAMS[job][1]))
 
 
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "data", case_reports=weekly([1, 2]))
+    later = write_tables(tmp_path / "later", case_reports=weekly([3], first_id=9))
+    with settings(spark, {INTERVAL_SETTING: "200 milliseconds"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_enrich_reports, spark, data_dir, folder.path)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(later, "case_reports.parquet/part-0.parquet").rename(Path(data_dir, "case_reports.parquet/b.parquet"))
+            # The first wait may end on a poll that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert column(running.result(), "row_id") == [1, 2, 9]
+
+
 def test_stream_scores_equal_batch_scores_and_later_files_are_scored_once(spark, awkward_dir, folder):
     jobs.stream_score_features(spark, awkward_dir, folder.path)
     first = read_feature_table(folder / "arriving_features/curated")

@@ -83,6 +83,9 @@ def test_each_saved_winner_reproduces_its_metrics(spark, retrained, stage):
 def test_the_later_stages_deliver_their_reports(spark, retrained):
     folder, _, _ = retrained
     assert {"base_errors", "base_errors_by_area", "comparison_with_base"} <= set((folder / "regularized").children())
+    tuned = (folder / "final/metadata.json").read_json()["tuned_settings"]
+    assert set(tuned) == {"forest_tuned", "forest_aggressive"}
+    assert tuned["forest_tuned"]["max_depth"] == 5
     candidates = by_key(spark.read.parquet((folder / "final/candidates").path), "model")
     assert candidates.pop("weighted_ensemble")["base_weight"] in (0.3, 0.5, 0.7)
     assert {row["base_weight"] for row in candidates.values()} == {None}

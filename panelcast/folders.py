@@ -25,6 +25,11 @@ class Location:
         """Name a child that no other writer will use."""
         return self / f"{prefix}-{uuid.uuid4().hex[:12]}"
 
+    def uri(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

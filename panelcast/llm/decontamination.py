@@ -39,7 +39,7 @@ class TemplateMatcher:
     nothing. ``min_consistency`` is the number of distinct slot values on the poorer side, divided by the number of
     distinct pairs of item value and document value; a one-to-one substitution gives 1.
 
-    The benchmark has ``item_id`` and ``text``, and may be of any size: only bitmaps of fixed size are sent to all tasks.
+    The benchmark has ``item_id`` and ``text``, and may be of any size: only bitmaps of fixed size go to all tasks.
     """
 
     window: int = 8

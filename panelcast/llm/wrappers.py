@@ -160,7 +160,7 @@ class AlignedPage:
         unanimous = cautious if is_version else min(max(2, n_pages), cautious)
         evidence = [(run, cautious) for run in headings]
         evidence += [(run, cautious if run in running_text or self._varying(run) else unanimous) for run in runs]
-        return [block for run, pages in evidence for block in run.blocks if not self.slots[run].is_constant(block, pages)]
+        return [text for run, pages in evidence for text in run.blocks if not self.slots[run].is_constant(text, pages)]
 
     def _find_article(self) -> tuple[list[Node], Node]:
         """Descend towards the varying text. Return the runs of the main headings on the way, and the region reached."""

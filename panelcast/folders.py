@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -77,6 +79,21 @@ class Location:
         system.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[Location]:
+        """Name a new folder in this one that is removed after the block."""
+        child = self.unique(prefix)
+        system, path = child._resolve()
+        try:
+            yield child
+        finally:
+            system.delete(path, True)
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file or folder to a place that does not exist yet."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(*self._resolve(), *target._resolve(), False, False, self.spark._jsc.hadoopConfiguration())
+
     def _hadoop_path(self, *parts: str | JavaObject) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
 

@@ -1,4 +1,4 @@
-"""Sizes at which operators change strategy. Each can be overridden through its Spark setting."""
+"""Sizes at which operators change strategy, never results. Each can be overridden through its Spark setting."""
 
 from dataclasses import dataclass
 
@@ -23,5 +23,10 @@ BROADCAST_BYTES = Limit("spark.panelcast.lookup.broadcastBytes", 128 * 2**20)
 # Up to this many labels are written into the plan, which spares wide rows a join. More are kept as a table.
 LISTED_LABELS = Limit("spark.panelcast.encoding.listedLabels", 512)
 
-# A fitted forest is held in the application's memory and broadcast for scoring, so its size needs a bound.
-FOREST_NODES = Limit("spark.panelcast.forest.maxNodes", 50_000_000)
+TREE_MEMORY_SETTING = "spark.panelcast.trees.memoryBytes"
+
+
+def tree_memory(spark: SparkSession) -> int:
+    """The bytes of the application's heap that trees may take together; by default half of it."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return Limit(TREE_MEMORY_SETTING, heap // 2).of(spark)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from panelcast.columns import COUNTRY, ROW_ID, START, TARGET
+from panelcast.columns import CATEGORIES, COUNTRY, CURATED_FEATURES, ROW_ID, START, TARGET
 from panelcast.folders import Location
-from panelcast.models.preprocessing import Preprocessing, prepare
+from panelcast.models.preprocessing import Preprocessing, TrainingData, prepare
 from panelcast.models.regressor import Recipe, Regressor
-from panelcast.operators.frames import with_columns
+from panelcast.operators.frames import require_columns, with_columns
 from panelcast.sources.commits import Commits
 
+SCORED = (ROW_ID, COUNTRY, START)
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -21,23 +24,36 @@ class Bundle:
     model: Regressor
     metadata: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, data: TrainingData, fitted: Regressor, /, **metadata: Any) -> Bundle:
+        origin = {"target": TARGET, "features": data.features, "training_data": data.fingerprint}
+        return cls(data.preprocessing, fitted, {**metadata, **origin, "settings": fitted.details["settings"]})
+
     @classmethod
     def train(cls, features: DataFrame, recipe: Recipe) -> Bundle:
         """Fit the preprocessing and one model to a stored curated table."""
         data = prepare(features)
-        return cls(data.preprocessing, recipe.fit(data), {"target": TARGET, "training_data": data.fingerprint})
+        return cls.of(data, recipe.fit(data))
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """Predict cases, never below 0, for rows of the curated table. An absent feature column is an error.
+    def score(self, features: DataFrame, history: DataFrame | None = None, keep: Sequence[str] = SCORED) -> DataFrame:
+        """Return the ``keep`` columns, as given, and a ``prediction`` of at least 0 for rows of the curated table.
 
-        A sequence model takes the given rows in time order as one series, so it cannot score a stream.
+        A prediction never depends on which other rows are scored. A sequence model reads the rows before each one from
+        ``history``, the whole feature table. An absent feature column or a missing prediction is an error.
         """
-        if self.model.looks_back:
-            if features.isStreaming:
-                raise ValueError("A sequence model needs the whole table in time order and cannot score a stream")
-            features = with_columns(features, {"split": "'all'"})
-        scored = self.model.predict(self.preprocessing.apply(features))
-        return scored.selectExpr(ROW_ID, COUNTRY, START, "greatest(pred, 0D) AS prediction")
+        require_columns(features, (*CATEGORIES, *CURATED_FEATURES), "The feature table")
+        if not self.model.looks_back or features is history:
+            scored = self._predict(features, keep)
+        elif history is None or features.isStreaming:
+            raise ValueError("A sequence model needs the whole feature table as its history, and cannot score a stream")
+        else:
+            scored = features.join(self._predict(history, (ROW_ID,)), ROW_ID, "left")
+        missing = "raise_error('The model has no prediction for a row; its history is missing or too short')"
+        return scored.selectExpr(*keep, f"greatest(coalesce(pred, {missing}), 0D) AS prediction")
+
+    def _predict(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        rows = with_columns(features, {"split": "'all'", "_given": f"struct({', '.join(keep)})"})
+        return self.model.predict(self.preprocessing.apply(rows)).select("_given.*", "pred")
 
     def save(self, folder: Location) -> None:
         """Make this the folder's current bundle. Readers see the earlier one until the new one is complete."""

@@ -1,6 +1,12 @@
-"""Adjustments to MLlib's two tree ensembles."""
+"""What MLlib's tree learners need around them: laid-out rows, room in memory, and lighter Python wrappers."""
+
+import math
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
@@ -8,18 +14,86 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from panelcast.columns import ROW_ID
+from panelcast.limits import tree_memory
+from panelcast.workspace import checkpoint
+
+VECTOR = "_vector"
+PREDICTION = "_prediction"
+WEIGHT = "_weight"
+COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": PREDICTION}
+
+# The memory per task for split histograms. It decides in which order nodes draw their features, so it is fixed.
+HISTOGRAM_MEGABYTES = 64
+
+# What a node takes of the application's heap while its tree grows.
+NODE_BYTES = 400
+
+_BALANCED_ROWS = 12_000
+_MAX_PARTITION_ROWS = 250_000
+
+_room = threading.Condition()
+_shares_in_use: list[float] = []
+
+
+def tree_inputs(features: Sequence[str]) -> list[str]:
+    """The features in single precision, so that the last digits of their scaling cannot move a threshold."""
+    return [f"double(float({name}))" for name in features]
+
 
-_HISTOGRAM_MEGABYTES = 256
+def partitions_for(n_rows: int) -> int:
+    """More partitions shorten the scan, but each builds every histogram; their best number grows like a square root."""
+    return max(1, math.ceil(math.sqrt(n_rows / _BALANCED_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+
+
+def lay_out(vectors: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Checkpoint rows in a layout that follows from the rows alone, which makes a seeded fit repeatable anywhere.
+
+    Rows with similar labels tend to reach the same nodes, so in this order their histograms stay in the cache.
+    """
+    return checkpoint(vectors.repartition(partitions_for(n_rows), key).sortWithinPartitions("y", key).drop(key))
+
+
+def with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> DataFrame:
+    """Labelled vectors on which MLlib's boosting starts from the mean label.
+
+    MLlib adds its first tree at full weight, which would leave the others next to nothing to learn. One decoy per level
+    keeps that tree busy: each has a category of its own in an extra, last feature, and a label so extreme that setting
+    it apart is the best split. All real rows, which have category 0, thus end in one leaf that predicts their mean.
+
+    A decoy's weight is so small that it changes no sum over real rows. Weight and label are powers of two, so the first
+    tree predicts it exactly and later trees see no error in it.
+    """
+    real = rows.selectExpr(ROW_ID, "y", f"1D AS {WEIGHT}", f"array({', '.join(features)}, 0D) AS cells")
+    decoys = rows.sparkSession.range(1, depth + 1, numPartitions=1).selectExpr(
+        "id", "-pow(2, 230 + 2 * id)", "pow(2, -360)", f"array_append(array_repeat(0D, {len(features)}), double(id))"
+    )
+    category = {"idx": len(features), "num_vals": depth + 1}
+    metadata = {"ml_attr": {"num_attrs": len(features) + 1, "attrs": {"nominal": [category]}}}
+    return real.union(decoys).select(ROW_ID, "y", WEIGHT, array_to_vector("cells").alias(VECTOR, metadata=metadata))
 
 
-def histogram_megabytes(spark: SparkSession) -> int:
-    """Memory per task for split histograms. In local mode all tasks share one heap, and get an eighth of it."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return _HISTOGRAM_MEGABYTES
-    heap_megabytes = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // 2**20
-    return max(1, min(_HISTOGRAM_MEGABYTES, heap_megabytes // (8 * context.defaultParallelism)))
+@contextmanager
+def room_for(spark: SparkSession, nodes: int, tasks: int) -> Iterator[None]:
+    """Wait until the cores and the memory for one fit are free. All forests of an application share them."""
+    context, memory = spark.sparkContext, tree_memory(spark)
+    if nodes * NODE_BYTES > memory:
+        raise MemoryError(f"A group of trees may need {nodes * NODE_BYTES} bytes, but {memory} are set aside for trees")
+    # In local mode the tasks' histograms, once built and once shuffled, lie in the same heap.
+    local_tasks = min(tasks, context.defaultParallelism) if context.master.startswith("local") else 0
+    needed = nodes * NODE_BYTES + local_tasks * 2 * HISTOGRAM_MEGABYTES * 2**20
+    share = max(needed / memory, tasks / context.defaultParallelism)
+    with _room:
+        _room.wait_for(lambda: not _shares_in_use or math.fsum([*_shares_in_use, share]) <= 1)
+        _shares_in_use.append(share)
+    try:
+        yield
+    finally:
+        with _room:
+            _shares_in_use.remove(share)
+            _room.notify_all()
 
 
 class _TreesOnDemand:

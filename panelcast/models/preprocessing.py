@@ -20,11 +20,12 @@ from panelcast.functions.literals import double
 from panelcast.functions.numeric import clip, finite
 from panelcast.operators.encoding import LabelCodes
 from panelcast.operators.feature_tables import trainable
-from panelcast.operators.frames import require_columns, with_columns
+from panelcast.operators.frames import aggregate, require_columns, with_columns
 from panelcast.operators.outliers import Bounds, percentile_bounds, tail_bounds
 from panelcast.operators.quantiles import Distributions
 from panelcast.operators.splits import SplitSizes, Timeline
-from panelcast.session import run_together
+from panelcast.session import Once, run_together
+from panelcast.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -89,12 +90,14 @@ class TrainingData:
     """The trainable rows of a curated table, with their ``split``, and the preprocessing fitted to them.
 
     ``fingerprint`` identifies what a model would see, so that a saved model can be matched to its data.
+    ``derived`` keeps the tables that several models share.
     """
 
     table: DataFrame
     timeline: Timeline
     preprocessing: Preprocessing
     fingerprint: str | None = None
+    derived: Once = field(default_factory=Once, init=False, repr=False, compare=False)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -127,17 +130,18 @@ def split_and_encode(features: DataFrame) -> TrainingData:
     """Split the trainable rows, and learn codes from them and clip bounds from all rows; no caps or scales yet."""
     rows = trainable(features)
 
-    def split() -> tuple[DataFrame, Timeline]:
-        timeline = Timeline.of(rows)
+    def split(counts: DataFrame) -> tuple[DataFrame, Timeline]:
+        timeline = Timeline.of(counts, weight="n")
         return timeline.add_split(rows), timeline
 
-    (table, timeline), bounds, *codes = run_together(
-        features.sparkSession,
-        [
-            split,
-            lambda: winsor_bounds(Distributions.of(features, SCREENED)),
-            *(partial(LabelCodes.fit, rows, column) for column in CATEGORIES),
-        ],
+    def split_and_learn_codes() -> list:
+        # One scan counts the rows per day and category, and serves the timeline and all codes.
+        counts = checkpoint(aggregate(rows, (START, *CATEGORIES), {"n": "count(*)"}))
+        fits = (partial(LabelCodes.fit, counts, column) for column in CATEGORIES)
+        return run_together(features.sparkSession, [partial(split, counts), *fits])
+
+    ((table, timeline), *codes), bounds = run_together(
+        features.sparkSession, [split_and_learn_codes, lambda: winsor_bounds(Distributions.of(features, SCREENED))]
     )
     return TrainingData(table, timeline, Preprocessing(bounds, codes))
 

@@ -20,15 +20,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.arrays import flatten_trees, to_matrix, values_by_depth
-from panelcast.models.preprocessing import TrainingData
-from panelcast.models.trees import VECTOR, Forest, TreeModel, forest_layout, train_vectors
+from panelcast.models import mllib
+from panelcast.models.arrays import Trees, flatten_trees, to_matrix, values_by_depth
+from panelcast.models.mllib import VECTOR
+from panelcast.models.preprocessing import TrainingData, feature_vector
+from panelcast.models.trees import Forest, TreeModel
 from panelcast.operators.frames import aggregate, stack
 from panelcast.operators.splits import Fold, expanding_folds
 from panelcast.session import run_together
-from panelcast.workspace import scratch
+from panelcast.workspace import checkpoint, scratch
 
-_MAX_FITS_AT_ONCE = 32
+# The most nodes that are broadcast for scoring, at 40 bytes each: 150 full trees of depth 15 just fit.
+MAX_SHARED_NODES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,9 @@ def cross_validate(candidates: Sequence[Forest], data: TrainingData, n_folds: in
 
     # The costliest fits start first, so that none of them is left running alone at the end.
     work = sorted(itertools.product(families, folds), key=lambda job: -job[1].test_start * job[0][0] / job[0][1])
-    partitions, at_once = forest_layout(data)
-    vectors = train_vectors(data, partitions, with_order=True)
-    jobs = [partial(_validate_family, families[key], vectors, fold, len(data.features)) for key, fold in work]
-    results = dict(zip(work, run_together(vectors.sparkSession, jobs, min(at_once + 1, _MAX_FITS_AT_ONCE))))
+    spark = data.table.sparkSession
+    jobs = [partial(_validate_family, families[key], data, fold) for key, fold in work]
+    results = dict(zip(work, run_together(spark, jobs, spark.sparkContext.defaultParallelism)))
     return {
         forest: [results[key, fold][member] for fold in folds]
         for key, family in families.items()
@@ -92,36 +94,35 @@ def covering_forests(family: Sequence[Forest]) -> list[Forest]:
 
 
 def tree_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> pa.Table:
-    """Read all nodes from MLlib's saved form, the only place that gives the means of inner nodes.
-
-    Their number is bounded by the forests' size and depth.
-    """
-    tables, grown = [], 0
-    for forest in forests:
-        folder = scratch(spark).unique("forest")
-        forest.save(folder.path)
-        tables.append(
-            spark.read.parquet((folder / "data").path).selectExpr(
-                f"treeID + {grown} AS tree",
-                "nodeData.id AS node",
-                "nodeData.split.featureIndex AS feature",
-                "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-                "nodeData.leftChild AS left",
-                "nodeData.rightChild AS right",
-                "nodeData.prediction AS value",
+    """Read all nodes from MLlib's saved form, the only place that gives the means of inner nodes."""
+    if (n_nodes := sum(forest.totalNumNodes for forest in forests)) > MAX_SHARED_NODES:
+        raise ValueError(f"{n_nodes} nodes are too many to broadcast; search with fewer or shallower trees")
+    with scratch(spark).passing_child("forests") as folder:
+        tables, grown = [], 0
+        for forest in forests:
+            forest.save((folder / str(grown)).path)
+            tables.append(
+                spark.read.parquet((folder / str(grown) / "data").path).selectExpr(
+                    f"treeID + {grown} AS tree",
+                    "nodeData.id AS node",
+                    "nodeData.split.featureIndex AS feature",
+                    "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+                    "nodeData.leftChild AS left",
+                    "nodeData.rightChild AS right",
+                    "nodeData.prediction AS value",
+                )
             )
-        )
-        grown += forest.getNumTrees
-    return stack(tables).toArrow()
+            grown += forest.getNumTrees
+        return stack(tables).toArrow()
 
 
 def nested_errors(nodes: pa.Table, shapes: Sequence[tuple[int, int]], vectors: DataFrame) -> list[float]:
     """Score, in one pass, the mean absolute error of the sub-forest for every ``(trees, depth)`` in ``shapes``."""
-    shared = vectors.sparkSession.sparkContext.broadcast(nodes)
+    shared = vectors.sparkSession.sparkContext.broadcast(tuple(flatten_trees(nodes)))
     deepest = max(depth for _, depth in shapes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, errors, n_rows = flatten_trees(shared.value), np.zeros(len(shapes)), 0
+        trees, errors, n_rows = Trees(*shared.value), np.zeros(len(shapes)), 0
         for batch in batches:
             y, n_rows = batch["y"].to_numpy(), n_rows + len(batch)
             for level, values in enumerate(values_by_depth(trees, to_matrix(batch["x"]), deepest), start=1):
@@ -133,11 +134,19 @@ def nested_errors(nodes: pa.Table, shapes: Sequence[tuple[int, int]], vectors: D
     rows = vectors.select("y", vector_to_array(VECTOR).alias("x"))
     sums = rows.mapInArrow(score, "member long, error double, n long")
     maes = sorted(aggregate(sums, ("member",), {"mae": "sum(error) / sum(n)"}).collect())
-    shared.unpersist()
+    shared.destroy()
     return [mae for _, mae in maes]
 
 
-def _validate_family(family: Sequence[Forest], vectors: DataFrame, fold: Fold, n_features: int) -> list[float]:
-    forests = [batch.grow(vectors.where(fold.is_train), n_features) for batch in covering_forests(family)]
-    shapes = [(forest.n_estimators, forest.max_depth) for forest in family]
-    return nested_errors(tree_nodes(vectors.sparkSession, forests), shapes, vectors.where(fold.is_test))
+def _validate_family(family: Sequence[Forest], data: TrainingData, fold: Fold) -> list[float]:
+    def number_rows() -> DataFrame:
+        train = data.ordered_rows.where("split = 'train'")
+        return checkpoint(train.select("ord", "y", feature_vector(mllib.tree_inputs(data.features)).alias(VECTOR)))
+
+    spark, batches, n_rows = data.table.sparkSession, covering_forests(family), fold.test_start
+    numbered = data.derived.get("numbered vectors", number_rows)
+    train = data.derived.get(fold, lambda: mllib.lay_out(numbered.where(fold.is_train), "ord", n_rows))
+    with mllib.room_for(spark, sum(batch.max_nodes(n_rows) for batch in batches), mllib.partitions_for(n_rows)):
+        nodes = tree_nodes(spark, [batch.grow(train, len(data.features)) for batch in batches])
+        shapes = [(forest.n_estimators, forest.max_depth) for forest in family]
+        return nested_errors(nodes, shapes, numbered.where(fold.is_test))

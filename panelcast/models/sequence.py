@@ -9,14 +9,17 @@ from itertools import islice
 import numpy as np
 from pyspark.sql import DataFrame
 
+from panelcast.columns import ROW_ID, START
+from panelcast.functions.calendar import day_number_nulls_last
 from panelcast.functions.literals import double
 from panelcast.models.linear import centre, cross_products, dot
 from panelcast.models.preprocessing import TrainingData
 from panelcast.models.regressor import Regressor
 from panelcast.operators.frames import add_columns, aggregate, with_columns
 from panelcast.operators.lookup import left_join
-from panelcast.operators.sequences import SEQUENCE_LENGTH, sequence_examples, time_order
+from panelcast.operators.sequences import SEQUENCE_LENGTH, sequence_examples
 from panelcast.operators.series import scan
+from panelcast.operators.slices import Ordering
 from panelcast.workspace import checkpoint
 
 
@@ -38,7 +41,7 @@ class SequenceModel(Regressor):
         """Replace the features by the prediction and ``padded``.
 
         The first rows of a split lack a history. They are ``padded`` with the first prediction of that split, or
-        null if it has none. Each row is reduced to one number per step before the shuffle.
+        null if it has none. Undated rows come last. Each row is reduced to one number per step before the shuffle.
         """
         length = len(self.steps)
         shares = {f"_share_{length - step}": dot(weights) for step, weights in enumerate(self.steps)}
@@ -47,11 +50,12 @@ class SequenceModel(Regressor):
             earlier = (f"lag(_share_{back}, {back}) OVER ({window})" for back in range(1, length + 1))
             return {"_own": " + ".join((double(self.intercept), *earlier))}
 
-        reduced = add_columns(saturate(rows, self.steps[0]), shares).drop(*self.steps[0])
-        own = checkpoint(scan(reduced, time_order(), (summed,), reach=length).drop(*shares))
-        earliest = f"min_by(_own, {time_order().position})"
+        order, day = Ordering(("split",), ("_day", ROW_ID)), {"_day": day_number_nulls_last(START)}
+        reduced = add_columns(saturate(rows, self.steps[0]), {**shares, **day}).drop(*self.steps[0])
+        own = checkpoint(scan(reduced, order, (summed,), reach=length).drop(*shares))
+        earliest = f"min_by(_own, {order.position})"
         firsts = aggregate(own.where("_own IS NOT NULL"), ("split",), {"_first": earliest})
-        padded = left_join(own, firsts, ("split",), broadcast=True)
+        padded = left_join(own, firsts, ("split",), broadcast=True).drop("_day")
         return add_columns(padded, {output: "coalesce(_own, _first)", "padded": "_own IS NULL"}).drop("_own", "_first")
 
 

@@ -1,94 +1,115 @@
-"""Random forests and boosted trees, grown by MLlib."""
+"""Random forests and boosted trees, grown by MLlib.
+
+A forest is grown, saved and scored in groups of trees with fixed seeds. The size of the cluster and of its memory
+decides how many groups are at work together, and nothing else.
+"""
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.columns import ROW_ID
 from panelcast.folders import Location
-from panelcast.limits import FOREST_NODES
-from panelcast.models.linear import dot
-from panelcast.models.mllib import BoostingRegressor, ForestRegressor, histogram_megabytes
+from panelcast.functions.literals import double
+from panelcast.limits import tree_memory
+from panelcast.models import mllib
+from panelcast.models.mllib import COLUMNS, NODE_BYTES, PREDICTION, VECTOR, tree_inputs
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.regressor import Regressor
-from panelcast.operators.frames import add_columns
+from panelcast.operators.frames import add_columns, with_columns
 from panelcast.session import run_together
-from panelcast.workspace import checkpoint
-
-log = logging.getLogger(__name__)
+from panelcast.workspace import checkpoint, scratch
 
-VECTOR = "_vector"
+TREES_PER_GROUP = 10
 
-# MLlib builds one histogram per node and partition, so deep forests want few, large partitions. Boosted trees
-# are shallow and gain from smaller ones.
-FOREST_PARTITION_ROWS = 250_000
-BOOSTING_PARTITION_ROWS = 40_000
+# Several models may be in use at once, so each may hold only this share of the memory for trees.
+_MEMORY_SHARE = 0.25
 
+_Ensemble = RandomForestRegressionModel | GBTRegressionModel
 _MODEL_TYPES = {"forest": RandomForestRegressionModel, "boosted": GBTRegressionModel}
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": "_prediction"}
 
 
-def train_vectors(data: TrainingData, partitions: int, with_order: bool = False) -> DataFrame:
-    """Checkpoint the train rows in a layout that depends on their ids alone, which makes a seeded fit repeatable."""
-    if not data.sizes.train:
-        raise ValueError("There are no train rows to grow trees on")
-    rows, key = (data.ordered_rows, "ord") if with_order else (data.rows, ROW_ID)
-    vectors = rows.where("split = 'train'").select(key, "y", feature_vector(data.features).alias(VECTOR))
-    return checkpoint(vectors.repartition(partitions, key).sortWithinPartitions(key))
+def train_vectors(data: TrainingData) -> DataFrame:
+    """The train rows as labelled vectors, laid out once for all models."""
+
+    def lay_out() -> DataFrame:
+        vectors = _train_rows(data).select(ROW_ID, "y", feature_vector(tree_inputs(data.features)).alias(VECTOR))
+        return mllib.lay_out(vectors, ROW_ID, data.sizes.train)
+
+    return data.derived.get("train vectors", lay_out)
 
 
-def forest_layout(data: TrainingData) -> tuple[int, int]:
-    """Return the number of partitions for the train rows, and how many fits at once keep all cores busy."""
-    partitions = max(1, math.ceil(data.sizes.train / FOREST_PARTITION_ROWS))
-    return partitions, math.ceil(data.table.sparkSession.sparkContext.defaultParallelism / partitions)
+@dataclass(frozen=True)
+class TreeGroup:
+    """A saved MLlib model and the weight of its prediction. It stays ``resident`` where memory allows."""
+
+    kind: str
+    weight: float
+    nodes: int
+    folder: Location
+    resident: _Ensemble | None = field(default=None, repr=False)
+
+    @classmethod
+    def saved(cls, spark: SparkSession, model: _Ensemble, weight: float) -> TreeGroup:
+        folder = scratch(spark).unique("trees")
+        model.save(folder.path)
+        kind = "boosted" if isinstance(model, GBTRegressionModel) else "forest"
+        return cls(kind, weight, model.totalNumNodes, folder, model)
+
+    def load(self) -> _Ensemble:
+        return self.resident or _MODEL_TYPES[self.kind].load(self.folder.path)
 
 
 @dataclass(frozen=True)
 class TreeModel(Regressor):
-    """MLlib models whose predictions are averaged by their numbers of trees."""
+    """The weighted sum of its groups' predictions. ``inputs`` are the formulas of the vector that they read."""
 
-    parts: Sequence[RandomForestRegressionModel | GBTRegressionModel]
-    features: Sequence[str]
+    groups: Sequence[TreeGroup]
+    inputs: Sequence[str]
 
     def predict(self, rows: DataFrame, output: str = "pred") -> DataFrame:
-        shares = {f"_part_{number}": share for number, share in enumerate(self._shares())}
-        rows = rows.withColumn(VECTOR, feature_vector(self.features))
-        for name, part in zip(shares, self.parts):
-            rows = part.transform(rows).withColumnRenamed(part.getPredictionCol(), name)
-        return add_columns(rows, {output: dot(shares)}).drop(VECTOR, *shares)
+        """Groups that do not fit into memory together take turns, with a checkpoint of the rows in between."""
+        turns = list(self._turns(rows.sparkSession))
+        if len(turns) > 1 and rows.isStreaming:
+            raise MemoryError("A stream can be scored only by a model whose trees fit into memory together")
+        # Packed into one column, the many inputs need not be planned again for every group.
+        rows = rows.select(feature_vector(self.inputs).alias(VECTOR), F.struct("*").alias("_row"))
+        rows = add_columns(rows, {output: "0D"})
+        for number, groups in enumerate(turns):
+            rows = checkpoint(rows) if number else rows
+            for group, model in zip(groups, run_together(rows.sparkSession, [group.load for group in groups])):
+                summed = {output: f"{output} + {double(group.weight)} * {PREDICTION}"}
+                rows = with_columns(model.transform(rows), summed).drop(PREDICTION)
+        return rows.select("_row.*", output)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error; all 0 if no tree splits."""
-        gains = self._shares() @ np.array([part.featureImportances.toArray() for part in self.parts])
-        return dict(zip(self.features, (gains / (gains.sum() or 1.0)).tolist()))
-
-    def described(self, settings: Forest | BoostedTrees) -> TreeModel:
-        return replace(self, details={"settings": asdict(settings), "importances": self.importances()})
+        return self.details["importances"]
 
-    def _shares(self) -> np.ndarray:
-        trees = np.array([part.getNumTrees for part in self.parts])
-        return trees / trees.sum()
+    def _turns(self, spark: SparkSession) -> Iterator[Sequence[TreeGroup]]:
+        largest = max(group.nodes for group in self.groups)
+        return batched(self.groups, max(1, _resident_nodes(spark) // largest))
 
     def _write_state(self, folder: Location) -> dict[str, Any]:
-        writes = [partial(part.save, (folder / f"part-{number}").path) for number, part in enumerate(self.parts)]
-        run_together(folder.spark, writes)
-        kinds = ["boosted" if isinstance(part, GBTRegressionModel) else "forest" for part in self.parts]
-        return {"parts": kinds, "features": self.features}
+        copies = [partial(group.folder.copy_to, folder / f"group-{number}") for number, group in enumerate(self.groups)]
+        run_together(folder.spark, copies)
+        groups = [{"kind": group.kind, "weight": group.weight, "nodes": group.nodes} for group in self.groups]
+        return {"groups": groups, "inputs": self.inputs}
 
     @classmethod
     def _read_state(cls, folder: Location, state: dict[str, Any]) -> dict[str, Any]:
-        kinds = enumerate(state["parts"])
-        reads = [partial(_MODEL_TYPES[kind].load, (folder / f"part-{number}").path) for number, kind in kinds]
-        return {**state, "parts": run_together(folder.spark, reads)}
+        groups = enumerate(state["groups"])
+        return {**state, "groups": [TreeGroup(**group, folder=folder / f"group-{number}") for number, group in groups]}
 
 
 @dataclass(frozen=True)
@@ -116,15 +137,17 @@ class Forest:
         wanted = by_name[self.max_features] if self.max_features in by_name else float(self.max_features) * n_features
         return max(1, int(wanted))
 
-    def within(self, max_nodes: int, n_rows: int) -> Forest:
-        """Raise the leaf minimum if neither it nor the depth keeps a forest on so many rows under ``max_nodes``."""
-        max_leaves = max(1, max_nodes // (2 * self.n_estimators))
-        if min(2**self.max_depth, n_rows // self.leaf_minimum) <= max_leaves:
-            return self
-        return replace(self, min_samples_leaf=math.ceil(n_rows / max_leaves))
+    def max_nodes(self, n_rows: int) -> int:
+        """The size that depth and leaf minimum allow the forest on so many rows."""
+        return 2 * self.n_estimators * min(2**self.max_depth, math.ceil(n_rows / self.leaf_minimum))
+
+    def groups(self) -> list[Forest]:
+        """Each group's seed follows from the forest's and the number of its first tree."""
+        numbers = batched(range(self.n_estimators), TREES_PER_GROUP)
+        return [replace(self, n_estimators=len(trees), seed=self.seed + trees[0]) for trees in numbers]
 
     def grow(self, vectors: DataFrame, n_features: int) -> RandomForestRegressionModel:
-        estimator = ForestRegressor(
+        estimator = mllib.ForestRegressor(
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.leaf_minimum,
@@ -132,23 +155,27 @@ class Forest:
             bootstrap=self.bootstrap,
             seed=self.seed,
             cacheNodeIds=True,
-            maxMemoryInMB=histogram_megabytes(vectors.sparkSession),
-            **_COLUMNS,
+            maxMemoryInMB=mllib.HISTOGRAM_MEGABYTES,
+            **COLUMNS,
         )
         return estimator.fit(vectors)
 
     def fit(self, data: TrainingData) -> TreeModel:
-        """Grow the trees on all train rows; in several groups at once if the rows alone cannot fill the cores."""
-        spark = data.table.sparkSession
-        bounded = self.within(FOREST_NODES.of(spark), data.sizes.train)
-        if bounded != self:
-            log.warning("Asking for %d rows per leaf to stay within %s", bounded.leaf_minimum, FOREST_NODES.setting)
-        partitions, at_once = forest_layout(data)
-        vectors = train_vectors(data, partitions)
-        groups = np.array_split(range(self.n_estimators), min(at_once, math.ceil(self.n_estimators / 10)))
-        forests = [replace(bounded, n_estimators=len(trees), seed=self.seed + int(trees[0])) for trees in groups]
-        fits = [partial(forest.grow, vectors, len(data.features)) for forest in forests]
-        return TreeModel(run_together(spark, fits, len(fits)), data.features).described(bounded)
+        """Grow every group on all train rows. If one group might not fit into memory, stop with an error."""
+        spark, vectors, n_rows = data.table.sparkSession, train_vectors(data), data.sizes.train
+        room_per_tree = _resident_nodes(spark) / self.n_estimators
+
+        def grow_and_save(forest: Forest) -> tuple[TreeGroup, np.ndarray]:
+            with mllib.room_for(spark, forest.max_nodes(n_rows), mllib.partitions_for(n_rows)):
+                model = forest.grow(vectors, len(data.features))
+                group = TreeGroup.saved(spark, model, forest.n_estimators / self.n_estimators)
+                stays = group.nodes <= room_per_tree * forest.n_estimators
+                return group if stays else replace(group, resident=None), model.featureImportances.toArray()
+
+        fits = [partial(grow_and_save, forest) for forest in self.groups()]
+        groups, importances = zip(*run_together(spark, fits, len(fits)))
+        gains = np.array([group.weight for group in groups]) @ np.array(importances)
+        return TreeModel(groups, tree_inputs(data.features), details=_details(self, data.features, gains))
 
 
 @dataclass(frozen=True)
@@ -162,15 +189,34 @@ class BoostedTrees:
     seed: int = 42
 
     def fit(self, data: TrainingData) -> TreeModel:
-        cores = data.table.sparkSession.sparkContext.defaultParallelism
-        partitions = max(forest_layout(data)[0], min(cores, data.sizes.train // BOOSTING_PARTITION_ROWS))
-        # MLlib fits each tree to twice the residual, so half the rate is the step that corrects by that rate.
-        estimator = BoostingRegressor(
-            maxIter=self.n_estimators,
+        """Start from the mean label; each round adds the learning rate times a tree fitted to the residuals."""
+        rows = mllib.with_decoys(_train_rows(data), tree_inputs(data.features), self.max_depth)
+        # MLlib's first tree is that mean. It fits the others to twice the residual, so its step is half the rate.
+        estimator = mllib.BoostingRegressor(
+            maxIter=1 + self.n_estimators,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
             stepSize=self.learning_rate / 2,
             seed=self.seed,
-            **_COLUMNS,
+            weightCol=mllib.WEIGHT,
+            **COLUMNS,
         )
-        return TreeModel([estimator.fit(train_vectors(data, partitions))], data.features).described(self)
+        model = estimator.fit(mllib.lay_out(rows, ROW_ID, data.sizes.train))
+        group = TreeGroup.saved(rows.sparkSession, model, weight=1.0)
+        # All rounds have the same weight, so their summed gains are in proportion to the error that they remove.
+        details = _details(self, data.features, model.featureImportances.toArray()[:-1])
+        return TreeModel([group], [*tree_inputs(data.features), "0D"], details=details)
+
+
+def _train_rows(data: TrainingData) -> DataFrame:
+    if not data.sizes.train:
+        raise ValueError("There are no train rows to grow trees on")
+    return data.rows.where("split = 'train'")
+
+
+def _details(recipe: Forest | BoostedTrees, features: Sequence[str], gains: np.ndarray) -> dict[str, Any]:
+    return {"settings": asdict(recipe), "importances": dict(zip(features, (gains / (gains.sum() or 1.0)).tolist()))}
+
+
+def _resident_nodes(spark: SparkSession) -> int:
+    return int(_MEMORY_SHARE * tree_memory(spark)) // NODE_BYTES

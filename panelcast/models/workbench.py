@@ -14,6 +14,7 @@ from panelcast import __version__
 from panelcast.columns import ROW_ID, START
 from panelcast.folders import Location
 from panelcast.functions.literals import text
+from panelcast.models.bundle import Bundle
 from panelcast.models.ensemble import Ensemble
 from panelcast.models.linear import Ridge
 from panelcast.models.preprocessing import TrainingData
@@ -24,7 +25,7 @@ from panelcast.models.trees import BoostedTrees, Forest
 from panelcast.operators import blending
 from panelcast.operators.frames import keep_columns, stack
 from panelcast.operators.metrics import RUN
-from panelcast.session import run_together
+from panelcast.session import Once, run_together
 from panelcast.sources.commits import Commits
 from panelcast.workspace import store
 
@@ -76,15 +77,16 @@ class Workbench:
         self.folder = folder
         self.recipes = recipes
         self._in_memory: dict[str, Regressor] = {}
+        self._provided = Once()
 
     def fit(self, names: Iterable[str]) -> None:
         """Fit and save these models side by side, replacing any saved earlier."""
         run_together(self.folder.spark, [partial(self._fit_one, name) for name in names])
 
     def provide(self, names: Iterable[str]) -> None:
-        """Fit those of the models, or of their members, that are not saved yet."""
+        """Fit those of the models, or of their members, that are not saved yet. Several threads may ask at once."""
         needed = dict.fromkeys(member for name in names for member in ENSEMBLE_MEMBERS.get(name, (name,)))
-        self.fit([name for name in needed if not self._commits(name).folders()])
+        run_together(self.folder.spark, [partial(self._saved, name) for name in needed])
 
     def model(self, name: str) -> Regressor:
         if name in ENSEMBLE_MEMBERS:
@@ -97,6 +99,10 @@ class Workbench:
             self._in_memory[name] = Regressor.load(saved / "model")
         return self._in_memory[name]
 
+    def bundle(self, name: str, **metadata: Any) -> Bundle:
+        """A model with the preprocessing that it needs, ready to be saved for scoring."""
+        return Bundle.of(self.data, self.model(name), model=name, **metadata)
+
     def details(self, name: str) -> dict[str, Any]:
         """Read a model's settings, importances or search results without loading its trees."""
         return (self._saved(name) / "model" / MODEL_FILE).read_json()["details"]
@@ -131,13 +137,16 @@ class Workbench:
         return Commits(self.folder / self.data.fingerprint / f"{name}-{recipe}")
 
     def _saved(self, name: str) -> Location:
-        self.provide([name])
-        return self._commits(name).folders()[0]
+        commits = self._commits(name)
+        self._provided.get(name, lambda: commits.folders() or self._fit_one(name))
+        return commits.folders()[0]
 
     def _fit_one(self, name: str) -> None:
         log.info("Fitting %s on %d rows", name, self.data.sizes.train)
         model = self.recipes[name].fit(self.data)
-        predicted = keep_columns(model.predict(self.data.rows), (ROW_ID, START, "split", "y", "pred", "padded"))
+        labelled = (ROW_ID, START, "split", "y")
+        rows = self.data.rows.select(*labelled, *self.data.features)
+        predicted = keep_columns(model.predict(rows), (*labelled, "pred", "padded"))
         with self._commits(name).new_folder(replace=True) as entry:
             writes = [partial(model.save, entry / "model"), partial(store, predicted, entry / "predictions")]
             run_together(self.folder.spark, writes)

@@ -1,6 +1,6 @@
 """The two feature tables: the curated one that training reads, and the wide one with every feature."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,13 +46,12 @@ def curated_history() -> list[history.History]:
 
 
 def curated_table(
-    reports: DataFrame, normals: DataFrame, monthly: DataFrame | None = None, keep: Sequence[str] = ()
+    reports: DataFrame, add_weather: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Build ``row_id`` and the 54 curated columns for every report, incomplete and repeated ones included.
 
-    Weather is the seasonal normal unless ``monthly`` gives the rows of :func:`weather.monthly_weather`. Missing
-    features become 0; the count itself stays null and infinities stay infinite. ``keep`` names further columns
-    of the reports to put at the end.
+    Missing features become 0; the count itself stays null and infinities stay infinite. ``keep`` names further
+    columns of the reports to put at the end.
     """
     rows = reports.selectExpr(*dict.fromkeys((ROW_ID, COUNTRY, REGION, PLACE, START, END, TARGET, *keep)))
     countries, layout = run_together(
@@ -60,11 +59,12 @@ def curated_table(
         [partial(area_context, reports, COUNTRY, "country"), partial(Layout.of, reports, history.PLACES.ordering)],
     )
     rows = history.add_history(countries.attach_to(rows), history.PLACES, *curated_history(), layout=layout)
-    rows = add_period_features(rows)
-    if monthly is None:
-        rows = weather.add_seasonal_weather(rows, normals)
-    else:
-        rows = weather.add_monthly_weather(rows, monthly)
+    return with_weather(add_period_features(rows), add_weather, keep)
+
+
+def with_weather(rows: DataFrame, add_weather: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Complete the curated columns with weather, or exchange the weather of a curated table."""
+    rows = add_weather(rows.drop(*columns.WEATHER_VALUES, *columns.WEATHER_FLAGS))
     filled = {name: or_zero(name) for name in columns.CURATED_FEATURES}
     return rows.selectExpr(ROW_ID, COUNTRY, START, TARGET, REGION, *named(filled), *keep)
 

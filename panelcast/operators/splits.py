@@ -77,8 +77,9 @@ class Timeline:
     sizes: SplitSizes
 
     @classmethod
-    def of(cls, rows: DataFrame, date: str = START, then: Sequence[str] = (ROW_ID,)) -> Timeline:
-        dates = aggregate(rows, (date,), {"_rows": "count(*)"})
+    def of(cls, rows: DataFrame, date: str = START, then: Sequence[str] = (ROW_ID,), weight: str = "1L") -> Timeline:
+        """Count the rows per date. They may be counted in advance, each standing for ``weight`` rows."""
+        dates = aggregate(rows, (date,), {"_rows": f"sum({weight})"})
         offsets, measured = checkpoint_measured(
             add_columns(dates, {"_first": f"sum(_rows) OVER (ORDER BY {date}) - _rows"}),
             total="coalesce(sum(_rows), 0)",

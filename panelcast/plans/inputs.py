@@ -1,6 +1,7 @@
 """Intermediate results of a data folder that several jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +9,16 @@ from panelcast.folders import Location
 from panelcast.models.preprocessing import TrainingData, prepare
 from panelcast.models.workbench import Workbench
 from panelcast.operators import feature_tables, weather
+from panelcast.sources.feature_files import read_feature_table
 from panelcast.sources.tables import read_reports, read_table
-from panelcast.sources.weather_responses import judge_history, usable
+from panelcast.sources.weather_responses import judge_current, judge_history, usable
 from panelcast.workspace import scratch, store
 
+FEATURE_TABLE = "features.parquet"
+
+# Seasonal normals; observed months where there are some; each country's newest reading.
+WEATHER_SOURCES = ("normals", "observed", "snapshot")
+
 
 def monthly_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.monthly_weather(
@@ -22,9 +29,32 @@ def monthly_weather_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def curated_table_of(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    normals = read_table(spark, data_dir, "climate_normals")
-    return feature_tables.curated_table(read_reports(spark, data_dir), normals, keep=keep)
+def weather_source(spark: SparkSession, data_dir: str, source: str) -> Callable[[DataFrame], DataFrame]:
+    """The function that gives reports their weather and its flags from one of the ``WEATHER_SOURCES``."""
+    match source:
+        case "normals":
+            return partial(weather.add_seasonal_weather, normals=read_table(spark, data_dir, "climate_normals"))
+        case "observed":
+            return partial(weather.add_monthly_weather, monthly=monthly_weather_of(spark, data_dir))
+        case "snapshot":
+            readings = usable(judge_current(read_table(spark, data_dir, "weather_current")))
+            coordinates = read_table(spark, data_dir, "country_coords")
+            return partial(weather.add_snapshot_weather, readings=readings, coordinates=coordinates)
+    raise ValueError(f"The weather source must be one of {', '.join(WEATHER_SOURCES)}, not {source}")
+
+
+def curated_table_of(
+    spark: SparkSession, data_dir: str, keep: Sequence[str] = (), source: str = "normals"
+) -> DataFrame:
+    return feature_tables.curated_table(read_reports(spark, data_dir), weather_source(spark, data_dir, source), keep)
+
+
+def stored_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table as Parquet. A folder that has one instead of raw reports is read; otherwise it is built."""
+    folder = Location(spark, str(data_dir))
+    if (folder / FEATURE_TABLE).exists() and not (folder / "case_reports.parquet").exists():
+        return read_feature_table(folder / FEATURE_TABLE)
+    return store(curated_table_of(spark, data_dir))
 
 
 def key_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +62,7 @@ def key_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_data_of(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> TrainingData:
-    return prepare(store(curated_table_of(spark, data_dir, keep)))
+    return prepare(store(curated_table_of(spark, data_dir, keep)) if keep else stored_features_of(spark, data_dir))
 
 
 def model_shelf(spark: SparkSession, output_dir: str | None) -> Location:

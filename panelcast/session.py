@@ -1,6 +1,7 @@
-"""Session settings, and a way to run independent Spark actions side by side."""
+"""Session settings, and ways to run independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,9 +18,6 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-SQL_DEFAULTS = {
     # The JVM interprets methods over 8,000 bytes instead of compiling them, and fusing a wide projection into
     # one method easily gets there. With this limit Spark splits such a stage, which halves its run time.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -33,14 +31,6 @@ def build_session(name: str = "panelcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_sql_defaults(spark: SparkSession) -> SparkSession:
-    """Give the session those of ``SQL_DEFAULTS`` that its owner has left unset."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run Spark actions concurrently, in the caller's job group, and return their results in order.
 
@@ -52,3 +42,17 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+class Once:
+    """Computes each keyed result once, however many threads ask for it."""
+
+    def __init__(self) -> None:
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict[Hashable, object] = {}
+
+    def get(self, key: Hashable, compute: Callable[[], T]) -> T:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]

@@ -6,7 +6,6 @@ from panelcast.columns import PLACE, TARGET
 from panelcast.functions.numeric import finite
 from panelcast.functions.places import place_key
 from panelcast.operators.frames import require_columns, with_columns
-from panelcast.session import apply_sql_defaults
 
 # The columns that a reporting source delivers.
 SOURCE_COLUMNS = {
@@ -74,7 +73,7 @@ def conform(rows: DataFrame, schema: dict[str, str], table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, and check it against its declared schema."""
-    stored = apply_sql_defaults(spark).read.parquet(f"{data_dir}/{table}.parquet")
+    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
     return conform(stored, SCHEMAS[table], table)
 
 
@@ -85,7 +84,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
-    reader = apply_sql_defaults(spark).readStream.schema(ddl(schema))
+    reader = spark.readStream.schema(ddl(schema))
     return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(path)
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from panelcast.folders import Location
 from panelcast.limits import BROADCAST_BYTES, LISTED_LABELS, UNCUT_ROWS
-from panelcast.session import apply_sql_defaults, build_session
+from panelcast.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.log.level": "ERROR",
     }
-    session = apply_sql_defaults(build_session("panelcast tests", local))
+    session = build_session("panelcast tests", local)
     yield session
     session.stop()
 

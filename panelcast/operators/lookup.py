@@ -47,6 +47,10 @@ class Lookup:
             return left_join(rows, self.table, self.keys, broadcast=self.fits_broadcast)
         return self._salted_join(rows)
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose non-null key is in the table; without a shuffle if the table fits a broadcast."""
+        return rows.join(F.broadcast(self.table) if self.fits_broadcast else self.table, list(self.keys), "left_semi")
+
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         salts = min(_MAX_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
         # Storing the salt keeps it stable when a task is retried, and it also separates identical rows.

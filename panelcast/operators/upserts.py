@@ -1,14 +1,17 @@
 """Work out which rows of a stored table a delivery changes."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import END, PLACE, ROW_ID, START, TARGET
 from panelcast.functions.calendar import day_number_nulls_last
-from panelcast.operators.frames import aggregate, newest
+from panelcast.operators.frames import add_columns, aggregate, named, newest
 from panelcast.operators.history import PLACES, History, add_history
 from panelcast.operators.lookup import attach
-from panelcast.workspace import checkpoint
+from panelcast.sources.tables import SOURCE_COLUMNS
 
 PERIOD = (PLACE, START, END)
 VERSION_SCHEMA = {
@@ -27,12 +30,12 @@ SERIES_SCHEMA = {ROW_ID: "bigint", PLACE: "string", START: "date", TARGET: "doub
 _PRECEDENCE = "struct(received_at, origin = 'file' AS is_file, origin_id, line_no)"
 
 
-def report_versions(reports: DataFrame) -> DataFrame:
-    return _versions(reports, "report", ROW_ID, line_no="0")
+def report_versions(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _versions(reports, "report", ROW_ID, "0", keep)
 
 
-def file_versions(lines: DataFrame) -> DataFrame:
-    return _versions(lines, "file", "file_id", line_no="line_no")
+def file_versions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _versions(lines, "file", "file_id", "line_no", keep)
 
 
 def winning_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
@@ -46,21 +49,35 @@ def winning_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
     return best.join(held, F.expr(" AND ".join(conditions)), "left_anti")
 
 
-def refreshed_history(new_reports: DataFrame, stored: DataFrame, *families: History) -> DataFrame:
-    """Compute features for new reports and for the stored reports that follow one of them in their place.
+def current_reports(reports: DataFrame, lines: DataFrame) -> DataFrame:
+    """The winning version of every place and period, with all its source columns.
 
-    Places without a new report are neither sorted nor returned.
+    Its new ``row_id`` leads with the end date, so that a place's reports of one start day are ordered by their ends.
     """
+    others = [name for name in SOURCE_COLUMNS if name not in VERSION_SCHEMA]
+    versions = report_versions(reports, others).unionByName(file_versions(lines, others))
+    row_id = f"shiftleft(bigint(unix_date({END})), 40) + shiftrightunsigned(xxhash64({PLACE}, {START}), 24)"
+    return add_columns(newest(versions, PERIOD, (_PRECEDENCE,)), {ROW_ID: row_id})
+
+
+def received_between(reports: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
+    """Keep a half-open range of arrival times. Both bounds reach the scan."""
+    for test, bound in ((">=", since), ("<", before)):
+        reports = reports.where(f"received_at {test} TIMESTAMP_NTZ'{bound.isoformat()}'") if bound else reports
+    return reports
+
+
+def refreshed_history(new_reports: DataFrame, stored: DataFrame, *families: History) -> DataFrame:
+    """Compute features for new reports and for the stored reports that follow one of them in their place."""
     position = f"struct({day_number_nulls_last(START)} AS day, {ROW_ID})"
     touched = aggregate(new_reports, (PLACE,), {"_first_new": f"min({position})"})
     touched = touched.selectExpr(PLACE, "_first_new.day AS _first_day", f"_first_new.{ROW_ID} AS _first_row")
     series = stored.select(*SERIES_SCHEMA).unionByName(new_reports.select(*SERIES_SCHEMA))
-    series = checkpoint(attach(series, touched, (PLACE,)).where("_first_row IS NOT NULL"))
+    series = attach(series, touched, (PLACE,)).where("_first_row IS NOT NULL")
     is_affected = f"{position} >= struct(_first_day AS day, _first_row AS {ROW_ID})"
     return add_history(series, PLACES, *families).where(is_affected).drop("_first_day", "_first_row")
 
 
-def _versions(rows: DataFrame, origin: str, origin_id: str, line_no: str) -> DataFrame:
-    return rows.dropna(subset=[START, END]).selectExpr(
-        *PERIOD, TARGET, "received_at", f"'{origin}' AS origin", f"{origin_id} AS origin_id", f"{line_no} AS line_no"
-    )
+def _versions(rows: DataFrame, origin: str, origin_id: str, line_no: str, keep: Sequence[str]) -> DataFrame:
+    source = {"origin": f"'{origin}'", "origin_id": origin_id, "line_no": line_no}
+    return rows.dropna(subset=[START, END]).selectExpr(*PERIOD, TARGET, "received_at", *named(source), *keep)

@@ -1,25 +1,30 @@
 """Jobs that load deliveries and keep stored tables current."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import CURATED_FRAMES, CURATED_HISTORY, CURATED_LAGS, PLACE, ROW_ID
 from panelcast.operators import history, upserts
+from panelcast.operators.lookup import Lookup
 from panelcast.sources import case_csv, case_files
 from panelcast.sources.case_files import CaseFileStore
 from panelcast.sources.commits import Load
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.outcomes import ACCEPTED, read_outcome, write_by_outcome
 from panelcast.sources.tables import SCHEMAS, read_reports, read_table
-from panelcast.workspace import checkpoint_measured, output_folder, store
+from panelcast.workspace import checkpoint, checkpoint_measured, output_folder, store
 
 # Reports received before the first of these times build the table; each later time closes one more load.
 LOAD_CUTS = (datetime(2024, 1, 1), datetime(2025, 1, 1))
 
 PLACE_FEATURES = (*CURATED_HISTORY, "historical_monthly_avg", "historical_monthly_max", "location_avg_cases")
 
+# Loads of reports are numbered by their latest arrival, in microseconds from the epoch.
+_ARRIVALS = "received_at"
+_EPOCH = datetime(1970, 1, 1)
+
 
 def import_case_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """Turn CSV files on disk into a data folder that the other jobs can read.
@@ -65,8 +70,8 @@ def refresh_place_features(
 ) -> DataFrame:
     """Keep a stored table of per-place features current, rewriting only the rows that each load changes.
 
-    Closed loads are applied once. The load after the last cut stays open: every run applies the reports that the
-    table still lacks.
+    The table records the latest arrival that it holds, and each load reads only the reports received from then on.
+    The load after the last cut stays open. Stored rows are shuffled only for the places that a load touches.
     """
     schema = {**upserts.SERIES_SCHEMA, **dict.fromkeys(PLACE_FEATURES, "double")}
     table = KeyedTable(output_folder(spark, output_dir, "refresh") / "place_features", schema, (ROW_ID,))
@@ -77,25 +82,32 @@ def refresh_place_features(
         history.cumulative(),
     )
     reports = read_reports(spark, data_dir)
-
-    def apply(arrived: DataFrame, load: Load | None) -> None:
-        arrived = arrived.select(*upserts.SERIES_SCHEMA)
-        if not table.commits.folders():
-            table.upsert(history.add_history(arrived, history.PLACES, *families), load)
-            return
-        stored = table.read()
-        new_reports, measured = checkpoint_measured(arrived.join(stored, ROW_ID, "left_anti"), n="count(*)")
-        if measured["n"]:
-            table.upsert(upserts.refreshed_history(new_reports, stored, *families), load)
-
-    for cut in cuts:
-        load = Load(f"received before {cut.isoformat()}")
-        if not table.commits.has_applied(load):
-            apply(reports.where(f"received_at < TIMESTAMP_NTZ'{cut.isoformat()}'"), load)
-    apply(reports, None)
+    for cut in (*cuts, None):
+        mark = table.commits.last_applied(_ARRIVALS)
+        since = None if mark is None else _EPOCH + timedelta(microseconds=mark)
+        if not (since and cut and since >= cut):
+            _apply_arrivals(table, upserts.received_between(reports, since, cut), families)
     return table.read().select(ROW_ID, PLACE, *PLACE_FEATURES)
 
 
+def _apply_arrivals(table: KeyedTable, arrived: DataFrame, families: Sequence[history.History]) -> None:
+    latest = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{_EPOCH.isoformat()}', max(received_at))"
+    arrived, measured = checkpoint_measured(arrived.select(*upserts.SERIES_SCHEMA, "received_at"), latest=latest)
+    if measured["latest"] is None:
+        return
+    load = Load(_ARRIVALS, measured["latest"])
+    if not table.commits.folders():
+        table.upsert(history.add_history(arrived, history.PLACES, *families), load)
+        return
+    touched = Lookup.of(arrived.select(PLACE).distinct(), (PLACE,))
+    stored = checkpoint(table.read(only=touched.restrict).select(*upserts.SERIES_SCHEMA))
+    # Reports that arrived at the very time of the mark are read again, as more of them may have come since.
+    new_reports, measured = checkpoint_measured(arrived.join(stored, ROW_ID, "left_anti"), n="count(*)")
+    if measured["n"]:
+        changes = upserts.refreshed_history(new_reports, stored, *families)
+        table.upsert(changes, None if table.commits.has_applied(load) else load)
+
+
 def _load_case_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> CaseFileStore:
     loaded = CaseFileStore(output_folder(spark, output_dir, "ingest") / "case_files")
     loaded.load(read_table(spark, data_dir, "case_files"))

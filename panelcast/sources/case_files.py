@@ -89,13 +89,21 @@ def split_lines(files: DataFrame) -> DataFrame:
 def balanced_lines(files: DataFrame) -> DataFrame:
     """Split the files into lines, shuffling those of any file that is more than one task's fair share of work.
 
-    A delivery too small to give every core a split of its own is shuffled as a whole.
+    A delivery too small to give every core a split of its own is shuffled as a whole. The content is measured
+    only where the sizes of the files that store it leave the question open.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if paths := files.inputFiles():
+        listing = files.sparkSession.read.load(paths, format="binaryFile")
+        total, largest = listing.selectExpr("sum(length)", "max(length)").first()
+        if total <= cores * _TASK_BYTES:
+            return split_lines(files).repartition(cores)
+        if largest <= _TASK_BYTES:
+            return split_lines(files)
     size = "coalesce(octet_length(content), 0)"
     total, largest, oversized = files.selectExpr(
         *(or_zero(figure) for figure in (f"sum({size})", f"max({size})", f"sum({size} DIV {_TASK_BYTES})"))
     ).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
     if total <= cores * _TASK_BYTES:
         return split_lines(files).repartition(cores)
     if largest <= _TASK_BYTES:
@@ -126,9 +134,13 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CaseFileStore:
-    """Accepted lines, quarantine and audit of all files loaded so far. A load adds to all three or to none."""
+    """Accepted lines, quarantine and audit of all files loaded so far. A load adds to all three or to none.
+
+    Each load makes a folder; beyond ``max_batches`` the small, recent ones are merged.
+    """
 
     folder: Location
+    max_batches: int = 32
 
     def load(self, files: DataFrame) -> None:
         """Load those of the files whose ``file_id`` is not in the audit yet."""
@@ -139,8 +151,12 @@ class CaseFileStore:
                 return
         with commits.new_folder() as batch:
             write_by_outcome(judge_lines(balanced_lines(files)), batch / "lines", REASONS)
-            written = self.folder.spark.read.schema(ddl(LINE_SCHEMA)).parquet((batch / "lines").path)
-            audit_files(files, written).write.parquet((batch / "audit").path)
+            audit_files(files, self._read([batch], "lines", LINE_SCHEMA)).write.parquet((batch / "audit").path)
+        if len(commits.folders()) > self.max_batches:
+            merged = commits.worth_merging()
+            with commits.new_folder(replace=merged) as batch:
+                write_by_outcome(self._read(merged, "lines", LINE_SCHEMA), batch / "lines", REASONS)
+                self._read(merged, "audit", AUDIT_SCHEMA).write.parquet((batch / "audit").path)
 
     def accepted(self) -> DataFrame:
         return self._lines(ACCEPTED).drop("reason", "raw_line")
@@ -149,8 +165,11 @@ class CaseFileStore:
         return self._lines(REJECTED).select("file_id", "line_no", "raw_line", "reason")
 
     def audit(self) -> DataFrame:
-        paths = [(batch / "audit").path for batch in Commits(self.folder).folders()]
-        return self.folder.spark.read.schema(ddl(AUDIT_SCHEMA)).parquet(*paths)
+        return self._read(Commits(self.folder).folders(), "audit", AUDIT_SCHEMA)
+
+    def _read(self, batches: Sequence[Location], table: str, schema: dict[str, str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(ddl(schema)).option("recursiveFileLookup", True)
+        return reader.parquet(*((batch / table).path for batch in batches))
 
     def _lines(self, outcome: str) -> DataFrame:
         batches = [batch / "lines" for batch in Commits(self.folder).folders()]

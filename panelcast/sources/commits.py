@@ -7,7 +7,7 @@ a second one fails when it commits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -39,8 +39,22 @@ class Commits:
         """The folders that make up the current state, oldest first."""
         return [self.root / name for name in self._state().folders]
 
+    def last_applied(self, source: str) -> int | None:
+        return self._state().applied.get(source)
+
     def has_applied(self, load: Load) -> bool:
-        return self._state().applied.get(load.source, -1) >= load.number
+        last = self.last_applied(load.source)
+        return last is not None and last >= load.number
+
+    def worth_merging(self) -> list[Location]:
+        """The newest folders, from the first that is not much larger than all after it; at least two.
+
+        Large old folders are left alone, so a row is rewritten only a logarithmic number of times.
+        """
+        folders = self.folders()
+        sizes = [folder.signature()[1] for folder in folders]
+        outweighed = (number for number, size in enumerate(sizes[:-2]) if size <= 2 * sum(sizes[number + 1 :]))
+        return folders[next(outweighed, -2) :]
 
     def unused_folders(self) -> list[Location]:
         """Replaced and half-written folders. Their owner may purge them while no job uses this table."""
@@ -48,13 +62,14 @@ class Commits:
         return [self.root / name for name in self.root.children() if name not in used]
 
     @contextmanager
-    def new_folder(self, load: Load | None = None, replace: bool = False) -> Iterator[Location]:
-        """Yield a folder to fill. If the block succeeds it joins the current folders, or replaces them."""
+    def new_folder(self, load: Load | None = None, replace: bool | Sequence[Location] = ()) -> Iterator[Location]:
+        """Yield a folder to fill. If the block succeeds it joins the current folders, in place of some or all."""
         state = self._state()
         version = state.version + 1
         folder = self.root.unique(f"v{version:010d}")
         yield folder
-        folders = [*([] if replace else state.folders), folder.path.rpartition("/")[2]]
+        kept = [] if replace is True else [name for name in state.folders if self.root / name not in (replace or ())]
+        folders = [*kept, folder.path.rpartition("/")[2]]
         applied = {**state.applied, **({load.source: load.number} if load else {})}
         (self.root / _LOG / f"{version:010d}.json").commit_json(asdict(_State(version, folders, applied)))
 

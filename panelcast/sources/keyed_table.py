@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from panelcast.sources.tables import conform, ddl
 class KeyedTable:
     """An upsert writes only the changed rows; reading lays them over the base. Keys must not be null.
 
-    Once ``max_changes`` sets of changes have piled up they are folded into a new base, which keeps reads cheap.
+    Once ``max_changes`` sets of changes have piled up they are merged, which keeps reads cheap. The base is rewritten
+    only when the changes have grown to half its size.
     """
 
     folder: Location
@@ -28,15 +30,12 @@ class KeyedTable:
     def commits(self) -> Commits:
         return Commits(self.folder)
 
-    def read(self) -> DataFrame:
-        """Return the current rows; none if nothing was committed yet."""
-        folders = self.commits.folders()
-        base = self._read(folders[:1])
-        if len(folders) < 2:
-            return base
-        changes = stack(add_columns(self._read([part]), {"_age": str(age)}) for age, part in enumerate(folders[1:]))
-        unchanged = base.join(changes, list(self.keys), "left_anti")
-        return unchanged.unionByName(newest(changes, self.keys, ("_age",)).drop("_age")).selectExpr(*self.schema)
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Return the current rows; none if nothing was committed yet.
+
+        ``only`` picks rows before anything is shuffled. It must pick all versions of a key or none.
+        """
+        return self._overlay([only(self._read([folder])) for folder in self.commits.folders()])
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Insert or replace rows, at most one per key, in one commit. A load that was applied before is skipped."""
@@ -48,8 +47,17 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        with self.commits.new_folder(replace=True) as folder:
-            self.read().write.parquet(folder.path)
+        merged = self.commits.worth_merging()
+        with self.commits.new_folder(replace=merged) as folder:
+            self._overlay([self._read([part]) for part in merged]).write.parquet(folder.path)
+
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        base, *later = layers or [self._read([])]
+        if not later:
+            return base
+        changes = stack(add_columns(layer, {"_age": str(age)}) for age, layer in enumerate(later))
+        unchanged = base.join(changes, list(self.keys), "left_anti")
+        return unchanged.unionByName(newest(changes, self.keys, ("_age",)).drop("_age")).selectExpr(*self.schema)
 
     def _read(self, folders: list[Location]) -> DataFrame:
         return self.folder.spark.read.schema(ddl(self.schema)).parquet(*(folder.path for folder in folders))

@@ -1,10 +1,12 @@
 """Loads can be repeated, reordered and interrupted. The damaged CSV lines are made up for the tests."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from panelcast.folders import Location
+from panelcast.operators import upserts
 from panelcast.plans import features, ingest, ingest_sql
 from panelcast.sources import case_files
 from panelcast.sources.case_files import CaseFileStore
@@ -81,6 +83,27 @@ def test_a_late_report_rewrites_only_what_follows_it_in_its_place(spark, tmp_pat
     assert column(spark.read.parquet(changes.path), "row_id") == [3, 4, 50]
 
 
+def test_a_refresh_reads_from_its_mark_and_misses_no_report_that_ties_with_it(spark, tmp_path, folder):
+    arrival = datetime(2025, 3, 1, microsecond=7)
+    data_dir = write_tables(tmp_path / "data", case_reports=weekly([1, 2], received_at=arrival))
+    ingest.refresh_place_features(spark, data_dir, folder.path)
+    write_tables(tmp_path / "data", case_reports=[report(9, date(2020, 1, 7), 5.0, received_at=arrival)])
+    with patch.object(upserts, "received_between", wraps=upserts.received_between) as reading:
+        refreshed = ingest.refresh_place_features(spark, data_dir, folder.path)
+    assert [call.args[1:] for call in reading.call_args_list] == [(arrival, None)]
+    assert column(refreshed, "cases_lag_1d") == [0, 5, 1]
+
+
+def test_many_small_loads_are_merged_without_losing_a_line(spark, folder):
+    loaded = CaseFileStore(folder, max_batches=2)
+    for file_id in (1, 2, 3):
+        loaded.load(table_of(spark, "case_files", [delivery(file_id, 1, file_id, "many")]))
+    assert len(Commits(folder).folders()) == 1
+    assert column(loaded.accepted(), "dengue_total", "file_id") == [1, 2, 3]
+    assert column(loaded.quarantine(), "reason", "file_id") == ["bad_number"] * 3
+    assert column(loaded.audit(), "n_accepted", "file_id") == [1, 1, 1]
+
+
 def test_a_stopped_refresh_goes_on_with_the_next_load(spark, awkward_dir, folder):
     with pytest.raises(Stop), stopped_at_commit(2):
         ingest.refresh_place_features(spark, awkward_dir, folder.path)

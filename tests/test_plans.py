@@ -1,10 +1,16 @@
 """Properties of physical plans that decide whether a job scales."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
-from panelcast.plans import evaluation, features, inputs, outliers, requests, training_data, weather
+from panelcast.operators import upserts
+from panelcast.operators.lookup import Lookup
+from panelcast.plans import evaluation, features, ingest, inputs, outliers, requests, training_data, weather
+from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.tables import read_reports
+from tests.support import frame, settings
 
 
 @pytest.fixture
@@ -37,6 +43,22 @@ def test_filters_on_the_log_reach_the_scan(spark, awkward_dir, plan_of):
     assert "In(model" in plan_of(evaluation.select_final_model(spark, awkward_dir))
 
 
+def test_both_bounds_of_a_load_reach_the_scan(spark, awkward_dir, plan_of):
+    plan = plan_of(upserts.received_between(read_reports(spark, awkward_dir), *ingest.LOAD_CUTS))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", plan)
+
+
+def test_untouched_places_are_dropped_before_a_stored_table_is_shuffled(spark, folder, plan_of):
+    table = KeyedTable(folder, {"key": "bigint", "place": "string"}, ("key",))
+    for keys in ([1, 2], [2, 3]):
+        table.upsert(frame(spark, key=keys, place=[f"place {key}" for key in keys]))
+    touched = Lookup.of(frame(spark, place=["place 2"]), ("place",))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        tree = plan_of(table.read(only=touched.restrict)).partition("\n\n")[0]
+    steps = re.findall(r"\bExchange|BroadcastHashJoin LeftSemi|Scan parquet", tree)
+    assert {above for above, step in pairwise(steps) if step == "Scan parquet"} == {"BroadcastHashJoin LeftSemi"}
+
+
 def test_response_bodies_are_parsed_once(spark, awkward_dir, plan_of):
     assert plan_of(weather.resolve_monthly_weather(spark, awkward_dir)).count("parseJson") == 1
 

@@ -30,6 +30,16 @@ def test_upserts_replace_by_key_and_fold_into_a_new_base(spark, folder):
     assert (len(table.commits.folders()), len(table.commits.unused_folders())) == (1, 4)
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, folder):
+    table = KeyedTable(folder, {"key": "bigint", "value": "string"}, ("key",), max_changes=2)
+    table.upsert(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    (base,) = table.commits.folders()
+    table.upsert(frame(spark, key=[1, 2], value=["a", "b"]))
+    table.upsert(frame(spark, key=[2], value=["c"]))
+    assert (table.commits.folders()[0], len(table.commits.folders())) == (base, 2)
+    assert contents(table).items() >= {1: "a", 2: "c"}.items() and table.read().count() == 5000
+
+
 def test_rows_written_before_a_stop_stay_invisible(spark, folder):
     table = KeyedTable(folder, {"key": "bigint", "value": "string"}, ("key",))
     table.upsert(frame(spark, key=[1], value=["a"]))

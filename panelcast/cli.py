@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +17,9 @@ from panelcast.plans import (
     outliers,
     profiling,
     requests,
+    scoring,
     selection,
+    studies,
     training,
     training_data,
     weather,
@@ -32,7 +36,9 @@ JOB_MODULES = (
     outliers,
     training_data,
     training,
+    scoring,
     selection,
+    studies,
     forecasts,
     evaluation,
     streams,
@@ -40,43 +46,52 @@ JOB_MODULES = (
 
 # Parameters that only some jobs take, with their flags.
 _JOB_OPTIONS = {
-    "output_dir": ("--output", "folder for the files, tables and models that the job delivers; else they are not kept"),
-    "model_dir": ("--model", "folder of a saved model to score with"),
+    "output_dir": ("--output", {"help": "folder for the files, tables and models delivered; else they are not kept"}),
+    "model_dir": ("--model", {"help": "folder of a saved model"}),
+    "recipe": ("--recipe", {"help": "name of the model to train"}),
+    "weather": ("--weather", {"help": "source of the weather"}),
+    "sources": ("--sources", {"help": "sources of weather to compare", "nargs": "+"}),
+    "country": ("--country", {"help": "exact country code"}),
+    "since": ("--since", {"help": "first start date", "type": date.fromisoformat}),
+    "before": ("--before", {"help": "start date after the last", "type": date.fromisoformat}),
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a job module is a job."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description="Run a batch or streaming job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", required=True, help="folder of input tables, or the CSV files to import")
-        for parameter, (flag, meaning) in _JOB_OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
-                command.add_argument(flag, dest=parameter, help=meaning)
+        command.add_argument("--input", required=True, help="folder of input tables, a feature table, or CSV files")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name in _JOB_OPTIONS:
+                flag, settings = _JOB_OPTIONS[parameter.name]
+                is_required = parameter.default is parameter.empty
+                command.add_argument(flag, dest=parameter.name, required=is_required, **settings)
         command.add_argument("--result", help="new Parquet folder for the returned table; else a preview is printed")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
-    result = available_jobs()[arguments.job](build_session(f"panelcast {arguments.job}"), arguments.input, **options)
+    options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS and value is not None}
+    job = available_jobs(modules)[arguments.job]
+    result = job(build_session(f"panelcast {arguments.job}"), arguments.input, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:

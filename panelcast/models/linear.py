@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from panelcast.functions.literals import double, texts
 from panelcast.models.arrays import to_matrix
 from panelcast.models.preprocessing import TrainingData
 from panelcast.models.regressor import Regressor
-from panelcast.operators.frames import add_columns, aggregate, named
+from panelcast.operators.frames import add_columns, named
+from panelcast.sources.tables import ddl
+
+# A task sends off its sums when it holds those of this many groups.
+_GROUPS_PER_TASK = 2048
 
 
 def dot(weights: dict[str, float]) -> str:
@@ -21,35 +29,45 @@ def dot(weights: dict[str, float]) -> str:
     return " + ".join(f"{double(weight)} * {name}" for name, weight in weights.items() if weight) or "0D"
 
 
-def cross_products(
-    rows: DataFrame, arrays: Sequence[str], width: int, splits: Sequence[str] = ("train",), weight: str = "1D"
-) -> list[np.ndarray]:
-    """Per split, the weighted sum of ``z z'`` with ``z = (1, x, y)``; ``x`` is the ``width`` numbers in ``arrays``.
+def grouped_products(rows: DataFrame, group: str, arrays: Sequence[str], weight: str = "1D") -> DataFrame:
+    """Per non-null text ``group``, the weighted sum of ``z z'`` with ``z = (1, x, y)``; ``x`` lies in ``arrays``.
 
     These sums hold all that a squared loss can learn from the rows. Each task multiplies its own batches and Spark
-    adds up the results, so what is collected depends on ``width`` alone.
+    adds up the results, so a group of any size sends one flat matrix, ``products``, per task.
     """
-    side, n_splits = width + 2, len(splits)
     x = {f"x{number}": sql for number, sql in enumerate(arrays)}
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_splits, side, side))
+        sums = defaultdict(float)
         for batch in batches:
+            if len(sums) > _GROUPS_PER_TASK:
+                yield pa.record_batch({"group": list(sums), "products": list(sums.values())})
+                sums.clear()
             z = np.column_stack([np.ones(len(batch)), *(to_matrix(batch[name]) for name in x), batch["y"].to_numpy()])
             z *= batch["scale"].to_numpy()[:, None]
-            part = batch["part"].to_numpy()
-            for number in np.unique(part):
-                members = z[part == number]
-                sums[number] += members.T @ members
-        cells = np.flatnonzero(np.triu(sums))
-        yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
+            groups = batch["group"].dictionary_encode()
+            codes = groups.indices.to_numpy()
+            by_group = np.split(z[np.argsort(codes, kind="stable")], np.cumsum(np.bincount(codes)))
+            for name, members in zip(groups.dictionary.to_pylist(), by_group):
+                sums[name] += (members.T @ members).ravel()
+        if sums:
+            yield pa.record_batch({"group": list(sums), "products": list(sums.values())})
+
+    vectors = rows.selectExpr("y", *named({**x, "group": group, "scale": f"sqrt({weight})"})).dropna(subset="group")
+    total = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
+    return vectors.mapInArrow(multiply, "group string, products array<double>").groupBy("group").agg(total)
+
+
+def cross_products(
+    rows: DataFrame, arrays: Sequence[str], width: int, splits: Sequence[str] = ("train",), weight: str = "1D"
+) -> list[np.ndarray]:
+    """Collect the :func:`grouped_products` of some splits. Their size depends on ``width``, that of ``x``, alone."""
+    found = dict(grouped_products(rows.where(f"split IN ({texts(splits)})"), "split", arrays, weight).collect())
+    return [square(found.get(split, np.zeros((width + 2) ** 2))) for split in splits]
+
 
-    inputs = {**x, "part": f"array_position(array({texts(splits)}), split) - 1", "scale": f"sqrt({weight})"}
-    vectors = rows.where(f"split IN ({texts(splits)})").selectExpr("y", *named(inputs))
-    totals = aggregate(vectors.mapInArrow(multiply, "cell long, total double"), ("cell",), {"total": "sum(total)"})
-    collected, upper = totals.toArrow(), np.zeros((n_splits, side, side))
-    upper.flat[collected["cell"].to_numpy()] = collected["total"].to_numpy()
-    return [half + np.triu(half, 1).T for half in upper]
+def square(flat: Sequence[float]) -> np.ndarray:
+    return np.reshape(flat, (math.isqrt(len(flat)), -1))
 
 
 def centre(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,17 +103,46 @@ class Ridge:
         """Fit one model per feature set to the train rows, all from the same pass. ``weight`` weighs the rows."""
         names = list(dict.fromkeys(name for features in feature_sets for name in features))
         (products,) = cross_products(rows, [f"array({', '.join(names)})"], len(names), weight=weight)
-        means, spread = centre(products)
-        models, details = [], {"settings": asdict(self)}
-        for features in feature_sets:
-            picked = [names.index(name) for name in features]
-            weights = self._solve(spread[np.ix_(picked, picked)], spread[picked, -1])
-            intercept = float(means[-1] - means[picked] @ weights)
-            models.append(LinearModel(intercept, dict(zip(features, weights.tolist())), details=details))
-        return models
-
-    def _solve(self, xx: np.ndarray, xy: np.ndarray) -> np.ndarray:
-        strengths, directions = np.linalg.eigh(xx)
-        is_real = strengths > strengths.max() * len(xy) * np.finfo(float).eps
-        directions = directions[:, is_real]
-        return directions @ (directions.T @ xy / (strengths[is_real] + self.alpha))
+        cells = ([0, *(1 + names.index(name) for name in features), -1] for features in feature_sets)
+        return [self.solve(products[np.ix_(picked, picked)], features) for picked, features in zip(cells, feature_sets)]
+
+    def fit_groups(self, rows: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+        """Fit one model per value of the text column ``group``, in one pass and however many there are.
+
+        Return the ``group``, its ``n_train`` rows and the columns of :func:`coefficient_names`.
+        """
+        alpha, names = self.alpha, [group, "n_train", *coefficient_names(features)]
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                products = to_matrix(batch["products"])
+                coefficients = np.column_stack([ridge_coefficients(square(flat), alpha) for flat in products])
+                yield pa.record_batch([batch["group"], products[:, 0].round().astype(np.int64), *coefficients], names)
+
+        products = grouped_products(rows.where("split = 'train'"), group, [f"array({', '.join(features)})"])
+        return products.mapInArrow(solve, ddl({**dict.fromkeys(names, "double"), group: "string", "n_train": "long"}))
+
+    def solve(self, products: np.ndarray, features: Sequence[str]) -> LinearModel:
+        intercept, *weights = ridge_coefficients(products, self.alpha).tolist()
+        return LinearModel(intercept, dict(zip(features, weights)), details={"settings": asdict(self)})
+
+
+def ridge_coefficients(products: np.ndarray, alpha: float, factors: np.ndarray | float = 1.0) -> np.ndarray:
+    """The intercept and the weights. The penalty applies as if each feature had been multiplied by its factor."""
+    means, spread = centre(products)
+    xx, xy = spread[:-1, :-1] * np.outer(factors, factors), spread[:-1, -1] * factors
+    strengths, directions = np.linalg.eigh(xx)
+    is_real = strengths > strengths.max() * len(xy) * np.finfo(float).eps
+    directions = directions[:, is_real]
+    weights = factors * (directions @ (directions.T @ xy / (strengths[is_real] + alpha)))
+    return np.concatenate([[means[-1] - means[:-1] @ weights], weights])
+
+
+def coefficient_names(features: Sequence[str]) -> list[str]:
+    """The columns in which a row carries a linear model of its own."""
+    return ["_intercept", *(f"_weight_{name}" for name in features)]
+
+
+def own_prediction(features: Sequence[str]) -> str:
+    """That model's output, as SQL."""
+    return " + ".join(map(" * ".join, zip(coefficient_names(features), ("1", *features))))

@@ -65,7 +65,7 @@ def fill_zero(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def replace_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Turn nulls, NaN and infinities into 0."""
+    """Make the columns doubles, with 0 for nulls, NaN and infinities."""
     return with_columns(rows, {name: finite(name, otherwise="0D") for name in columns})
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import COUNTRY, END, PLACE, REGION, START, TARGET
-from panelcast.functions.literals import text
+from panelcast.functions.literals import text, texts
 from panelcast.functions.numeric import finite, is_infinite, or_zero
 from panelcast.operators.frames import add_columns, aggregate, melt, name_slots, numeric_columns, with_columns
 from panelcast.operators.lookup import Lookup
 from panelcast.operators.outliers import fences
 from panelcast.operators.quantiles import QUARTILES, Distributions, beside
 from panelcast.operators.series import number_table
+from panelcast.workspace import checkpoint_measured
 
 HISTOGRAM_BINS = 50
 
@@ -29,10 +30,43 @@ _CASE_FIGURES = {
     "mean_cases": f"avg({TARGET})",
     "max_cases": f"max({TARGET})",
 }
+_PLACE_FIGURES = {**_CASE_FIGURES, "counts": f"count({TARGET})"}
+# The same for a set of places, from their own figures.
+_SLICE_FIGURES = {
+    "n_reports": or_zero("sum(n_reports)"),
+    "n_places": f"count(DISTINCT {PLACE})",
+    "first_date": "min(first_date)",
+    "last_date": "max(last_date)",
+    "total_cases": or_zero("sum(total_cases)"),
+    "mean_cases": "try_divide(sum(total_cases), sum(counts))",
+    "max_cases": "max(max_cases)",
+}
+
+
+def case_summary(reports: DataFrame, area: str) -> DataFrame:
+    """Size, time span and case figures per area, with its ``position`` by number of reports."""
+    return value_counts(reports, area, **_CASE_FIGURES)
+
 
+def slice_summary(reports: DataFrame) -> DataFrame:
+    """One row: the numbers of reports and places, the time span and the case figures."""
+    return aggregate(aggregate(reports, (PLACE,), _PLACE_FIGURES), (), _SLICE_FIGURES)
 
-def case_summary(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return aggregate(reports, by, _CASE_FIGURES)
+
+def country_year_summaries(reports: DataFrame) -> DataFrame:
+    """The :func:`slice_summary` of every ``area`` and ``period``: each country or ``all``, by each year or ``all``.
+
+    Reports are summed per place and year first. Years are bounded by the calendar, so they are listed in the plan to
+    give empty slices their rows.
+    """
+    keys = {"_country": f"'country:' || {COUNTRY}", "_year": f"string(year({START}))"}
+    cells = aggregate(add_columns(reports, keys), (*keys, PLACE), _PLACE_FIGURES)
+    cells, seen = checkpoint_measured(cells, years="array_join(collect_set(_year), ' ')")
+    areas = add_columns(cells, {"area": "explode(array_compact(array('all', _country)))"})
+    slices = add_columns(areas, {"period": "explode(array_compact(array('all', _year)))"})
+    names = areas.select("area").union(cells.sparkSession.sql("SELECT 'all'")).distinct()
+    blanks = add_columns(names, {"period": f"explode(array({texts(['all', *seen['years'].split()])}))"})
+    return aggregate(slices.unionByName(blanks, allowMissingColumns=True), ("area", "period"), _SLICE_FIGURES)
 
 
 def coverage(reports: DataFrame) -> DataFrame:
@@ -40,18 +74,13 @@ def coverage(reports: DataFrame) -> DataFrame:
 
     Reports are summed per place first, so the three distinct counts work on places instead of reports.
     """
-    sums = {"counts": f"count({TARGET})", "days": f"sum({_PERIOD_DAYS})", "periods": f"count({_PERIOD_DAYS})"}
-    places = aggregate(reports, (PLACE, COUNTRY, REGION), {**_CASE_FIGURES, **sums})
+    periods = {"days": f"sum({_PERIOD_DAYS})", "periods": f"count({_PERIOD_DAYS})"}
+    places = aggregate(reports, (PLACE, COUNTRY, REGION), {**_PLACE_FIGURES, **periods})
     figures = {
-        "n_reports": or_zero("sum(n_reports)"),
-        "first_date": "min(first_date)",
-        "last_date": "max(last_date)",
-        "n_places": f"count(DISTINCT {PLACE})",
+        **{name: _SLICE_FIGURES[name] for name in ("n_reports", "first_date", "last_date", "n_places")},
         "n_countries": f"count(DISTINCT {COUNTRY})",
         "n_regions": f"count(DISTINCT {REGION})",
-        "total_cases": or_zero("sum(total_cases)"),
-        "mean_cases": "try_divide(sum(total_cases), sum(counts))",
-        "max_cases": "max(max_cases)",
+        **_SLICE_FIGURES,
         "mean_period_days": "try_divide(sum(days), sum(periods))",
     }
     return aggregate(places, (), figures)
@@ -78,9 +107,9 @@ def rank(groups: DataFrame, by: str, tie_breaker: str, top: int | None = None, n
     return with_columns(ranked, {name: f"int({name})"}).drop("_negated")
 
 
-def value_counts(rows: DataFrame, column: str, top: int | None = None) -> DataFrame:
-    """Rank the non-null values of a column by frequency."""
-    counts = aggregate(rows.where(f"{column} IS NOT NULL"), (column,), {"n_reports": "count(*)"})
+def value_counts(rows: DataFrame, column: str, top: int | None = None, **measures: str) -> DataFrame:
+    """Rank the non-null values of a column by frequency, with any further measures of their rows."""
+    counts = aggregate(rows.where(f"{column} IS NOT NULL"), (column,), {"n_reports": "count(*)", **measures})
     return rank(counts, "n_reports", column, top)
 
 

@@ -102,3 +102,13 @@ FROM (SELECT {name} AS cell, {name if kind in ("int", "double") else "NULL"}::DO
 """
     for name, kind in CURATED_SCHEMA.items()
 )
+
+COUNTRY_YEAR_SLICES_SQL = f"""
+WITH reports AS (SELECT *, 'country:' || iso_a0 AS country, year(calendar_start_date)::VARCHAR AS year FROM {REPORTS}),
+areas AS (SELECT 'all' AS area UNION SELECT country FROM reports WHERE country NOTNULL),
+periods AS (SELECT 'all' AS period UNION SELECT year FROM reports WHERE year NOTNULL),
+members AS (SELECT *, unnest(['all', year]) AS period FROM (SELECT *, unnest(['all', country]) AS area FROM reports))
+SELECT area, period, count(row_id) AS n_reports, count(DISTINCT location_id) AS n_places,
+    min(calendar_start_date) AS first_date, max(calendar_start_date) AS last_date, {_CASES}
+FROM (SELECT * FROM areas, periods) LEFT JOIN members USING (area, period) GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from panelcast.folders import Location
 from panelcast.functions.literals import text
 from panelcast.operators import weather
 from panelcast.operators.frames import add_columns, aggregate, spread, stack
-from panelcast.plans.inputs import monthly_weather_of
+from panelcast.plans.inputs import monthly_weather_of, weather_source
 from panelcast.sources import weather_responses as responses
 from panelcast.sources.feature_files import write_csv
 from panelcast.sources.outcomes import ACCEPTED, read_outcome, write_by_outcome
@@ -95,11 +95,8 @@ def enrich_weather(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def enrich_snapshot_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all reports of a country its newest current reading: the fallback when there is no history."""
-    return weather.add_snapshot_weather(
-        read_table(spark, data_dir, "case_reports").select(ROW_ID, COUNTRY),
-        responses.usable(responses.judge_current(read_table(spark, data_dir, "weather_current"))),
-        read_table(spark, data_dir, "country_coords"),
-    )
+    reports = read_table(spark, data_dir, "case_reports").select(ROW_ID, COUNTRY)
+    return weather_source(spark, data_dir, "snapshot")(reports)
 
 
 def _deliver(judged: DataFrame, folder: Location) -> DataFrame:

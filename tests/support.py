@@ -10,8 +10,10 @@ from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.folders import Location
@@ -44,6 +46,8 @@ def stopped_at_commit(number: int) -> Iterator[None]:
 
 
 def supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -113,6 +117,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def ridge_predictions(train: pd.DataFrame, rows: pd.DataFrame, features: list[str], alpha: float = 1) -> np.ndarray:
+    """Predictions of the penalised fit, from an augmented system in which the intercept has no penalty."""
+    fitted, asked = (np.column_stack([np.ones(len(part)), part[features]]) for part in (train, rows))
+    system = np.vstack([fitted, np.sqrt(alpha) * np.eye(1 + len(features))[1:]])
+    return asked @ np.linalg.lstsq(system, np.append(train["y"], np.zeros(len(features))), rcond=1e-10)[0]
+
+
 def by_key(rows: DataFrame, key: str = "row_id") -> dict:
     return {row[key]: row.asDict() for row in rows.collect()}
 

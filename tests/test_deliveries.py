@@ -10,10 +10,10 @@ import pytest
 
 from panelcast import cli
 from panelcast.columns import CURATED_COLUMNS
-from panelcast.plans import evaluation, features, profiling, requests, training_data, weather
+from panelcast.plans import evaluation, features, outliers, profiling, requests, training_data, weather
 from panelcast.sources.feature_files import read_feature_csv, write_csv
 from panelcast.sources.tables import SOURCE_COLUMNS
-from tests.support import by_key, frame, read_rows, report, weekly, write_tables
+from tests.support import assert_same_rows, by_key, frame, read_rows, report, weekly, write_tables
 
 
 def csv_files(folder):
@@ -120,6 +120,15 @@ def test_run_records_are_nested_by_split_and_replaced(spark, awkward_dir, folder
     assert all(set(record["val"]) == {"mae", "rmse", "r2"} for record in records)
 
 
+def test_a_slice_asked_for_is_summarised_and_becomes_a_data_folder(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    result, bounds = (folder / "result").path, ["--country", "AAA", "--since", "2020-01-01", "--before", "2021-01-01"]
+    cli.main(["country_period_report", "--input", awkward_dir, "--output", folder.path, "--result", result, *bounds])
+    listed = profiling.country_period_report(spark, awkward_dir).where("area = 'country:AAA' AND period = '2020'")
+    assert_same_rows(spark.read.parquet(result).drop("period"), listed.drop("period"))
+    assert outliers.log_features(spark, folder.path).count() == listed.first()["n_reports"] > 0
+
+
 def test_the_command_line_stores_a_result(spark, awkward_dir, folder, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     result = (folder / "result").path

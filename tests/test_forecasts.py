@@ -8,7 +8,7 @@ import pytest
 from panelcast.models import forecasters
 from panelcast.models.isolation import IsolationForest
 from panelcast.operators.splits import SplitSizes
-from panelcast.plans import forecasts, outliers, outliers_sql, requests
+from panelcast.plans import forecasts, outliers, outliers_sql, requests, training
 from panelcast.plans.common_sql import REPORTS
 from panelcast.plans.requests_sql import SHORT_REQUEST_FEATURES_SQL
 from tests.support import assert_same_rows, column, frame, run_sql, supplied
@@ -74,10 +74,17 @@ def test_most_supplied_series_beat_their_mean(spark, job):
 def test_series_models_are_compared_on_the_same_dates(spark):
     board = forecasts.compare_series_forecasts(spark, supplied("sf0.001")).toPandas()
     on_val = forecasts.seasonal_forecast(spark, supplied("sf0.001")).where("split = 'val'").toPandas()
+    recursive = forecasts.autoregressive_forecast(spark, supplied("sf0.001")).toPandas()
+    members = "SELECT row_id, calendar_start_date AS ds, unnest(['all', 'country:' || iso_a0]) AS series"
+    reports = run_sql(supplied("sf0.001"), f"{members} FROM case_reports").to_pandas()
+    ridge = reports.merge(training.fit_ridge(spark, supplied("sf0.001")).toPandas())
+    for model, predicted in {"seasonal": on_val, "autoregressive": recursive, "ridge": ridge}.items():
+        on_val = on_val.join(predicted.groupby(["series", "ds"])["pred"].sum().rename(model), on=["series", "ds"])
     for series, rows in board.groupby("series"):
         rows, dates = rows.set_index("model"), on_val[on_val["series"] == series]
         assert rows["n_val"].tolist() == [len(dates)] * 3
-        assert rows.loc["seasonal", "val_mae"] == pytest.approx((dates["y"] - dates["pred"]).abs().mean())
+        for model, error in rows["val_mae"].items():
+            assert error == pytest.approx((dates["y"] - dates[model]).abs().mean())
         assert rows.loc[rows["selected"], "val_mae"].tolist() == pytest.approx([rows["val_mae"].min()])
         assert rows["test_mae"].notna().equals(rows["selected"])
     assert set(board["series"]) == set(on_val["series"])

@@ -4,18 +4,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.errors import SparkRuntimeException
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from panelcast.columns import LEAKING_FEATURES, MODEL_FEATURES
-from panelcast.limits import FOREST_NODES
-from panelcast.models import BoostedTrees, Ensemble, Forest, Ridge, SequenceRegression, search, trees
+from panelcast.limits import TREE_MEMORY_SETTING
+from panelcast.models import BoostedTrees, Ensemble, Forest, Ridge, SequenceRegression, mllib, search, trees
 from panelcast.models.bundle import Bundle
 from panelcast.models.preprocessing import prepare
 from panelcast.models.workbench import RECIPES
-from panelcast.plans import training, training_data
+from panelcast.plans import scoring, training, training_data
 from panelcast.plans.inputs import curated_table_of
 from panelcast.plans.training_data_sql import TRAINING_DATA_SQL
 from panelcast.workspace import store
-from tests.support import assert_same_rows, run_sql, supplied, weekly, write_tables
+from tests.support import assert_same_rows, ridge_predictions, run_sql, settings, supplied, weekly, write_tables
 
 FEATURES = list(MODEL_FEATURES)
 SMALL_FOREST = Forest(n_estimators=12, max_depth=6)
@@ -41,7 +44,7 @@ def models(data):
     recipes = {
         "ridge": Ridge(),
         "forest": SMALL_FOREST,
-        "boosted": BoostedTrees(n_estimators=5),
+        "boosted": BoostedTrees(n_estimators=10),
         "sequence": SequenceRegression(),
     }
     fitted = {name: recipe.fit(data) for name, recipe in recipes.items()}
@@ -54,11 +57,7 @@ def in_order_of(matrix, rows):
 
 
 def least_squares(matrix, features, alpha):
-    """Predictions of the penalised fit, from an augmented system in which the intercept has no penalty."""
-    x = np.column_stack([np.ones(len(matrix)), matrix[features]])
-    train = (matrix["split"] == "train").to_numpy()
-    system = np.vstack([x[train], np.sqrt(alpha) * np.eye(x.shape[1])[1:]])
-    return x @ np.linalg.lstsq(system, np.append(matrix["y"][train], np.zeros(len(features))), rcond=1e-10)[0]
+    return ridge_predictions(matrix[matrix["split"] == "train"], matrix, features, alpha)
 
 
 @pytest.mark.parametrize("counts", [[*range(200), 1e12, *range(99)], [3]], ids=["absurd value", "no train rows"])
@@ -90,7 +89,7 @@ def test_leaving_out_leaking_features(spark, matrix):
 
 
 def test_batch_scores_are_floored_ridge_predictions_for_every_report(spark, matrix, curated):
-    scores = training.batch_score(spark, supplied("sf0.001"))
+    scores = scoring.batch_score(spark, supplied("sf0.001"))
     assert scores.where("prediction >= 0").count() == curated.count()
     expected = np.maximum(least_squares(matrix, FEATURES, 1), 0)
     np.testing.assert_allclose(in_order_of(matrix, scores)["prediction"], expected, atol=1e-6)
@@ -114,9 +113,29 @@ def test_a_loaded_bundle_scores_like_the_fitted_model(curated, data, models, fol
     assert_same_rows(scored, expected.selectExpr(*scored.columns[:-1], "greatest(pred, 0) AS prediction"))
 
 
-def test_a_saved_sequence_model_scores_every_report(curated, data, models, folder):
-    Bundle(data.preprocessing, models["sequence"]).save(folder)
-    assert Bundle.load(folder).score(curated).where("prediction >= 0").count() == curated.count()
+def test_a_saved_sequence_model_scores_rows_by_their_history_in_the_whole_table(curated, data, models, folder):
+    model = models["sequence"]
+    Bundle(data.preprocessing, model).save(folder)
+    table = data.preprocessing.apply(curated).toPandas().sort_values(["calendar_start_date", "row_id"])
+    x = table[FEATURES].to_numpy(float)
+    weights = np.array([[step[name] for name in FEATURES] for step in model.steps])
+    own = [model.intercept + (weights * (x / (1 + abs(x)))[row - 7 : row]).sum() for row in range(7, len(x))]
+    expected = table.set_index("row_id").assign(prediction=np.maximum([*own[:1] * 7, *own], 0))
+    assert table["calendar_start_date"].isna().any()
+
+    bundle = Bundle.load(folder)
+    for chosen, rows in [(expected, curated), (expected[expected.index % 400 == 1], curated.where("row_id % 400 = 1"))]:
+        scores = in_order_of(chosen, bundle.score(rows, history=curated))
+        np.testing.assert_allclose(scores["prediction"], chosen["prediction"], atol=1e-8)
+
+
+def test_a_missing_history_never_becomes_a_prediction_of_zero(curated, data, models):
+    bundle, few = Bundle(data.preprocessing, models["sequence"]), curated.where("row_id <= 5")
+    with pytest.raises(ValueError, match="history"):
+        bundle.score(few)
+    for history in (few, curated.where("row_id > 5")):
+        with pytest.raises(SparkRuntimeException, match="no prediction"):
+            bundle.score(few, history).collect()
 
 
 def test_scoring_refuses_an_incomplete_table_or_model(curated, data, models, folder):
@@ -152,10 +171,45 @@ def test_features_per_split_and_draws():
     assert [len(set(RECIPES[name].candidates())) for name in ("forest_tuned", "forest_aggressive")] == [50, 30]
 
 
-def test_only_a_forest_that_could_outgrow_its_bound_gets_larger_leaves():
-    assert Forest().within(FOREST_NODES.default, 250_000) == Forest()
-    assert Forest(n_estimators=150, max_depth=15).within(FOREST_NODES.default, 10**12).min_samples_leaf == 1
-    assert Forest().within(FOREST_NODES.default, 10**9).min_samples_leaf == 4000
+def test_a_forest_is_the_same_whatever_the_cores_partitions_and_memory(spark, curated, matrix, monkeypatch):
+    recipe = Forest(n_estimators=25, max_depth=5, max_features="sqrt")
+    monkeypatch.setattr(mllib, "_BALANCED_ROWS", 500)
+
+    def fit_and_predict(table):
+        data = prepare(table)
+        model = recipe.fit(data)
+        return model, in_order_of(matrix, model.predict(data.rows).select("row_id", "pred"))["pred"]
+
+    roomy, expected = fit_and_predict(curated)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    with settings(spark, {TREE_MEMORY_SETTING: recipe.groups()[0].max_nodes(10**9) * mllib.NODE_BYTES}):
+        cramped, predicted = fit_and_predict(curated.repartition(3))
+    assert all(group.resident for group in roomy.groups) and not any(group.resident for group in cramped.groups)
+    assert predicted.equals(expected)
+    assert predicted.between(*matrix.loc[matrix["split"] == "train", "y"].agg(["min", "max"])).all()
+
+
+def test_a_group_of_trees_that_may_not_fit_stops_the_job(spark, data):
+    with settings(spark, {TREE_MEMORY_SETTING: 1000}), pytest.raises(MemoryError):
+        SMALL_FOREST.fit(data)
+
+
+@pytest.mark.parametrize("rounds", [1, 3])
+def test_boosting_adds_shrunken_trees_to_the_mean_and_credits_what_they_remove(data, matrix, rounds):
+    train = matrix[matrix["split"] == "train"]
+    residuals = trees.train_vectors(data).selectExpr(f"y - {train['y'].mean()!s}D AS y", mllib.VECTOR)
+    errors, removed = [len(train) * train["y"].var(ddof=0)], np.zeros(len(FEATURES))
+    for _ in range(rounds):
+        tree = DecisionTreeRegressor(maxDepth=3, maxBins=128, **mllib.COLUMNS).fit(residuals)
+        residuals = tree.transform(residuals).selectExpr(f"y - 0.1D * {mllib.PREDICTION} AS y", mllib.VECTOR)
+        errors.append(residuals.selectExpr("sum(y * y)").first()[0])
+        removed += (errors[-2] - errors[-1]) * tree.featureImportances.toArray()
+
+    model = BoostedTrees(n_estimators=rounds, max_depth=3).fit(data)
+    predicted = in_order_of(train, model.predict(data.rows).select("row_id", "pred"))
+    expected = np.sort(residuals.select("y").toPandas()["y"])
+    np.testing.assert_allclose(np.sort(train["y"] - predicted["pred"]), expected, atol=1e-8)
+    np.testing.assert_allclose(list(model.importances().values()), removed / (errors[0] - errors[-1]), atol=1e-9)
 
 
 def test_shared_trees_are_no_deeper_than_their_users_need():
@@ -166,7 +220,7 @@ def test_shared_trees_are_no_deeper_than_their_users_need():
 
 
 def test_a_nested_forest_scores_like_one_grown_on_its_own(spark, data):
-    vectors = trees.train_vectors(data, partitions=2)
+    vectors = trees.train_vectors(data)
 
     def error_of(model):
         return model.transform(vectors).selectExpr(f"avg(abs(y - {model.getPredictionCol()}))").first()[0]

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from panelcast.folders import Location
@@ -11,7 +13,8 @@ from panelcast.models.regressor import Recipe
 from panelcast.models.search import ForestSearch
 from panelcast.models.workbench import RECIPES
 from panelcast.operators import selection
-from panelcast.plans import training
+from panelcast.plans import scoring, training
+from panelcast.plans import selection as selection_jobs
 from panelcast.plans.selection import retrain_end_to_end
 from panelcast.plans.training_data_sql import TRAINING_DATA_SQL
 from tests.support import Stop, by_key, frame, run_sql, stop, supplied
@@ -19,7 +22,7 @@ from tests.support import Stop, by_key, frame, run_sql, stop, supplied
 SMALL_RECIPES = {
     **RECIPES,
     "random_forest": Forest(n_estimators=6, max_depth=6),
-    "boosted_trees": BoostedTrees(n_estimators=3, max_depth=3),
+    "boosted_trees": BoostedTrees(n_estimators=3, max_depth=3, learning_rate=0.5),
     "extra_trees": Forest(n_estimators=6, max_depth=4, max_features="sqrt", bootstrap=False),
     "forest_tuned": ForestSearch({"max_depth": (1, 5), "n_estimators": (3, 6)}, draws=3),
     "forest_aggressive": ForestSearch({"max_depth": (2, 3), "n_estimators": (3,)}, draws=2),
@@ -55,13 +58,26 @@ def retrained(spark, tmp_path_factory):
             retrain_end_to_end(spark, supplied("sf0.001"), folder.path, recipes)
         for _ in range(2):
             winners = retrain_end_to_end(spark, supplied("sf0.001"), folder.path, recipes)
-    return folder, by_key(winners, "stage"), started
+    return folder, by_key(winners, "stage"), (started, Counter(fits))
+
+
+@pytest.fixture
+def run_small(spark, retrained):
+    """Run a job on the chain's feature table and shelf, with the small recipes."""
+    with patch.dict(RECIPES, {name: Counted(name, recipe) for name, recipe in SMALL_RECIPES.items()}):
+        yield lambda job: job(spark, retrained[0].path, retrained[0].path).toPandas()
+
+
+@pytest.fixture(scope="module")
+def train_labels():
+    rows = run_sql(supplied("sf0.001"), f"SELECT y FROM ({TRAINING_DATA_SQL}) WHERE split = 'train' ORDER BY ord")
+    return rows["y"].to_numpy()
 
 
 def test_the_chain_resumes_at_the_unfinished_stage_and_fits_each_model_once(retrained):
-    _, winners, started = retrained
+    _, winners, (started, fitted) = retrained
     assert started == ["baseline", "regularized", "regularized", "final"]
-    assert fits == Counter(SMALL_RECIPES.keys())
+    assert fitted == Counter(SMALL_RECIPES.keys())
     assert {row["n_curated"] for row in winners.values()} == {2000}
 
 
@@ -75,7 +91,7 @@ def test_each_saved_winner_reproduces_its_metrics(spark, retrained, stage):
     metadata = (folder / stage.name / "metadata.json").read_json()
     assert metadata["metrics"]["val"]["mae"] == pytest.approx(winner["val_mae"])
 
-    scores = training.batch_score(spark, supplied("sf0.001"), model_dir=(folder / stage.name / "model").path).toPandas()
+    scores = scoring.batch_score(spark, supplied("sf0.001"), model_dir=(folder / stage.name / "model").path).toPandas()
     held_out = run_sql(supplied("sf0.001"), TRAINING_DATA_SQL).to_pandas().query("split == 'test'").merge(scores)
     assert (held_out["y"] - held_out["prediction"]).abs().mean() == pytest.approx(winner["test_mae"])
 
@@ -91,6 +107,59 @@ def test_the_later_stages_deliver_their_reports(spark, retrained):
     assert {row["base_weight"] for row in candidates.values()} == {None}
 
 
+@pytest.mark.parametrize(
+    "stage, job",
+    [
+        ("baseline", selection_jobs.train_and_select_baseline),
+        ("regularized", selection_jobs.tune_and_select_regularized),
+        ("final", selection_jobs.ensemble_and_select_final),
+    ],
+    ids=["baseline", "regularized", "final"],
+)
+def test_a_stage_on_its_own_selects_what_the_chain_did(retrained, run_small, stage, job):
+    in_chain = retrained[1][stage]
+    ((model, error),) = run_small(job).query("selected")[["model", "test_mae"]].to_numpy()
+    assert (model, error) == (in_chain["model"], pytest.approx(in_chain["test_mae"]))
+
+
+@pytest.mark.parametrize(
+    "job", [training.fit_random_forest, training.fit_extra_trees, training.fit_boosted_trees], ids=lambda j: j.__name__
+)
+def test_a_tree_job_beats_the_mean_and_delivers_a_model_to_score_with(spark, retrained, run_small, train_labels, job):
+    rows, folder = run_small(job), retrained[0]
+    val = rows[rows["split"] == "val"]
+    assert (val["y"] - val["pred"]).abs().mean() < (val["y"] - train_labels.mean()).abs().mean() / 2
+    assert job is training.fit_boosted_trees or rows["pred"].between(train_labels.min(), train_labels.max()).all()
+    scored = rows.merge(scoring.batch_score(spark, folder.path, model_dir=(folder / "model").path).toPandas())
+    np.testing.assert_allclose(scored["prediction"], rows["pred"].clip(lower=0))
+
+
+@pytest.mark.parametrize(
+    "job", [training.forest_random_search, training.forest_aggressive_search], ids=lambda job: job.__name__
+)
+def test_the_best_draw_beats_the_mean_on_every_fold(run_small, train_labels, job):
+    draws, step = run_small(job), len(train_labels) // 4
+    assert draws.index[draws["is_best"]].tolist() == [draws["mean_mae"].idxmin()]
+    for fold in range(3):
+        earlier, later = np.split(train_labels, [len(train_labels) - (3 - fold) * step])
+        assert draws.loc[draws["is_best"], f"fold{fold}_mae"].item() < np.abs(later[:step] - earlier.mean()).mean()
+
+
+def test_importances_are_ranked_shares_and_their_shift_is_a_difference(run_small):
+    by_model = dict(list(run_small(training.tree_feature_importance).sort_values("position").groupby("model")))
+    for ranked in by_model.values():
+        assert ranked["importance"].sum() == pytest.approx(1) and ranked["importance"].is_monotonic_decreasing
+        assert len(ranked) == 52 and "cases" in ranked["feature"].iloc[0]
+    shifts = run_small(training.importance_shift).merge(by_model["random_forest"], on="feature")
+    np.testing.assert_allclose(shifts["importance_diff"], shifts["importance"] - shifts["tuned_importance"])
+
+
+def test_the_loss_curve_marks_the_epoch_with_the_lowest_validation_loss(run_small):
+    curve = run_small(training.sequence_loss_curve)
+    assert curve["train_loss"].is_monotonic_decreasing
+    assert curve.index[curve["is_best"]].tolist() == [curve["val_loss"].idxmin()]
+
+
 @pytest.mark.parametrize(
     "val_r2, val_mae, winner",
     [

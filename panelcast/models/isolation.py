@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import ROW_ID
 from panelcast.functions.literals import double
 from panelcast.functions.numeric import finite
-from panelcast.models.arrays import NODE_SCHEMA, flatten_trees, values_by_depth
+from panelcast.models.arrays import NODE_SCHEMA, Trees, flatten_trees, values_by_depth
 from panelcast.operators.frames import add_columns, last_rows
 from panelcast.operators.quantiles import Distributions
 from panelcast.workspace import store
@@ -34,18 +34,19 @@ class IsolationForest:
     contamination: float = 0.1
     seed: int = 42
 
-    def flag(self, rows: DataFrame) -> DataFrame:
+    def flag(self, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
         """Add ``score``, and ``is_outlier_if`` where it lies strictly above the percentile set by ``contamination``.
 
-        Missing inputs count as 0. ``rows`` is read three times, so it should be stored or checkpointed.
+        Missing inputs count as 0. ``rows`` is read twice, and counted unless ``n_rows`` is known, so it should be
+        stored or checkpointed.
         """
-        scored = store(self.score(rows))
+        scored = store(self.score(rows, n_rows))
         cut = Distributions.of(scored, ["score"]).percentiles({"cut": 1 - self.contamination}).first()
         return add_columns(scored, {"is_outlier_if": f"score > {double(cut and cut['cut'])}"})
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, n_rows: int | None = None) -> DataFrame:
         """Add an anomaly ``score`` between 0 and 1. It depends on the rows, not on their order or partitioning."""
-        n_rows = rows.count()
+        n_rows = rows.count() if n_rows is None else n_rows
         if n_rows < 2:
             return add_columns(rows, {"score": "0.5D"})
         inputs = [finite(f"double({name})", otherwise="0D") for name in self.columns]
@@ -57,11 +58,11 @@ class IsolationForest:
 
         samples = self._samples(rows.selectExpr(ROW_ID, f"array({', '.join(inputs)}) AS x"), n_rows)
         nodes = samples.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toArrow()
-        forest = rows.sparkSession.sparkContext.broadcast(nodes)
+        forest = rows.sparkSession.sparkContext.broadcast(tuple(flatten_trees(nodes)))
 
         @F.pandas_udf("double")
         def anomaly_score(*columns: pd.Series) -> pd.Series:
-            trees, x = flatten_trees(forest.value), np.column_stack(columns)
+            trees, x = Trees(*forest.value), np.column_stack(columns)
             chunks = np.array_split(x, len(x) // _CHUNK_ROWS + 1)
             paths = [deque(values_by_depth(trees, chunk, depth), maxlen=1).pop().mean(axis=1) for chunk in chunks]
             return pd.Series(np.exp2(-np.concatenate(paths) / _expected_path(size)))

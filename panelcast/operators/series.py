@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from panelcast.operators.frames import add_columns, aggregate, last_rows, with_columns
 from panelcast.operators.lookup import left_join
 from panelcast.operators.slices import IS_CUT, SLICE, Layout, Ordering, cut_long_series
-from panelcast.workspace import checkpoint_measured
+from panelcast.workspace import checkpoint, checkpoint_measured
 
 # Maps a window specification, ``PARTITION BY ... ORDER BY ...``, to new columns that use it.
 LookBack = Callable[[str], Mapping[str, str]]
@@ -112,11 +112,13 @@ def scan(
 
     sliced = cut_long_series(rows, ordering, layout.slice_rows, min_rows=reach)
     by_slice = Ordering((*ordering.keys, SLICE), ordering.order)
-    padded = layout.shuffle(_with_lead_in(sliced, by_slice, reach), by_slice.keys)
+    # Where both the lead-ins and the totals need the rows of the long series, one scan finds them for both.
+    cut = checkpoint(sliced.where(IS_CUT)) if reach and running else sliced.where(IS_CUT)
+    padded = layout.shuffle(_with_lead_in(sliced, cut, by_slice, reach), by_slice.keys)
     own_rows = {name: replace(figure, value=f"if(_lead_in, NULL, {figure.value})") for name, figure in running.items()}
     scanned = _add_windows(padded, by_slice, look_backs, own_rows).where("NOT _lead_in")
     if running:
-        scanned = _carry_over(scanned, sliced, ordering, running)
+        scanned = _carry_over(scanned, cut, ordering, running)
     return scanned.drop(SLICE, IS_CUT, "_lead_in")
 
 
@@ -149,18 +151,16 @@ def _add_windows(
     return rows
 
 
-def _with_lead_in(sliced: DataFrame, by_slice: Ordering, reach: int) -> DataFrame:
+def _with_lead_in(sliced: DataFrame, cut: DataFrame, by_slice: Ordering, reach: int) -> DataFrame:
     """Put a copy of each slice's last rows, marked ``_lead_in``, at the head of the next slice."""
     own_rows = add_columns(sliced, {"_lead_in": "false"})
     if not reach:
         return own_rows
-    tails = last_rows(sliced.where(IS_CUT), by_slice.keys, by_slice.order, reach).drop("recency")
+    tails = last_rows(cut, by_slice.keys, by_slice.order, reach).drop("recency")
     return own_rows.unionByName(with_columns(tails, {SLICE: f"{SLICE} + 1", "_lead_in": "true"}))
 
 
-def _carry_over(
-    scanned: DataFrame, sliced: DataFrame, ordering: Ordering, running: Mapping[str, Running]
-) -> DataFrame:
+def _carry_over(scanned: DataFrame, cut: DataFrame, ordering: Ordering, running: Mapping[str, Running]) -> DataFrame:
     """Merge the summaries of the other slices into the running figures of each slice.
 
     The summaries number at most the slices, which are bounded, times the few values of ``within``.
@@ -177,5 +177,5 @@ def _carry_over(
             f"RANGE BETWEEN UNBOUNDED PRECEDING AND {(Span.WHOLE if is_whole else Span.BEFORE).value})"
         )
         merged[name] = figure.merge(carry, f"if({IS_CUT}, NULL, {name})" if is_whole else name)
-    carries = with_columns(aggregate(sliced.where(IS_CUT), cell, summaries), carried)
+    carries = with_columns(aggregate(cut, cell, summaries), carried)
     return with_columns(left_join(scanned, carries, cell, broadcast=True), merged).drop(*carried)

@@ -10,10 +10,10 @@ from panelcast.operators import outliers
 from panelcast.operators.feature_tables import screened_features
 from panelcast.operators.frames import aggregate
 from panelcast.operators.quantiles import Distributions
-from panelcast.plans.inputs import curated_table_of, key_features_of
+from panelcast.plans.inputs import key_features_of, stored_features_of
 from panelcast.session import run_together
 from panelcast.sources.tables import read_reports
-from panelcast.workspace import checkpoint, output_folder, store
+from panelcast.workspace import checkpoint, checkpoint_measured, output_folder, store
 
 _RECENT_CASES = (lag_name(7), rolling_name("mean", 7))
 
@@ -33,8 +33,9 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the most unusual tenth of the reports by cases, recent history and weather together."""
-    inputs = checkpoint(key_features_of(spark, data_dir).select(ROW_ID, *ISOLATION_FOREST.columns))
-    return ISOLATION_FOREST.flag(inputs).select(ROW_ID, "score", "is_outlier_if")
+    inputs = key_features_of(spark, data_dir).select(ROW_ID, *ISOLATION_FOREST.columns)
+    inputs, measured = checkpoint_measured(inputs, n="count(*)")
+    return ISOLATION_FOREST.flag(inputs, measured["n"]).select(ROW_ID, "score", "is_outlier_if")
 
 
 def winsorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def treat_outliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     These are ``winsorized``, which is what training uses, ``with_logs`` and ``without_flagged``.
     """
     folder = output_folder(spark, output_dir, "treated")
-    table = store(curated_table_of(spark, data_dir))
+    table = stored_features_of(spark, data_dir)
     screened, flagged = run_together(
         spark, [lambda: Distributions.of(table, SCREENED), lambda: ISOLATION_FOREST.flag(table)]
     )

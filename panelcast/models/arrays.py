@@ -1,6 +1,7 @@
 """NumPy helpers for the few steps that run Python inside tasks."""
 
-from collections.abc import Iterator
+from __future__ import annotations
+
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow as pa
 # One row per tree node. Nodes are numbered from 0 within their tree, and the children of a leaf are -1.
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value double"
 
+# Rows scored at a time, so that the rows-by-trees matrices stay in the processor's cache.
+_CHUNK_ROWS = 512
+
 
 def to_matrix(column: pa.ListArray) -> np.ndarray:
     """View a non-empty column of equally long arrays as a matrix."""
@@ -24,6 +28,24 @@ class Trees(NamedTuple):
     children: np.ndarray
     value: np.ndarray
 
+    def first(self, count: int) -> Trees:
+        return self._replace(roots=self.roots[:count])
+
+    def cut_at(self, is_leaf: np.ndarray) -> Trees:
+        return self._replace(children=np.where(is_leaf.repeat(2), np.arange(len(is_leaf)).repeat(2), self.children))
+
+    def mean_values(self, x: np.ndarray, depth: int) -> np.ndarray:
+        """Send all rows ``depth`` levels down all trees, and average the values of the nodes that each one reaches."""
+        means = []
+        for chunk in np.array_split(x, len(x) // _CHUNK_ROWS + 1):
+            at = np.tile(self.roots, (len(chunk), 1))
+            cells, row_start = chunk.ravel(), np.arange(len(chunk))[:, None] * x.shape[1]
+            for _ in range(depth):
+                goes_right = cells[row_start + self.feature[at]] > self.threshold[at]
+                at = self.children[2 * at + goes_right]
+            means.append(self.value[at].mean(axis=1))
+        return np.concatenate(means)
+
 
 def flatten_trees(nodes: pa.Table) -> Trees:
     """Pack rows of ``NODE_SCHEMA``, with the trees in the order of their numbers."""
@@ -34,13 +56,3 @@ def flatten_trees(nodes: pa.Table) -> Trees:
     index = np.arange(len(node))
     children = np.column_stack([np.where(child < 0, index, index - node + child) for child in (left, right)])
     return Trees(index[node == 0], np.maximum(feature, 0).astype(np.intp), threshold, children.ravel(), value)
-
-
-def values_by_depth(trees: Trees, x: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """Send all rows down all trees, yielding the rows-by-trees matrix of node values at depths 1 to ``depth``."""
-    at = np.tile(trees.roots, (len(x), 1))
-    cells, row_start = x.ravel(), np.arange(len(x))[:, None] * x.shape[1]
-    for _ in range(depth):
-        goes_right = cells[row_start + trees.feature[at]] > trees.threshold[at]
-        at = trees.children[2 * at + goes_right]
-        yield trees.value[at]

@@ -5,7 +5,6 @@ broadcast and scores the table where it lies.
 """
 
 import math
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,14 +16,11 @@ from pyspark.sql import functions as F
 from panelcast.columns import ROW_ID
 from panelcast.functions.literals import double
 from panelcast.functions.numeric import finite
-from panelcast.models.arrays import NODE_SCHEMA, Trees, flatten_trees, values_by_depth
+from panelcast.models.arrays import NODE_SCHEMA, Trees, flatten_trees
 from panelcast.operators.frames import add_columns, last_rows
 from panelcast.operators.quantiles import Distributions
 from panelcast.workspace import store
 
-# Rows scored at a time, so that the rows-by-trees matrices stay in the processor's cache.
-_CHUNK_ROWS = 512
-
 
 @dataclass(frozen=True)
 class IsolationForest:
@@ -62,10 +58,8 @@ class IsolationForest:
 
         @F.pandas_udf("double")
         def anomaly_score(*columns: pd.Series) -> pd.Series:
-            trees, x = Trees(*forest.value), np.column_stack(columns)
-            chunks = np.array_split(x, len(x) // _CHUNK_ROWS + 1)
-            paths = [deque(values_by_depth(trees, chunk, depth), maxlen=1).pop().mean(axis=1) for chunk in chunks]
-            return pd.Series(np.exp2(-np.concatenate(paths) / _expected_path(size)))
+            paths = Trees(*forest.value).mean_values(np.column_stack(columns), depth)
+            return pd.Series(np.exp2(-paths / _expected_path(size)))
 
         return rows.withColumn("score", anomaly_score(*map(F.expr, inputs)))
 

@@ -29,9 +29,9 @@ COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": PREDICTION}
 HISTOGRAM_MEGABYTES = 64
 
 # What a node takes of the application's heap while its tree grows.
-NODE_BYTES = 400
+NODE_BYTES = 250
 
-_BALANCED_ROWS = 12_000
+_BALANCED_ROWS = 25_000
 _MAX_PARTITION_ROWS = 250_000
 
 _room = threading.Condition()
@@ -77,13 +77,13 @@ def with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> DataFra
 
 @contextmanager
 def room_for(spark: SparkSession, nodes: int, tasks: int) -> Iterator[None]:
-    """Wait until the cores and the memory for one fit are free. All forests of an application share them."""
+    """Wait until the cores and the memory for a fit of up to ``nodes`` are free. All forests share them."""
     context, memory = spark.sparkContext, tree_memory(spark)
     if nodes * NODE_BYTES > memory:
         raise MemoryError(f"A group of trees may need {nodes * NODE_BYTES} bytes, but {memory} are set aside for trees")
-    # In local mode the tasks' histograms, once built and once shuffled, lie in the same heap.
+    # Trees reach about half of the size that their settings allow. In local mode the histograms lie in the same heap.
     local_tasks = min(tasks, context.defaultParallelism) if context.master.startswith("local") else 0
-    needed = nodes * NODE_BYTES + local_tasks * 2 * HISTOGRAM_MEGABYTES * 2**20
+    needed = nodes * NODE_BYTES / 2 + local_tasks * HISTOGRAM_MEGABYTES * 2**20
     share = max(needed / memory, tasks / context.defaultParallelism)
     with _room:
         _room.wait_for(lambda: not _shares_in_use or math.fsum([*_shares_in_use, share]) <= 1)

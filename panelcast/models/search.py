@@ -1,7 +1,8 @@
 """Random search over forest settings, validated on folds that only ever train on earlier rows.
 
-A forest contains smaller ones: its first n trees, read down to depth d, are a forest of n trees and depth d.
-Draws that differ only in size and depth therefore share their trees, which saves more than half of the fitting.
+A forest contains smaller ones: its first n trees, read down to depth d and not past a node of under s rows, are a
+forest of n trees, depth d and minimum split s. Draws that differ only in these three settings therefore share their
+trees, which saves two thirds of the fitting.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models import mllib
-from panelcast.models.arrays import Trees, flatten_trees, to_matrix, values_by_depth
+from panelcast.models.arrays import Trees, flatten_trees, to_matrix
 from panelcast.models.mllib import VECTOR
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.trees import Forest, TreeModel
@@ -30,7 +31,7 @@ from panelcast.operators.splits import Fold, expanding_folds
 from panelcast.session import run_together
 from panelcast.workspace import checkpoint, scratch
 
-# The most nodes that are broadcast for scoring, at 40 bytes each: 150 full trees of depth 15 just fit.
+# The most nodes that are broadcast for scoring, at 48 bytes each: 150 full trees of depth 15 just fit.
 MAX_SHARED_NODES = 10_000_000
 
 
@@ -69,7 +70,7 @@ def cross_validate(candidates: Sequence[Forest], data: TrainingData, n_folds: in
     families = defaultdict(list)
     for forest in candidates:
         per_split = forest.features_per_split(len(data.features))
-        families[per_split, forest.leaf_minimum, forest.bootstrap, forest.seed].append(forest)
+        families[per_split, forest.min_samples_leaf, forest.bootstrap, forest.seed].append(forest)
 
     # The costliest fits start first, so that none of them is left running alone at the end.
     work = sorted(itertools.product(families, folds), key=lambda job: -job[1].test_start * job[0][0] / job[0][1])
@@ -85,10 +86,11 @@ def cross_validate(candidates: Sequence[Forest], data: TrainingData, n_folds: in
 
 def covering_forests(family: Sequence[Forest]) -> list[Forest]:
     """The batches of trees that contain every member, each no deeper than the members that use it."""
-    batches, grown = [], 0
+    batches, grown, min_split = [], 0, min(member.min_samples_split for member in family)
     for forest in sorted(family, key=lambda member: (-member.max_depth, -member.n_estimators)):
         if forest.n_estimators > grown:
-            batches.append(replace(forest, n_estimators=forest.n_estimators - grown, seed=forest.seed + grown))
+            size, seed = forest.n_estimators - grown, forest.seed + grown
+            batches.append(replace(forest, n_estimators=size, min_samples_split=min_split, seed=seed))
             grown = forest.n_estimators
     return batches
 
@@ -110,25 +112,27 @@ def tree_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionMode
                     "nodeData.leftChild AS left",
                     "nodeData.rightChild AS right",
                     "nodeData.prediction AS value",
+                    "nodeData.rawCount AS n_rows",
                 )
             )
             grown += forest.getNumTrees
         return stack(tables).toArrow()
 
 
-def nested_errors(nodes: pa.Table, shapes: Sequence[tuple[int, int]], vectors: DataFrame) -> list[float]:
-    """Score, in one pass, the mean absolute error of the sub-forest for every ``(trees, depth)`` in ``shapes``."""
-    shared = vectors.sparkSession.sparkContext.broadcast(tuple(flatten_trees(nodes)))
-    deepest = max(depth for _, depth in shapes)
+def nested_errors(nodes: pa.Table, members: Sequence[Forest], vectors: DataFrame) -> list[float]:
+    """In one pass, the mean absolute error of the sub-forest with each member's size, depth and minimum split."""
+    nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
+    shared = vectors.sparkSession.sparkContext.broadcast((tuple(flatten_trees(nodes)), nodes["n_rows"].to_numpy()))
+    shapes = [(forest.n_estimators, forest.max_depth, forest.min_samples_split) for forest in members]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, errors, n_rows = Trees(*shared.value), np.zeros(len(shapes)), 0
+        whole, node_rows = Trees(*shared.value[0]), shared.value[1]
+        by_split = {split: whole.cut_at(node_rows < split) for split in {shape[2] for shape in shapes}}
+        errors, n_rows = np.zeros(len(shapes)), 0
         for batch in batches:
-            y, n_rows = batch["y"].to_numpy(), n_rows + len(batch)
-            for level, values in enumerate(values_by_depth(trees, to_matrix(batch["x"]), deepest), start=1):
-                for member, (size, depth) in enumerate(shapes):
-                    if depth == level:
-                        errors[member] += np.abs(y - values[:, :size].mean(axis=1)).sum()
+            x, y, n_rows = to_matrix(batch["x"]), batch["y"].to_numpy(), n_rows + len(batch)
+            for member, (size, depth, split) in enumerate(shapes):
+                errors[member] += np.abs(y - by_split[split].first(size).mean_values(x, depth)).sum()
         yield pa.record_batch({"member": np.arange(len(shapes)), "error": errors, "n": [n_rows] * len(shapes)})
 
     rows = vectors.select("y", vector_to_array(VECTOR).alias("x"))
@@ -148,5 +152,4 @@ def _validate_family(family: Sequence[Forest], data: TrainingData, fold: Fold) -
     train = data.derived.get(fold, lambda: mllib.lay_out(numbered.where(fold.is_train), "ord", n_rows))
     with mllib.room_for(spark, sum(batch.max_nodes(n_rows) for batch in batches), mllib.partitions_for(n_rows)):
         nodes = tree_nodes(spark, [batch.grow(train, len(data.features)) for batch in batches])
-        shapes = [(forest.n_estimators, forest.max_depth) for forest in family]
-        return nested_errors(nodes, shapes, numbered.where(fold.is_test))
+        return nested_errors(nodes, family, numbered.where(fold.is_test))

@@ -30,7 +30,7 @@ from panelcast.operators.frames import add_columns, with_columns
 from panelcast.session import run_together
 from panelcast.workspace import checkpoint, scratch
 
-TREES_PER_GROUP = 10
+TREES_PER_GROUP = 25
 
 # Several models may be in use at once, so each may hold only this share of the memory for trees.
 _MEMORY_SHARE = 0.25

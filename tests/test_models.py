@@ -172,7 +172,7 @@ def test_features_per_split_and_draws():
 
 
 def test_a_forest_is_the_same_whatever_the_cores_partitions_and_memory(spark, curated, matrix, monkeypatch):
-    recipe = Forest(n_estimators=25, max_depth=5, max_features="sqrt")
+    recipe = Forest(n_estimators=50, max_depth=4, max_features="sqrt")
     monkeypatch.setattr(mllib, "_BALANCED_ROWS", 500)
 
     def fit_and_predict(table):
@@ -226,10 +226,10 @@ def test_a_nested_forest_scores_like_one_grown_on_its_own(spark, data):
         return model.transform(vectors).selectExpr(f"avg(abs(y - {model.getPredictionCol()}))").first()[0]
 
     exhaustive = Forest(n_estimators=2, max_depth=7, bootstrap=False)
-    deep, shallow, random = (
-        settings.grow(vectors, 52) for settings in (exhaustive, replace(exhaustive, max_depth=3), SMALL_FOREST)
-    )
-    by_depth = search.nested_errors(search.tree_nodes(spark, [deep]), [(2, 7), (2, 3)], vectors)
-    assert by_depth == pytest.approx([error_of(deep), error_of(shallow)])
-    by_size = search.nested_errors(search.tree_nodes(spark, [random, deep]), [(12, 6)], vectors)
+    stunted, stump = replace(exhaustive, max_depth=3), replace(exhaustive, max_depth=1)
+    deep, shallow, split_once, random = (f.grow(vectors, 52) for f in (exhaustive, stunted, stump, SMALL_FOREST))
+    only_roots = replace(exhaustive, min_samples_split=data.sizes.train)
+    by_depth = search.nested_errors(search.tree_nodes(spark, [deep]), [exhaustive, stunted, only_roots], vectors)
+    assert by_depth == pytest.approx([error_of(deep), error_of(shallow), error_of(split_once)])
+    by_size = search.nested_errors(search.tree_nodes(spark, [random, deep]), [SMALL_FOREST], vectors)
     assert by_size == pytest.approx([error_of(random)])

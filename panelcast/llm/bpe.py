@@ -10,6 +10,7 @@ import hashlib
 import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -199,18 +200,19 @@ def _normalised_words(chunks: str) -> list[str]:
     Python and ``tokenizers`` follow different versions of Unicode, so the library itself prepares the rare chunks with
     a character on which they could disagree.
     """
-    recent = "".join(filter(_is_recent, set(regex.findall("[^\0-\u02ff]", chunks))))
-    doubtful = f"(?m)^([^{_CHUNK_END}{recent}]*+[{recent}][^{_CHUNK_END}]*)"
-    words = []
-    for number, part in enumerate(regex.split(doubtful, chunks) if recent else [chunks]):
-        if number % 2:
+    recent = set(filter(_is_recent, set(regex.findall(r"[^\x00-\u02ff]", chunks))))
+    stretches = groupby(regex.split(f"(?<={_CHUNK_END})", chunks), recent.isdisjoint) if recent else [(True, [chunks])]
+    pattern, words = f"{_CHUNK_END}|{_WORD_PATTERN}", []
+    for is_plain, stretch in stretches:
+        part = "".join(stretch)
+        if not is_plain:
             part = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(part)
-            splitter = pre_tokenizers.Split(Regex(_WORD_PATTERN), "removed", invert=True)
+            splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
             words += [word for word, _ in splitter.pre_tokenize_str(part)]
         else:
             # Letters are lower-cased one by one, so a capital sigma never takes its final form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            words += regex.findall(f"{_CHUNK_END}|{_WORD_PATTERN}", part)
+            words += regex.findall(pattern, part)
     return words
 
 

@@ -18,11 +18,12 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    return spread(require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), columns, table).select(*columns))
+    return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), columns, table).select(*columns)
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "documents", "doc_id", "text")
+def read_documents(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """The documents, with a share for every core even if they lie in one small file."""
+    return spread(read_corpus(spark, data_dir, "documents", "doc_id", "text", *others))
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from panelcast.llm.wrappers import extract_main_text
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learnt from three quarters of them."""
-    docs = read_corpus(spark, data_dir, "documents", "doc_id", "text", "lang").withColumn("held_out", held_out(4, 2))
+    docs = read_documents(spark, data_dir, "lang").withColumn("held_out", held_out(4, 2))
     model = fit_language_filters(docs.where("NOT held_out"))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -33,7 +33,7 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
     """List each document's shard and slot, with its size and checksum, and the shard it would have with one more."""
     content = text_or_empty().cast("binary")
     figures = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    manifest = stored(read_documents(spark, data_dir).select("doc_id", *figures))
+    manifest = stored(read_corpus(spark, data_dir, "documents", "doc_id", "text").select("doc_id", *figures))
     placed = assign_shards(manifest, [1] * n_shards, tie_breakers=("size", "text_crc32"))
     grown = rendezvous_shard("doc_id", [1] * (n_shards + 1)).alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)

@@ -45,6 +45,7 @@ from panelcast.llm.frames import (
     text_or_empty,
 )
 from panelcast.operators.frames import stack, with_columns
+from panelcast.operators.lookup import Lookup
 
 MAX_MIN_BYTES = 10_000
 
@@ -158,11 +159,12 @@ def _bound_groups(passages: DataFrame, width: int, limit: int) -> DataFrame:
     """Lengthen the anchors of crowded groups until each is small, or until its anchor is the whole window."""
     bounded, slack = [], _anchor_places(width)
     while slack > 1:
-        crowded = stored(passages.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"))
-        if crowded.isEmpty():
+        crowded = Lookup.of(passages.groupBy("anchor").count().where(F.col("count") > limit), ["anchor"])
+        if crowded.table.isEmpty():
             return stack([*bounded, passages])
-        bounded.append(passages.join(crowded, "anchor", "left_anti"))
-        distinct = _collapse(passages.join(crowded, "anchor", "left_semi"), "anchor", "lead", "passage")
+        counted = crowded.attach_to(passages)
+        bounded.append(counted.where("count IS NULL").drop("count"))
+        distinct = _collapse(counted.where("count IS NOT NULL"), "anchor", "lead", "passage")
         slack = math.ceil(slack / _CUTS_PER_ROUND)
         passages = stored(_lengthen_anchors(distinct, width, slack))
     return stack([*bounded, _collapse(passages, "anchor", "lead", "passage")])

@@ -15,12 +15,19 @@ UNSEEN = frozenset("script style title template noscript iframe svg canvas objec
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold a block of running text.
-PROSE = frozenset("p h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th caption figcaption summary".split())
+PROSE = frozenset("p h2 h3 h4 h5 h6 li dt dd blockquote pre th caption figcaption summary".split())
 # Elements that group blocks. The main heading is kept apart in the same way.
 CONTAINERS = frozenset(
     """h1 div section article main header footer nav aside form menu dialog address center details fieldset figure
-    hgroup table ul ol dl""".split()
+    hgroup table tr td ul ol dl""".split()
 )
+# The open elements that a start tag ends, besides a paragraph.
+IMPLIED_ENDS = {
+    "li": ("li",),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("tr", "td", "th"),
+}
 # Elements, and words in a class, id or role, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 FURNITURE_WORDS = frozenset(
@@ -68,9 +75,22 @@ def parse(html: str | None) -> Node:
     builder.feed(re.sub(r"&#\d{20,};?", "\ufffd", html or ""))
     builder.close()
     builder.end_block()
+    for node in builder.root.walk():
+        if _is_data_table(node):
+            blocks = [block for cell in node.walk() for block in cell.blocks]
+            node.children = [Node(TEXT, blocks=blocks, link_characters=sum(c.link_characters for c in node.walk()))]
     return builder.root
 
 
+def _is_data_table(node: Node) -> bool:
+    """The cells of a table that lays out a page hold structure of their own; those of any other are one run of text."""
+    return node.tag == "table" and all(
+        inner.tag in ("tr", "td", TEXT) and (inner.tag != "td" or sum(len(run.blocks) for run in inner.children) <= 1)
+        for row in node.children
+        for inner in row.walk()
+    )
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -87,8 +107,8 @@ class _TreeBuilder(HTMLParser):
         is_block = tag in PROSE or tag in CONTAINERS or tag == "hr"
         if is_block:
             self._close("p")
-            if tag in PROSE and self._open[-1][0] == tag != "blockquote":
-                self._close(tag)
+            while self._open[-1][0] in IMPLIED_ENDS.get(tag, ()):
+                self._close(self._open[-1][0])
             self.end_block()
         elif tag == "a":
             self._close(tag)

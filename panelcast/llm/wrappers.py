@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import batched, groupby
 from operator import itemgetter
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,9 @@ from panelcast.operators.lookup import attach
 CONSTANT_SHARE = 0.8
 # Two or three articles may share a line by chance, so running text goes only on the evidence of this many pages.
 CONVINCING_PAGES = 4
-# The search for the article moves into a child that holds this share of the varying text.
+# A run of varying text weighs its length to this power, so that an article outweighs many short comments or teasers.
+RUN_EXPONENT = 2
+# The search for the article moves into a slot that has, on average over the pages, this share of the weight.
 DOMINANT_SHARE = 0.6
 # A slot with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.8
@@ -72,6 +76,8 @@ def extract_together(htmls: Sequence[str | None]) -> list[str]:
         if (content := tuple(block for run in page.runs(page.root) for block in run.blocks)) not in seen:
             seen.add(content)
             page.record()
+    for page in pages:
+        page.weigh(page.root)
     return ["\n\n".join(page.main_blocks(len(seen))) for page in pages]
 
 
@@ -86,6 +92,11 @@ class Slot:
     pages_with: Counter[str] = field(default_factory=Counter)
     characters: int = 0
     link_characters: int = 0
+    weights: list[float] = field(default_factory=list)
+
+    @cached_property
+    def weight(self) -> float:
+        return fmean(self.weights)
 
     def is_constant(self, block: str, evidence: int = 2) -> bool:
         return self.pages_with[block] >= max(evidence, CONSTANT_SHARE * self.pages)
@@ -142,6 +153,12 @@ class AlignedPage:
             slot.characters += sum(map(len, node.blocks))
             slot.link_characters += node.link_characters
 
+    def weigh(self, node: Node) -> float:
+        """Tell the slots how much varying text lies in and below them on this page."""
+        weight = self._varying(node) ** RUN_EXPONENT if node.tag == TEXT else sum(map(self.weigh, self._parts(node)))
+        self.slots[node].weights.append(weight)
+        return weight
+
     def runs(self, node: Node) -> Iterator[Node]:
         """The runs of text in and below a node, in page order, apart from furniture."""
         if node.tag == TEXT:
@@ -172,7 +189,7 @@ class AlignedPage:
         return [] if _holds(node, "h1") else headings, node
 
     def _leading_child(self, node: Node) -> Node | None:
-        weights = {child: weight for child in self._parts(node) if (weight := self._varying(child))}
+        weights = {child: self.slots[child].weight for child in self._parts(node) if self._varying(child)}
         for landmark in ("main", "article", "h1"):
             holders = [child for child in self._parts(node) if self._leads_to(child, landmark)]
             if len(holders) == 1:
@@ -181,12 +198,13 @@ class AlignedPage:
         if not heaviest or weights[heaviest] < DOMINANT_SHARE * sum(weights.values()):
             return None
         is_one_of_several = any(
-            child.tag == TEXT and node is not self.root or child.label == heaviest.label and _is_section(child)
+            child.tag == TEXT and node is not self.root or child.label == heaviest.label and _is_part(heaviest)
             for child in weights
             if child is not heaviest
         )
         is_prose = heaviest.tag in PROSE or heaviest.tag in (TEXT, "h1", "ul", "ol", "dl", "figure")
-        return None if is_prose or is_one_of_several else heaviest
+        is_data = heaviest.tag == "table" and not _holds(heaviest, "td")
+        return None if is_prose or is_data or is_one_of_several else heaviest
 
     def _leads_to(self, node: Node, landmark: str) -> bool:
         """Whether the node holds this element outside furniture, and besides a heading also a body of varying text."""
@@ -208,8 +226,10 @@ def _holds(node: Node, *tags: str) -> bool:
     return any(inner.tag in tags for inner in node.walk())
 
 
-def _is_section(node: Node) -> bool:
-    return node.tag == "section" or node.tag != "article" and bool(node.names)
+def _is_part(node: Node) -> bool:
+    """Whether a node with like siblings is one section or paragraph of an article, and not one area of the page."""
+    is_paragraph = sum(len(inner.blocks) for inner in node.walk()) == 1
+    return node.tag != "article" and (node.tag == "section" or bool(node.names) or is_paragraph)
 
 
 def _wraps_the_page(node: Node, root: Node) -> bool:

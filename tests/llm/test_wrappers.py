@@ -39,12 +39,26 @@ def marked_page(number):
     <section id="comments">{replies}</section><aside>{prose(200, -number)}</aside></div></form></body></html>"""
 
 
-@pytest.mark.parametrize("page, count", [(anonymous_page, 2), (anonymous_page, 9), (marked_page, 1), (marked_page, 5)])
+def table_page(number):
+    """Cells lay out the page, and the unmarked comments together are longer than the article."""
+    replies = "".join(f"<div><b>u{reply}</b><p>{prose(18, -number * reply)}</p></div>" for reply in range(1, 9))
+    main = f"<div class=x1>{paragraphs(article(number))}</div><div class=y1>{replies}</div>"
+    return f"<table><tr><td><a href=/>Home</a><td>{main}<td>{prose(15, -number)}<tr><td>Bye</table>"
+
+
+@pytest.mark.parametrize(
+    "page, count", [(anonymous_page, 2), (anonymous_page, 9), (marked_page, 1), (marked_page, 5), (table_page, 3)]
+)
 def test_the_article_is_what_is_left(page, count):
     numbers = range(1, count + 1)
     assert extract_together([page(number) for number in numbers]) == ["\n\n".join(article(n)) for n in numbers]
 
 
+def test_the_other_pages_show_where_an_unusually_short_article_is():
+    short = table_page(9).replace(paragraphs(article(9)), paragraphs(["Soon", "More"]))
+    assert extract_together([short, *map(table_page, range(1, 5))])[0] == "Soon\n\nMore"
+
+
 def test_without_a_second_page_an_unmarked_template_cannot_be_known():
     assert prose(400, 999) in extract_together([anonymous_page(1)])[0]
 
@@ -69,11 +83,13 @@ def test_copies_and_versions_of_one_article_are_no_template():
         ("<p>a<script>x = '</p>';</script> b<!-- c --><span hidden>d</span></p>", "a b"),
         ("<main><section>one</section><section>two two two two</section></main>", "one\n\ntwo two two two"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
+        ("<p>a<table><tr><th>b<th>c<tr><td>d<td>e e e e e e</table>", "a\n\nb\n\nc\n\nd\n\ne e e e e e"),
+        ("<div>one</div><div>two two two two</div>", "one\n\ntwo two two two"),
         ("bare text", "bare text"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<![odd]>a&#" + "9" * 5000 + ";", "a�"),
     ],
-    ids=["references", "end tags", "unseen", "sections", "no article", "no markup", "deep", "broken"],
+    ids=["references", "end tags", "unseen", "sections", "no article", "data", "divs", "no markup", "deep", "broken"],
 )
 def test_single_pages(page, text):
     assert extract_together([page]) == [text]

@@ -32,12 +32,14 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 _COUNT_BLOCK_BYTES = 2**23
 _SCORE_BLOCK_BYTES = 2**22
+_MAX_TASKS = 2**16
 
 # An n-gram's counters: its Kneser-Ney count, its occurrences and, as a context, the counts of its successors in all
 # and how many of them have the count 1, 2 and 3 or more. The highest order needs only the first.
 _COUNT, _OCCURRENCES, _TOTAL, _SUCCESSORS, _COUNTERS = 0, 1, 2, slice(3, 6), 6
 
-_PACKET_SCHEMA = "shard long, size long, packed binary"
+_PACKET_SCHEMA = "shard int, size long, packed binary"
+_PACKETS = pa.schema({"shard": pa.int32(), "size": pa.int64(), "packed": pa.binary()})
 _SCORE_SCHEMA = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -161,13 +163,29 @@ class _Counts(NamedTuple):
         sums = np.stack([np.add.reduceat(counter[order], starts, dtype=np.uint64) for counter in counters])
         return cls(keys[order[starts]], words.take(order[starts], axis=1), sums)
 
+    @classmethod
+    def of_packets(cls, packets: pa.Table, length: int, width: int) -> _Counts:
+        sizes = packets["size"].to_numpy()
+        words, counters = np.empty((length, sizes.sum()), np.uint64), np.empty((width, sizes.sum(), 8), np.uint8)
+        for stop, size, packed in zip(np.cumsum(sizes), sizes, packets["packed"]):
+            if size:
+                content = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * (length + width) * size, "zstd"), "u1")
+                words[:, stop - size : stop] = content[: 8 * length * size].view(np.uint64).reshape(length, size)
+                counters[:, stop - size : stop] = content[8 * length * size :].reshape(width, 8, size).swapaxes(1, 2)
+        return cls.summed(words, counters.view(np.uint64)[:, :, 0])
+
     def packets(self, table: HashTable) -> pa.RecordBatch:
-        """One compressed row for each shard of the table."""
-        shards = table.shard_of(self.keys)
-        bounds = run_offsets(shards)
-        parts = (np.vstack([self.words[:, a:b], self.counters[:, a:b]]) for a, b in pairwise(bounds.tolist()))
-        packed = pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
-        return pa.record_batch({"shard": shards[bounds[:-1]], "size": np.diff(bounds), "packed": packed})
+        """One row for each shard of the table.
+
+        To compress well, equal first words are put side by side, and so are the equally high bytes of a counter.
+        """
+        shards, codec = table.shard_of(self.keys), pa.Codec("zstd", 3)
+        bounds, packed = run_offsets(shards), []
+        for start, stop in pairwise(bounds.tolist()):
+            order = start + np.argsort(self.words[0, start:stop])
+            planes = self.counters.take(order, axis=1)[:, :, None].view(np.uint8).swapaxes(1, 2)
+            packed.append(codec.compress(self.words.take(order, axis=1).tobytes() + planes.tobytes(), asbytes=True))
+        return pa.record_batch([shards[bounds[:-1]], np.diff(bounds), packed], _PACKETS)
 
     def shortened(self) -> _Counts:
         """What these n-grams add to the counters of their suffixes and of their contexts."""
@@ -184,23 +202,16 @@ class _Counts(NamedTuple):
 
 def _sum_and_store(packets: DataFrame, table: HashTable, lower: HashTable | None, length: int) -> DataFrame:
     """Write the table of the n-grams of ``length`` tokens, and return the packets for the ``lower`` order."""
-    height = length + table.width
 
     def reduce_shard(of_shard: pa.Table) -> pa.Table:
-        sizes = of_shard["size"].to_numpy()
-        records = np.empty((height, sizes.sum()), np.uint64)
-        for stop, size, packed in zip(np.cumsum(sizes), sizes, of_shard["packed"]):
-            if size:
-                unpacked = pa.decompress(packed.as_buffer(), 8 * height * size, "zstd")
-                records[:, stop - size : stop] = np.frombuffer(unpacked, np.uint64).reshape(height, size)
-        counts = _Counts.summed(records[:length], records[length:])
-        del records
+        counts = _Counts.of_packets(of_shard, length, table.width)
         table.write(of_shard["shard"][0].as_py(), counts.keys, counts.counters)
         return pa.table(counts.shortened().packets(lower)) if lower else of_shard[:0]
 
     # With an empty packet each, shards that no n-gram falls into get their file too.
-    empty = packets.sparkSession.range(table.shards).selectExpr("id", "0L", "CAST(NULL AS binary)")
-    return packets.union(empty).groupBy("shard").applyInArrow(reduce_shard, _PACKET_SCHEMA)
+    empty = packets.sparkSession.range(table.shards).selectExpr("int(id)", "0L", "CAST(NULL AS binary)")
+    dealt = packets.union(empty).repartitionById(min(table.shards, _MAX_TASKS), "shard")
+    return dealt.groupBy("shard").applyInArrow(reduce_shard, _PACKET_SCHEMA)
 
 
 def _count_statistics(spark: SparkSession, tables: Sequence[HashTable]) -> list[list[int]]:

@@ -28,12 +28,14 @@ COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": PREDICTION}
 # The memory per task for split histograms. It decides in which order nodes draw their features, so it is fixed.
 HISTOGRAM_MEGABYTES = 64
 
-# What a node takes of the application's heap while its tree grows.
+# What a node takes of the application's heap while its tree grows, and once it is finished.
 NODE_BYTES = 250
+FINISHED_NODE_BYTES = 130
 
 _BALANCED_ROWS = 25_000
 _MAX_PARTITION_ROWS = 250_000
 
+_next_in_line = threading.Lock()
 _room = threading.Condition()
 _shares_in_use: list[float] = []
 
@@ -85,7 +87,8 @@ def room_for(spark: SparkSession, nodes: int, tasks: int) -> Iterator[None]:
     local_tasks = min(tasks, context.defaultParallelism) if context.master.startswith("local") else 0
     needed = nodes * NODE_BYTES / 2 + local_tasks * HISTOGRAM_MEGABYTES * 2**20
     share = max(needed / memory, tasks / context.defaultParallelism)
-    with _room:
+    # Whoever is next holds up the others, or small fits would keep a large one waiting to the end.
+    with _next_in_line, _room:
         _room.wait_for(lambda: not _shares_in_use or math.fsum([*_shares_in_use, share]) <= 1)
         _shares_in_use.append(share)
     try:

@@ -23,7 +23,7 @@ from panelcast.folders import Location
 from panelcast.functions.literals import double
 from panelcast.limits import tree_memory
 from panelcast.models import mllib
-from panelcast.models.mllib import COLUMNS, NODE_BYTES, PREDICTION, VECTOR, tree_inputs
+from panelcast.models.mllib import COLUMNS, FINISHED_NODE_BYTES, PREDICTION, VECTOR, tree_inputs
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.regressor import Regressor
 from panelcast.operators.frames import add_columns, with_columns
@@ -219,4 +219,4 @@ def _details(recipe: Forest | BoostedTrees, features: Sequence[str], gains: np.n
 
 
 def _resident_nodes(spark: SparkSession) -> int:
-    return int(_MEMORY_SHARE * tree_memory(spark)) // NODE_BYTES
+    return int(_MEMORY_SHARE * tree_memory(spark)) // FINISHED_NODE_BYTES

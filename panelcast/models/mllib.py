@@ -32,7 +32,9 @@ HISTOGRAM_MEGABYTES = 64
 NODE_BYTES = 250
 FINISHED_NODE_BYTES = 130
 
-_BALANCED_ROWS = 25_000
+# The rows that a scan gets through in the time that one set of histograms costs. Shallow trees have few histograms.
+FOREST_BALANCE = 40_000
+BOOSTING_BALANCE = 15_000
 _MAX_PARTITION_ROWS = 250_000
 
 _next_in_line = threading.Lock()
@@ -45,17 +47,21 @@ def tree_inputs(features: Sequence[str]) -> list[str]:
     return [f"double(float({name}))" for name in features]
 
 
-def partitions_for(n_rows: int) -> int:
+def partitions_for(n_rows: int, balance: int) -> int:
     """More partitions shorten the scan, but each builds every histogram; their best number grows like a square root."""
-    return max(1, math.ceil(math.sqrt(n_rows / _BALANCED_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    return max(1, math.ceil(math.sqrt(n_rows / balance)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
-def lay_out(vectors: DataFrame, key: str, n_rows: int) -> DataFrame:
+def forest_partitions(n_rows: int) -> int:
+    return partitions_for(n_rows, FOREST_BALANCE)
+
+
+def lay_out(vectors: DataFrame, key: str, partitions: int) -> DataFrame:
     """Checkpoint rows in a layout that follows from the rows alone, which makes a seeded fit repeatable anywhere.
 
     Rows with similar labels tend to reach the same nodes, so in this order their histograms stay in the cache.
     """
-    return checkpoint(vectors.repartition(partitions_for(n_rows), key).sortWithinPartitions("y", key).drop(key))
+    return checkpoint(vectors.repartition(partitions, key).sortWithinPartitions("y", key).drop(key))
 
 
 def with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> DataFrame:

@@ -44,7 +44,7 @@ def train_vectors(data: TrainingData) -> DataFrame:
 
     def lay_out() -> DataFrame:
         vectors = _train_rows(data).select(ROW_ID, "y", feature_vector(tree_inputs(data.features)).alias(VECTOR))
-        return mllib.lay_out(vectors, ROW_ID, data.sizes.train)
+        return mllib.lay_out(vectors, ROW_ID, mllib.forest_partitions(data.sizes.train))
 
     return data.derived.get("train vectors", lay_out)
 
@@ -166,7 +166,7 @@ class Forest:
         room_per_tree = _resident_nodes(spark) / self.n_estimators
 
         def grow_and_save(forest: Forest) -> tuple[TreeGroup, np.ndarray]:
-            with mllib.room_for(spark, forest.max_nodes(n_rows), mllib.partitions_for(n_rows)):
+            with mllib.room_for(spark, forest.max_nodes(n_rows), mllib.forest_partitions(n_rows)):
                 model = forest.grow(vectors, len(data.features))
                 group = TreeGroup.saved(spark, model, forest.n_estimators / self.n_estimators)
                 stays = group.nodes <= room_per_tree * forest.n_estimators
@@ -201,7 +201,8 @@ class BoostedTrees:
             weightCol=mllib.WEIGHT,
             **COLUMNS,
         )
-        model = estimator.fit(mllib.lay_out(rows, ROW_ID, data.sizes.train))
+        partitions = mllib.partitions_for(data.sizes.train, mllib.BOOSTING_BALANCE)
+        model = estimator.fit(mllib.lay_out(rows, ROW_ID, partitions))
         group = TreeGroup.saved(rows.sparkSession, model, weight=1.0)
         # All rounds have the same weight, so their summed gains are in proportion to the error that they remove.
         details = _details(self, data.features, model.featureImportances.toArray()[:-1])

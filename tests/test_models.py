@@ -173,7 +173,7 @@ def test_features_per_split_and_draws():
 
 def test_a_forest_is_the_same_whatever_the_cores_partitions_and_memory(spark, curated, matrix, monkeypatch):
     recipe = Forest(n_estimators=50, max_depth=4, max_features="sqrt")
-    monkeypatch.setattr(mllib, "_BALANCED_ROWS", 500)
+    monkeypatch.setattr(mllib, "FOREST_BALANCE", 500)
 
     def fit_and_predict(table):
         data = prepare(table)

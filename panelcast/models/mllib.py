@@ -25,12 +25,10 @@ PREDICTION = "_prediction"
 WEIGHT = "_weight"
 COLUMNS = {"featuresCol": VECTOR, "labelCol": "y", "predictionCol": PREDICTION}
 
-# The memory per task for split histograms. It decides in which order nodes draw their features, so it is fixed.
-HISTOGRAM_MEGABYTES = 64
-
 # What a node takes of the application's heap while its tree grows, and once it is finished.
 NODE_BYTES = 250
 FINISHED_NODE_BYTES = 130
+_HISTOGRAM_SLACK = 1.2
 
 # The rows that a scan gets through in the time that one set of histograms costs. Shallow trees have few histograms.
 FOREST_BALANCE = 40_000
@@ -47,6 +45,11 @@ def tree_inputs(features: Sequence[str]) -> list[str]:
     return [f"double(float({name}))" for name in features]
 
 
+def histogram_megabytes(features_per_split: int) -> int:
+    """Memory per task for split histograms. It decides in which order nodes draw features, so the heap has no say."""
+    return min(max(64, 8 * features_per_split), 128)
+
+
 def partitions_for(n_rows: int, balance: int) -> int:
     """More partitions shorten the scan, but each builds every histogram; their best number grows like a square root."""
     return max(1, math.ceil(math.sqrt(n_rows / balance)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
@@ -84,14 +87,14 @@ def with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> DataFra
 
 
 @contextmanager
-def room_for(spark: SparkSession, nodes: int, tasks: int) -> Iterator[None]:
+def room_for(spark: SparkSession, nodes: int, tasks: int, features_per_split: int) -> Iterator[None]:
     """Wait until the cores and the memory for a fit of up to ``nodes`` are free. All forests share them."""
     context, memory = spark.sparkContext, tree_memory(spark)
     if nodes * NODE_BYTES > memory:
         raise MemoryError(f"A group of trees may need {nodes * NODE_BYTES} bytes, but {memory} are set aside for trees")
     # Trees reach about half of the size that their settings allow. In local mode the histograms lie in the same heap.
     local_tasks = min(tasks, context.defaultParallelism) if context.master.startswith("local") else 0
-    needed = nodes * NODE_BYTES / 2 + local_tasks * HISTOGRAM_MEGABYTES * 2**20
+    needed = nodes * NODE_BYTES / 2 + local_tasks * _HISTOGRAM_SLACK * histogram_megabytes(features_per_split) * 2**20
     share = max(needed / memory, tasks / context.defaultParallelism)
     # Whoever is next holds up the others, or small fits would keep a large one waiting to the end.
     with _next_in_line, _room:

@@ -148,9 +148,9 @@ def _validate_family(family: Sequence[Forest], data: TrainingData, fold: Fold) -
         return checkpoint(train.select("ord", "y", feature_vector(mllib.tree_inputs(data.features)).alias(VECTOR)))
 
     spark, batches, n_rows = data.table.sparkSession, covering_forests(family), fold.test_start
-    partitions = mllib.forest_partitions(n_rows)
+    partitions, per_split = mllib.forest_partitions(n_rows), family[0].features_per_split(len(data.features))
     numbered = data.derived.get("numbered vectors", number_rows)
     train = data.derived.get(fold, lambda: mllib.lay_out(numbered.where(fold.is_train), "ord", partitions))
-    with mllib.room_for(spark, sum(batch.max_nodes(n_rows) for batch in batches), partitions):
+    with mllib.room_for(spark, sum(batch.max_nodes(n_rows) for batch in batches), partitions, per_split):
         nodes = tree_nodes(spark, [batch.grow(train, len(data.features)) for batch in batches])
         return nested_errors(nodes, family, numbered.where(fold.is_test))

@@ -155,7 +155,7 @@ class Forest:
             bootstrap=self.bootstrap,
             seed=self.seed,
             cacheNodeIds=True,
-            maxMemoryInMB=mllib.HISTOGRAM_MEGABYTES,
+            maxMemoryInMB=mllib.histogram_megabytes(self.features_per_split(n_features)),
             **COLUMNS,
         )
         return estimator.fit(vectors)
@@ -164,9 +164,10 @@ class Forest:
         """Grow every group on all train rows. If one group might not fit into memory, stop with an error."""
         spark, vectors, n_rows = data.table.sparkSession, train_vectors(data), data.sizes.train
         room_per_tree = _resident_nodes(spark) / self.n_estimators
+        per_split = self.features_per_split(len(data.features))
 
         def grow_and_save(forest: Forest) -> tuple[TreeGroup, np.ndarray]:
-            with mllib.room_for(spark, forest.max_nodes(n_rows), mllib.forest_partitions(n_rows)):
+            with mllib.room_for(spark, forest.max_nodes(n_rows), mllib.forest_partitions(n_rows), per_split):
                 model = forest.grow(vectors, len(data.features))
                 group = TreeGroup.saved(spark, model, forest.n_estimators / self.n_estimators)
                 stays = group.nodes <= room_per_tree * forest.n_estimators

@@ -30,6 +30,7 @@ from panelcast.llm.frames import (
     with_fields,
     with_private_key,
 )
+from panelcast.llm.salting import salted_join
 from panelcast.llm.shingles import SIGNATURE_LENGTH, SKETCH_SCHEMA, sketch
 from panelcast.llm.tiles import CANDIDATE_SCHEMA, LINK_SCHEMA, screen, verify
 from panelcast.operators.frames import stack
@@ -78,7 +79,7 @@ class ChosenPathJoin:
         """Keep, unchanged, the row with the lowest id of each of the :meth:`classes`; of repeated rows, one."""
         keyed, key = with_private_key(docs)
         leaders = self._classify(docs).where(F.col("leader") == F.struct(*ROW_KEY)).select(*ROW_KEY).toDF(*key)
-        return keyed.join(leaders, key, "left_semi").dropDuplicates(key).drop(*key)
+        return keyed.dropDuplicates(key).join(leaders, key, "left_semi").drop(*key)
 
     def runs_needed(self, depth: int) -> int:
         """The fewest runs in which a pair at the threshold stays together for ``depth`` splits with the recall."""
@@ -117,9 +118,10 @@ class ChosenPathJoin:
             .join(connected_components(found.select("node", "root")), "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
         )
-        leaders = stored(related.groupBy("root").agg(F.min("first").alias("leader")))
+        leaders = stored(related.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("members")))
+        led = salted_join(related, leaders, "root", "node", sizes=leaders.drop("leader"))
         # A node's result is repeated for each salt that its copies have, so that they need not meet in one task.
-        salted = related.join(leaders, "root").select("digest", F.explode("salts").alias("salt"), "leader", "n_links")
+        salted = led.select("digest", F.explode("salts").alias("salt"), "leader", "n_links")
         return rows.join(salted, ["digest", "salt"], "left").select(
             *ROW_KEY, F.coalesce("leader", own_key).alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
         )
@@ -141,15 +143,17 @@ class ChosenPathJoin:
         while True:
             members = self._split(frontier)
             buckets = stored(members.groupBy("path").agg(*measures).where("members > 1"))
-            placed = stored(members.drop("size").join(buckets, "path"))
+            join_by_path = partial(salted_join, key="path", spread_by="node", sizes=buckets.select("path", "members"))
+            placed = stored(join_by_path(members.drop("size"), buckets))
             if buckets.where(~is_small).isEmpty():
                 yield placed.select(*leaf)
                 return
             large = stored(placed.where(~is_small).join(nodes.select("node", "size", "signature"), "node"))
             similarities = large.groupBy("path").agg(_mean_similarity().alias("mean"))
             dense = stored(similarities.where(F.col("mean") >= _DENSE_SHARE * self.threshold))
-            yield stack(part.select(*leaf) for part in (placed.where(is_small), large.join(dense, "path", "left_semi")))
-            frontier = large.join(dense, "path", "left_anti")
+            ended = placed.where(is_small), join_by_path(large, dense, how="left_semi")
+            yield stack(part.select(*leaf) for part in ended)
+            frontier = join_by_path(large, dense, how="left_anti")
 
     def _split(self, members: DataFrame) -> DataFrame:
         """Extend each path by the member's shingle in every place that the path samples."""

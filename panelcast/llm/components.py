@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import stored
+from panelcast.llm.salting import salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Take pairs of node numbers, and return ``node`` and ``root``, the lowest node that it is connected to.
 
     Roots themselves get no row. Neighbours are never gathered into lists: each step is a pre-aggregated minimum and a
-    join, and the number of rounds grows only with the logarithm of a component's size.
+    salted join, and the number of rounds grows only with the logarithm of a component's size.
     """
     edges = edges.toDF("node", "root")
     edges = stored(_edges(edges, F.greatest("node", "root"), F.least("node", "root")).distinct())
@@ -22,13 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to its lowest one."""
     lowest = stored(edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
-    return _edges(edges.join(lowest, "root", "left"), "node", F.coalesce("lowest", "root"))
+    return _edges(salted_join(edges, lowest, "root", "node", "left"), "node", F.coalesce("lowest", "root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    lowest = stored(edges.groupBy("node").agg(F.min("root").alias("lowest")))
-    return _edges(edges.join(lowest, "node"), "root", "lowest").union(lowest)
+    by_node = stored(edges.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
+    lowest, degrees = by_node.drop("degree"), by_node.drop("lowest")
+    return _edges(salted_join(edges, lowest, "node", "root", sizes=degrees), "root", "lowest").union(lowest)
 
 
 def _are_stars(edges: DataFrame) -> bool:

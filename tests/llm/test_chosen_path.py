@@ -8,8 +8,9 @@ import pytest
 from panelcast.llm import jobs
 from panelcast.llm.chosen_path import ChosenPathJoin
 from panelcast.llm.components import connected_components
+from panelcast.llm.salting import UNSALTED_ROWS
 from tests.llm.corpus import awkward_rows, documents, edited, in_any_order, prose, with_clashes
-from tests.support import read_rows, supplied
+from tests.support import read_rows, settings, supplied
 
 
 def shingles(text):
@@ -36,6 +37,12 @@ def at_the_threshold(seed):
     return " ".join(words[:49]), " ".join(words[5:])
 
 
+@pytest.fixture
+def salting_early(spark):
+    with settings(spark, {UNSALTED_ROWS.setting: 20}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def rows():
     chain = [prose(300, 20)]
@@ -59,7 +66,7 @@ def test_one_row_of_each_class_stays(spark, rows):
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order(leaders)
 
 
-def test_hot_groups_are_split_or_tiled_and_every_link_counts_once(spark):
+def test_hot_groups_are_split_or_tiled_and_every_link_counts_once(spark, salting_early):
     base, passage = prose(150, 30), prose(12, 31)
     near_copies = [edited(base, 1 + number % 2, number) for number in range(70)]
     sharing = [f"{passage} {prose(50, 100 + number)}" for number in range(120)]
@@ -81,7 +88,7 @@ def test_deeper_paths_and_higher_targets_take_more_runs():
         ChosenPathJoin(recall=1)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star(spark, salting_early):
     chain = random.Random(0).sample(range(24), 24)
     edges = spark.createDataFrame([*pairwise(chain), *((200, leaf) for leaf in range(100, 130)), (7, 7), (300, 300)])
     expected = {**dict.fromkeys(range(1, 24), 0), **dict.fromkeys([*range(101, 130), 200], 100)}

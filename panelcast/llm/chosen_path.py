@@ -6,7 +6,8 @@ a sampled place go on together. Buckets that are small, or so alike that splitti
 brute force, in tiles of bounded size. Runs are repeated until a pair at the threshold is found with the target recall.
 
 Pairs are never rows. Each is judged in the first bucket that its nodes share, first by signature and then exactly, and
-a tile reports one row per node: its number of links and the lowest node that they lead to.
+a tile reports one row per node: its number of links and the lowest node that they lead to. Most pairs of a crowded
+bucket need no comparison at all, because they lie in one clique (see ``cliques``).
 """
 
 import math
@@ -19,6 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.cliques import clique_links, find_cliques
 from panelcast.llm.components import connected_components
 from panelcast.llm.frames import (
     NULL_ID,
@@ -49,7 +51,7 @@ _COPY_SALTS = 1024
 class ChosenPathJoin:
     """Links documents whose sets of ``words``-word shingles have a Jaccard similarity of at least ``threshold``.
 
-    Every link is verified on the whole texts, and each true one is found with a probability of at least ``recall``.
+    Every link is proved on the whole texts, and each true one is found with a probability of at least ``recall``.
     Buckets of up to ``bucket_limit`` nodes count as small, and a tile compares two blocks of about ``block_nodes``.
     """
 
@@ -108,7 +110,7 @@ class ChosenPathJoin:
         )
         nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        found = stored(self._compare(self._leaves(nodes), nodes, texts))
+        found = stored(self._links(nodes, texts))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         related = stored(
             nodes.select("node", "digest", "copies", "first", "salts")
@@ -126,6 +128,20 @@ class ChosenPathJoin:
             *ROW_KEY, F.coalesce("leader", own_key).alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
         )
 
+    def _links(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """Rows of ``LINK_SCHEMA``, several per node, in which every link is counted once at each of its ends."""
+        leaves, is_small = self._leaves(nodes), F.col("members") <= self.bucket_limit
+        seats = leaves.where(is_small).selectExpr(
+            "path", "node", "pmod(xxhash64(node), blocks) AS block", "blocks AS reach", "bigint(NULL) AS clique"
+        )
+        crowded = leaves.where(~is_small).select("path", "node")
+        if crowded.count() == 0:
+            return self._compare(seats, nodes, texts)
+        cliques = find_cliques(crowded, stored(_spell(crowded, nodes, texts)), self.words, self.threshold)
+        members = crowded.join(nodes.select("node", "size"), "node").join(cliques, "node", "left")
+        compared = self._compare(seats.unionByName(self._seat_around_core(stored(members))), nodes, texts)
+        return compared.unionByName(clique_links(cliques))
+
     def _leaves(self, nodes: DataFrame) -> DataFrame:
         """Do runs, many at a time, until there are enough for the deepest path that any of them took."""
         leaves, done, depth = [], 0, _PLANNED_DEPTH
@@ -137,9 +153,8 @@ class ChosenPathJoin:
 
     def _descend(self, frontier: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
         """Split buckets level by level. For each level, yield the members of the buckets that end there."""
-        blocks = F.ceil(F.greatest(F.count("*") / self.block_nodes, F.sum("size") / _BLOCK_SHINGLES))
-        measures = F.count("*").alias("members"), F.least(blocks, F.count("*")).alias("blocks")
-        is_small, leaf = F.col("members") <= self.bucket_limit, ("path", "node", "blocks")
+        measures = F.count("*").alias("members"), self._blocks(F.count("*"), F.sum("size")).alias("blocks")
+        is_small, leaf = F.col("members") <= self.bucket_limit, ("path", "node", "members", "blocks")
         while True:
             members = self._split(frontier)
             buckets = stored(members.groupBy("path").agg(*measures).where("members > 1"))
@@ -163,26 +178,55 @@ class ChosenPathJoin:
         drawn = members.selectExpr("path", "node", "size", "signature", f"explode(sequence(1, {draws})) AS draw")
         return drawn.selectExpr(f"xxhash64(path, draw, {shingle}) AS path", "node", "size")
 
-    def _compare(self, leaves: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """Screen every tile by signatures, then fetch the texts of the nodes that may have a link and verify them."""
-        own_block = F.pmod(F.xxhash64("node"), F.col("leaf.blocks"))
+    def _blocks(self, members: Column, shingles: Column) -> Column:
+        """How many blocks so many nodes with so many shingles need."""
+        return F.least(F.ceil(F.greatest(members / self.block_nodes, shingles / _BLOCK_SHINGLES)), members)
+
+    def _seat_around_core(self, members: DataFrame) -> DataFrame:
+        """Put each bucket's largest clique, its core, into the last blocks, which meet only the blocks before them."""
+        parts = members.groupBy("path", "clique").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        core = F.expr("max(struct(nvl2(clique, n, 0) AS n, nvl2(clique, size, 0) AS size, clique)) AS core")
+        totals = parts.groupBy("path").agg(F.sum("n").alias("n"), F.sum("size").alias("shingles"), core)
+        blocks = {
+            "inner": self._blocks(F.col("core.n"), F.col("core.size")),
+            "outer": self._blocks(F.expr("n - core.n"), F.expr("shingles - core.size")),
+        }
+        buckets, in_core = stored(totals.withColumns(blocks)), F.col("clique") == F.col("core.clique")
+        draw, inner, outer = F.xxhash64("node"), F.col("inner"), F.col("outer")
+        block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        reach = F.when(in_core, outer).otherwise(outer + inner)
+        seated = salted_join(members, buckets, "path", "node", sizes=buckets.select("path", "n"))
+        return seated.select("path", "node", block.alias("block"), reach.alias("reach"), "clique")
+
+    def _compare(self, seats: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """Screen every tile by signatures, then fetch the texts of the nodes that may have a link and verify them.
+
+        A seat puts a node into a ``block`` of a bucket and has it meet the first ``reach`` blocks there. Its ``clique``
+        counts as a bucket before all others, so pairs within a clique are left out.
+        """
+        earlier = F.filter("leaves.path", lambda path: path < F.col("leaf.path"))
         tile = F.xxhash64("leaf.path", F.least("block", "other"), F.greatest("block", "other"))
         tiles = (
-            leaves.groupBy("node")
-            .agg(F.collect_list(F.struct("path", "blocks")).alias("leaves"))
+            seats.groupBy("node")
+            .agg(F.collect_list(F.struct("path", "block", "reach")).alias("leaves"), F.max("clique").alias("clique"))
             .join(nodes.select("node", "signature"), "node")
             .withColumn("leaf", F.explode("leaves"))
-            .withColumn("block", own_block)
-            .withColumn("earlier", F.filter("leaves.path", lambda path: path < F.col("leaf.path")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
+            .where("leaf.reach > 0")
+            .withColumn("block", F.col("leaf.block"))
+            .withColumn("earlier", F.nvl2("clique", F.array_append(earlier, F.col("clique")), earlier))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.reach") - 1)))
             .select(tile.alias("tile"), "node", "block", "other", "signature", "earlier")
         )
         least = int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) * _SCREEN_MISS_SHARE))
         candidates = stored(map_groups(tiles, "tile", partial(screen, min_agreement=least), CANDIDATE_SCHEMA))
-        wanted = nodes.join(candidates.select("node").distinct(), "node").select("node", "copies", "first.*")
-        spelled = texts.join(wanted, list(ROW_KEY)).drop(*ROW_KEY).dropDuplicates(["node"])
         exact = partial(verify, words=self.words, threshold=self.threshold)
-        return map_groups(candidates.join(spelled, "node"), "tile", exact, LINK_SCHEMA)
+        return map_groups(candidates.join(_spell(candidates, nodes, texts), "node"), "tile", exact, LINK_SCHEMA)
+
+
+def _spell(wanted: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node that occurs among the wanted rows, once, with its ``copies`` and the ``text`` of the first of them."""
+    chosen = nodes.join(wanted.select("node").distinct(), "node").select("node", "copies", "first.*")
+    return texts.join(chosen, list(ROW_KEY)).drop(*ROW_KEY).dropDuplicates(["node"])
 
 
 def _mean_similarity() -> Column:

@@ -46,6 +46,13 @@ def sketch(texts: pa.Array, words: int) -> pa.StructArray:
     return pa.record_batch(columns).to_struct_array()
 
 
+def similarities(texts: pa.Array, others: pa.Array, words: int) -> np.ndarray:
+    """The Jaccard similarity of each text to its counterpart. Every text must have a word."""
+    left, right = shingle_sets(texts, words), shingle_sets(others, words)
+    shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(left, right)])
+    return shared / (left.lengths + right.lengths - shared)
+
+
 def overlaps(sets: Ragged) -> np.ndarray:
     """The number of 64-bit values that each two different sets share, as products of incidence matrices."""
     order = hash_order(sets.values.view(np.uint64))

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import chosen_path, jobs
 from panelcast.llm.chosen_path import ChosenPathJoin
 from panelcast.llm.components import connected_components
 from panelcast.llm.salting import UNSALTED_ROWS
@@ -75,6 +75,25 @@ def test_hot_groups_are_split_or_tiled_and_every_link_counts_once(spark, salting
     assert sorted(found.collect()) == by_brute_force(rows)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, salting_early, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("A tile of a clique was verified")
+
+    monkeypatch.setattr(chosen_path, "verify", refuse)
+    page = prose(150, 40)
+    docs = documents(spark, [f"{page} visit {number // 2}" for number in range(10_000)])
+    assert ChosenPathJoin().classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, 9_999, 10_000)]
+
+
+def test_links_within_between_and_around_cliques_count_once(spark, salting_early):
+    first = prose(300, 41)
+    bases = first, edited(first, 5, 42), prose(200, 43)
+    texts = [edited(base, number % 6, number) for base in bases for number in range(60)]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    found = ChosenPathJoin(recall=0.999999, bucket_limit=24, block_nodes=10).classes(documents(spark, rows))
+    assert sorted(found.collect()) == by_brute_force(rows)
+
+
 @pytest.mark.parametrize("recall", [0.5, 0.99])
 def test_pairs_at_the_threshold_are_found_with_the_target_recall(spark, recall):
     docs = documents(spark, [text for seed in range(500) for text in at_the_threshold(seed)])

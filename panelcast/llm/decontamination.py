@@ -24,6 +24,7 @@ from panelcast.llm.frames import (
     stored,
     with_private_key,
 )
+from panelcast.llm.salting import salted_join
 from panelcast.llm.templates import WORD, Canonicaliser, HashFilter, Template
 
 _WINDOW_SCHEMA = f"{ROW_KEY_SCHEMA}, hash long, position int, width int, n_tokens int, slots array<long>"
@@ -39,7 +40,8 @@ class TemplateMatcher:
     nothing. ``min_consistency`` is the number of distinct slot values on the poorer side, divided by the number of
     distinct pairs of item value and document value; a one-to-one substitution gives 1.
 
-    The benchmark has ``item_id`` and ``text``, and may be of any size: only bitmaps of fixed size go to all tasks.
+    The benchmark has ``item_id`` and ``text``, and may be of any size: only bitmaps of fixed size go to all tasks. The
+    windows of an item that a large share of the documents quote are salted.
     """
 
     window: int = 8
@@ -55,11 +57,12 @@ class TemplateMatcher:
         sought = stored(items.mapInArrow(partial(_item_windows, **rules, window=self.window), _WINDOW_SCHEMA))
         widths = [width for (width,) in sought.select("width").distinct().collect()]
         search = partial(_document_windows, **rules, widths=widths, sought=HashFilter.of(sought.select("hash")))
-        seen = keyed_texts(docs).mapInArrow(search, _WINDOW_SCHEMA)
+        seen = stored(keyed_texts(docs).mapInArrow(search, _WINDOW_SCHEMA).distinct())
 
-        of_items = sought.toDF("item_id", "item_hash", "hash", "item_position", "width", "item_tokens", "item_slots")
+        renamed = "item_id", "item_hash", "hash", "item_position", "item_width", "item_tokens", "item_slots"
         alignments = (
-            seen.join(of_items, ["hash", "width"])
+            salted_join(seen, sought.toDF(*renamed), "hash", F.struct(*ROW_KEY))
+            .where("width = item_width")
             .groupBy(*ROW_KEY, *_ITEM, F.col("position") - F.col("item_position"))
             .agg(
                 _union(F.expr("sequence(item_position, item_position + width - 1)")).alias("covered"),

@@ -1,6 +1,6 @@
-"""Joins to a table with one row per key, for keys of which a single one may hold a large share of all rows."""
+"""Joins in which a single key may hold a large share of the rows on one side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.limits import Limit
@@ -14,9 +14,14 @@ _SALTS = 1024
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on a long ``key``, with the rows of hot keys dealt out by a hash of their column ``spread_by``.
+    """Join on a long ``key``, with the rows of hot keys dealt out by a hash of ``spread_by``.
 
     The 1,024 commonest keys get 1,024 salts each, so no key brings a task more than a thousandth of the rows. ``sizes``
     has the keys and their numbers of rows; without it they are counted here. ``how`` must not keep rows of ``table``

@@ -61,6 +61,12 @@ def test_awkward_rows_stay_unless_they_hold_an_item_and_no_match_crosses_rows(sp
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order(clean)
 
 
+def test_an_item_that_half_of_a_corpus_quotes(spark, benchmark):
+    docs = documents(spark, [ITEMS[1] if number % 2 else prose(9, number) for number in range(100, 10_100)])
+    flags = TemplateMatcher().flag(docs, benchmark).selectExpr("doc_id % 2 AS is_odd", "item_ids")
+    assert sorted(flags.groupBy(flags.columns).count().collect()) == [(0, [], 5_000), (1, [1], 5_000)]
+
+
 def test_empty_tables(spark, benchmark):
     assert TemplateMatcher().flag(documents(spark, []), benchmark).collect() == []
     clean = TemplateMatcher().flag(documents(spark, [ORIGINAL, None]), documents(spark, [], "item_id"))

@@ -6,8 +6,8 @@ a sampled place go on together. Buckets that are small, or so alike that splitti
 brute force, in tiles of bounded size. Runs are repeated until a pair at the threshold is found with the target recall.
 
 Pairs are never rows. Each is judged in the first bucket that its nodes share, first by signature and then exactly, and
-a tile reports one row per node: its number of links and the lowest node that they lead to. Most pairs of a crowded
-bucket need no comparison at all, because they lie in one clique (see ``cliques``).
+a tile reports one row per node: its number of links and the lowest node that they lead to. In a crowded bucket, the
+pairs that lie in one clique need no comparison at all (see ``cliques``).
 """
 
 import math

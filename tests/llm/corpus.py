@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their results or on the way there.
 CLASHING = """row_id text_hash score lang_pred fingerprint shard slot count ids decoded n_tokens hash position coverage
 contaminated kept removed edges anchor copies x y fold predicted node root path size digest class_id n_links held_out
-host cohort n gram rate""".split()
+host cohort n gram rate clique members similarity""".split()
 
 
 def prose(n_words: int, seed: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:

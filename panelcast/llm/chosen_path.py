@@ -53,6 +53,7 @@ class ChosenPathJoin:
 
     Every link is proved on the whole texts, and each true one is found with a probability of at least ``recall``.
     Buckets of up to ``bucket_limit`` nodes count as small, and a tile compares two blocks of about ``block_nodes``.
+    Finding cliques takes several more jobs, so it is kept for buckets of over ``clique_limit`` nodes.
     """
 
     words: int = 5
@@ -60,6 +61,7 @@ class ChosenPathJoin:
     recall: float = 0.999
     bucket_limit: int = 2048
     block_nodes: int = 512
+    clique_limit: int = 8192
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -130,11 +132,11 @@ class ChosenPathJoin:
 
     def _links(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """Rows of ``LINK_SCHEMA``, several per node, in which every link is counted once at each of its ends."""
-        leaves, is_small = self._leaves(nodes), F.col("members") <= self.bucket_limit
-        seats = leaves.where(is_small).selectExpr(
+        leaves, is_crowded = self._leaves(nodes), F.col("members") > self.clique_limit
+        seats = leaves.where(~is_crowded).selectExpr(
             "path", "node", "pmod(xxhash64(node), blocks) AS block", "blocks AS reach", "bigint(NULL) AS clique"
         )
-        crowded = leaves.where(~is_small).select("path", "node")
+        crowded = leaves.where(is_crowded).select("path", "node")
         if crowded.count() == 0:
             return self._compare(seats, nodes, texts)
         cliques = find_cliques(crowded, stored(_spell(crowded, nodes, texts)), self.words, self.threshold)

@@ -81,8 +81,8 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, sa
 
     monkeypatch.setattr(chosen_path, "verify", refuse)
     page = prose(150, 40)
-    docs = documents(spark, [f"{page} visit {number // 2}" for number in range(10_000)])
-    assert ChosenPathJoin().classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, 9_999, 10_000)]
+    docs = documents(spark, [f"{page} visit {number // 2}" for number in range(20_000)])
+    assert ChosenPathJoin().classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
 
 
 def test_links_within_between_and_around_cliques_count_once(spark, salting_early):
@@ -90,8 +90,8 @@ def test_links_within_between_and_around_cliques_count_once(spark, salting_early
     bases = first, edited(first, 5, 42), prose(200, 43)
     texts = [edited(base, number % 6, number) for base in bases for number in range(60)]
     rows = list(enumerate([*texts, *texts[::7]]))
-    found = ChosenPathJoin(recall=0.999999, bucket_limit=24, block_nodes=10).classes(documents(spark, rows))
-    assert sorted(found.collect()) == by_brute_force(rows)
+    join = ChosenPathJoin(recall=0.999999, bucket_limit=24, block_nodes=10, clique_limit=60)
+    assert sorted(join.classes(documents(spark, rows)).collect()) == by_brute_force(rows)
 
 
 @pytest.mark.parametrize("recall", [0.5, 0.99])

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from statistics import fmean
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import block_bounds, byte_lengths
 from panelcast.llm.dom import PROSE, TEXT, Node, parse
 from panelcast.llm.frames import text_or_empty
+from panelcast.llm.tree_matching import Shape, TreeMatcher
 from panelcast.operators.lookup import attach
 
 # A block is constant if this share of the pages that have its slot show it there, and at least two do.
@@ -36,10 +37,6 @@ DOMINANT_SHARE = 0.6
 MENU_LINK_SHARE = 0.8
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-# Longer lists of children are matched stretch by stretch, which keeps the cost linear in their length.
-_CHILDREN_AT_ONCE = 32
-
-_Matching = tuple[int, tuple[tuple["Slot", Node], ...]]
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: int = 2**23) -> DataFrame:
@@ -105,23 +102,30 @@ class Slot:
     def is_menu(self) -> bool:
         return self.link_characters > MENU_LINK_SHARE * self.characters
 
+    def walk(self) -> Iterator[Slot]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
 
-def simple_tree_matching(slot: Slot, node: Node) -> _Matching:
+def simple_tree_matching(wrapper: Slot, root: Node) -> dict[Node, Slot]:
     """The heaviest matching that keeps labels, ancestry and order. A pair weighs 1, or 2 if its text is the same."""
-    if slot.label != node.label:
-        return 0, ()
-    weight, pairs = 1 + (slot.example in node.blocks[:1]), [(slot, node)]
-    for slots, nodes in zip(batched(slot.children, _CHILDREN_AT_ONCE), batched(node.children, _CHILDREN_AT_ONCE)):
-        best: list[_Matching] = [(0, ())] * (len(nodes) + 1)
-        for child_slot in slots:
-            above, best = best, [(0, ())]
-            for column, child in enumerate(nodes):
-                gain, matched = simple_tree_matching(child_slot, child)
-                paired = above[column][0] + gain, above[column][1] + matched
-                best.append(max(above[column + 1], best[column], paired, key=itemgetter(0)))
-        weight += best[-1][0]
-        pairs += best[-1][1]
-    return weight, tuple(pairs)
+    examples = {slot: slot.example for slot in wrapper.walk()}
+    first_blocks = {node: next(iter(node.blocks), None) for node in root.walk()}
+    # A text that only one side has adds no weight, and without such texts most paragraphs have the same shape.
+    shared = set(examples.values()).intersection(first_blocks.values())
+    matcher = TreeMatcher()
+    shapes: dict[Slot | Node, Shape] = {}
+    for tree, text in reversed((examples | first_blocks).items()):
+        children = tuple(shapes[child] for child in tree.children)
+        shapes[tree] = matcher.shape(tree.label, text if text in shared else None, children)
+
+    def pairs(slot: Slot, node: Node) -> Iterator[tuple[Node, Slot]]:
+        yield node, slot
+        for row, column in matcher.align(shapes[slot].children, shapes[node].children):
+            yield from pairs(slot.children[row], node.children[column])
+
+    return dict(pairs(wrapper, root)) if wrapper.label == root.label else {}
 
 
 @dataclass(frozen=True)
@@ -135,7 +139,7 @@ class AlignedPage:
     @classmethod
     def of(cls, root: Node, wrapper: Slot) -> AlignedPage:
         """Align a page with the wrapper, which gets a new slot for each node that matches none."""
-        slots = {node: slot for slot, node in simple_tree_matching(wrapper, root)[1]}
+        slots = simple_tree_matching(wrapper, root)
         for parent in root.walk():
             siblings, position = slots[parent].children, 0
             for node in parent.children:

@@ -1,14 +1,16 @@
 """Main texts of generated sites. All pages are made up for the tests, and some are broken on purpose."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm import jobs
-from panelcast.llm.wrappers import extract_main_text, extract_together
+from panelcast.llm import jobs, tree_matching
+from panelcast.llm.dom import parse
+from panelcast.llm.wrappers import AlignedPage, Slot, extract_main_text, extract_together, simple_tree_matching
 from tests.llm.corpus import in_any_order, prose, with_clashes
 from tests.support import read_rows, supplied
 
@@ -69,6 +71,49 @@ def test_a_line_inside_the_articles_goes_only_if_many_pages_have_it():
     assert extract_together(pages) == ["\n\n".join(article(number)) for number in range(1, 7)]
 
 
+@pytest.mark.parametrize("paragraph", ['<p class="text">{}</p>', "<div>{}</div>"])
+@pytest.mark.parametrize("lengths", [(5, 20, 33, 64, 100), (100, 64, 33, 20, 5), (31, 100, 5, 32, 70, 12)])
+def test_a_constant_line_goes_after_any_number_of_paragraphs(paragraph, lengths):
+    articles = [[prose(20, 1000 * length + part) for part in range(length)] for length in lengths]
+    bodies = ["".join(map(paragraph.format, blocks)) for blocks in articles]
+    pages = [f"<article>{body}<div>Please support our work</div></article>" for body in bodies]
+    assert [text.split("\n\n") for text in extract_together(pages)] == articles
+
+
+def random_markup(draw, width):
+    parts = []
+    for _ in range(draw.randint(width // 3, width)):
+        inner = random_markup(draw, 3) if draw.random() < 0.3 else f"t{int(draw.paretovariate(0.4))}"
+        parts.append(f"<div class={draw.choice('aab')}>{inner}</div>")
+    return "".join(parts)
+
+
+def textbook_weight(slot, node):
+    if slot.label != node.label:
+        return 0
+    best = [0] * (len(node.children) + 1)
+    for child_slot in slot.children:
+        above, best = best, [0]
+        for column, child in enumerate(node.children):
+            best.append(max(above[column + 1], best[column], above[column] + textbook_weight(child_slot, child)))
+    return 1 + (slot.example in node.blocks[:1]) + best[-1]
+
+
+@pytest.mark.parametrize("kept_cells", [0, 2**22], ids=["rows computed again", "whole table"])
+@pytest.mark.parametrize("seed", range(5))
+def test_the_matching_keeps_order_and_is_as_heavy_as_the_textbook_one(monkeypatch, seed, kept_cells):
+    monkeypatch.setattr(tree_matching, "_KEPT_CELLS", kept_cells)
+    draw, wrapper = random.Random(seed), Slot(parse("").label)
+    for root in (parse(random_markup(draw, 100)) for _ in range(5)):
+        slots = simple_tree_matching(wrapper, root)
+        weight = sum(1 + (slot.example in node.blocks[:1]) for node, slot in slots.items())
+        assert weight == textbook_weight(wrapper, root)
+        for node, slot in slots.items():
+            positions = [slot.children.index(slots[child]) for child in node.children if child in slots]
+            assert slot.label == node.label and positions == sorted(set(positions))
+        AlignedPage.of(root, wrapper)
+
+
 def test_copies_and_versions_of_one_article_are_no_template():
     versions = [[*article(1), f"Edit {number % 5}"] for number in range(20)]
     pages = [f"<nav>{number}</nav><article>{paragraphs(blocks)}</article>" for number, blocks in enumerate(versions)]

@@ -1,8 +1,8 @@
 """Random search over forest settings, validated on folds that only ever train on earlier rows.
 
-A forest contains smaller ones: its first n trees, read down to depth d and not past a node of under s rows, are a
-forest of n trees, depth d and minimum split s. Draws that differ only in these three settings therefore share their
-trees, which saves two thirds of the fitting.
+A forest contains smaller ones: its first n trees, read down to depth d, are a forest of n trees and depth d. Draws
+with the same leaf minimum and features per split therefore share their trees. That leaf minimum includes what the
+minimum split asks for, as it does when the winner is refitted.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def cross_validate(candidates: Sequence[Forest], data: TrainingData, n_folds: in
     families = defaultdict(list)
     for forest in candidates:
         per_split = forest.features_per_split(len(data.features))
-        families[per_split, forest.min_samples_leaf, forest.bootstrap, forest.seed].append(forest)
+        families[per_split, forest.leaf_minimum, forest.bootstrap, forest.seed].append(forest)
 
     # The costliest fits start first, so that none of them is left running alone at the end.
     work = sorted(itertools.product(families, folds), key=lambda job: -job[1].test_start * job[0][0] / job[0][1])
@@ -86,11 +86,11 @@ def cross_validate(candidates: Sequence[Forest], data: TrainingData, n_folds: in
 
 def covering_forests(family: Sequence[Forest]) -> list[Forest]:
     """The batches of trees that contain every member, each no deeper than the members that use it."""
-    batches, grown, min_split = [], 0, min(member.min_samples_split for member in family)
+    batches, grown = [], 0
     for forest in sorted(family, key=lambda member: (-member.max_depth, -member.n_estimators)):
         if forest.n_estimators > grown:
             size, seed = forest.n_estimators - grown, forest.seed + grown
-            batches.append(replace(forest, n_estimators=size, min_samples_split=min_split, seed=seed))
+            batches.append(replace(forest, n_estimators=size, seed=seed))
             grown = forest.n_estimators
     return batches
 

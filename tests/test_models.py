@@ -233,3 +233,12 @@ def test_a_nested_forest_scores_like_one_grown_on_its_own(spark, data):
     assert by_depth == pytest.approx([error_of(deep), error_of(shallow), error_of(split_once)])
     by_size = search.nested_errors(search.tree_nodes(spark, [random, deep]), [SMALL_FOREST], vectors)
     assert by_size == pytest.approx([error_of(random)])
+
+
+def test_a_draw_is_validated_with_the_leaf_minimum_of_its_refit(data):
+    loose = Forest(n_estimators=3, max_depth=5, min_samples_split=30, min_samples_leaf=15)
+    strict, as_refitted = replace(loose, min_samples_split=100), replace(loose, min_samples_leaf=50)
+    errors = search.cross_validate([loose, strict, as_refitted], data, 2)
+    alone = search.cross_validate([as_refitted], data, 2)[as_refitted]
+    assert errors[strict] == pytest.approx(alone) and errors[as_refitted] == pytest.approx(alone)
+    assert errors[loose] != pytest.approx(alone)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
@@ -37,8 +39,7 @@ class LabelCodes:
         if isinstance(self.known, Lookup):
             matched = self.known.attach_to(add_columns(rows, {"_label": label(self.column)}))
             return add_columns(matched, {encoded_name(self.column): or_zero("_code")}).drop("_label", "_code")
-        position = f"array_position(CAST(array({texts(self.known)}) AS ARRAY<STRING>), {label(self.column)})"
-        return add_columns(rows, {encoded_name(self.column): f"int(greatest({position} - 1, 0))"})
+        return add_columns(rows, {encoded_name(self.column): or_zero(_listed_code(label(self.column), self.known))})
 
     def save(self, folder: Location) -> None:
         is_table = isinstance(self.known, Lookup)
@@ -52,3 +53,22 @@ class LabelCodes:
         if labels is not None:
             return cls(column, tuple(labels))
         return cls(column, Lookup.of(folder.spark.read.parquet((folder / f"{column}.parquet").path), ("_label",)))
+
+
+def _listed_code(value: str, known: Sequence[str]) -> str:
+    """The position of a text among the known ones, or null, as SQL.
+
+    Spark searches arrays and maps entry by entry. The labels are therefore listed by checksum, so that a row is
+    compared with one or two of them however many there are.
+    """
+    buckets = [{} for _ in range(len(known) + 1)]
+    for code, name in enumerate(known):
+        buckets[crc32(name.encode()) % len(buckets)].setdefault(name, str(code))
+
+    def own_bucket(lists: Sequence[str], kind: str) -> str:
+        listed = f"CAST(array({', '.join(f'array({entries})' for entries in lists)}) AS ARRAY<ARRAY<{kind}>>)"
+        return f"get({listed}, int(crc32(binary({value})) % {len(buckets)}))"
+
+    labels = own_bucket([texts(bucket) for bucket in buckets], "STRING")
+    codes = own_bucket([", ".join(bucket.values()) for bucket in buckets], "INT")
+    return f"get({codes}, int(array_position({labels}, {value})) - 1)"

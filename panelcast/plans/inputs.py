@@ -9,6 +9,7 @@ from panelcast.folders import Location
 from panelcast.models.preprocessing import TrainingData, prepare
 from panelcast.models.workbench import Workbench
 from panelcast.operators import feature_tables, weather
+from panelcast.session import keep_wide_stages_compiled
 from panelcast.sources.feature_files import read_feature_table
 from panelcast.sources.tables import read_reports, read_table
 from panelcast.sources.weather_responses import judge_current, judge_history, usable
@@ -46,11 +47,13 @@ def weather_source(spark: SparkSession, data_dir: str, source: str) -> Callable[
 def curated_table_of(
     spark: SparkSession, data_dir: str, keep: Sequence[str] = (), source: str = "normals"
 ) -> DataFrame:
+    keep_wide_stages_compiled(spark)
     return feature_tables.curated_table(read_reports(spark, data_dir), weather_source(spark, data_dir, source), keep)
 
 
 def stored_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table as Parquet. A folder that has one instead of raw reports is read; otherwise it is built."""
+    keep_wide_stages_compiled(spark)
     folder = Location(spark, str(data_dir))
     if (folder / FEATURE_TABLE).exists() and not (folder / "case_reports.parquet").exists():
         return read_feature_table(folder / FEATURE_TABLE)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,7 +22,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM interprets methods over 8,000 bytes instead of compiling them, and fusing a wide projection into
     # one method easily gets there. With this limit Spark splits such a stage, which halves its run time.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
     # A JSON object that repeats a name is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -31,6 +33,12 @@ def build_session(name: str = "panelcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def keep_wide_stages_compiled(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the method limit above, unless it has its own. No result changes."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, STARTUP_SETTINGS[METHOD_LIMIT_SETTING])
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run Spark actions concurrently, in the caller's job group, and return their results in order.
 

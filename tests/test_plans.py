@@ -8,6 +8,7 @@ import pytest
 from panelcast.operators import upserts
 from panelcast.operators.lookup import Lookup
 from panelcast.plans import evaluation, features, ingest, inputs, outliers, requests, training_data, weather
+from panelcast.session import METHOD_LIMIT_SETTING
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import read_reports
 from tests.support import frame, settings
@@ -38,6 +39,14 @@ def test_preprocessed_rows_take_no_shuffle_and_no_join(spark, awkward_dir, plan_
     assert "Join" not in plan
 
 
+def test_feature_jobs_limit_generated_methods_unless_the_session_has_a_limit(spark, awkward_dir):
+    with settings(spark, {METHOD_LIMIT_SETTING: 7000}):
+        inputs.curated_table_of(spark, awkward_dir)
+        assert spark.conf.get(METHOD_LIMIT_SETTING) == "7000"
+    inputs.curated_table_of(spark, awkward_dir)
+    assert spark.conf.get(METHOD_LIMIT_SETTING) == "8000"
+
+
 def test_filters_on_the_log_reach_the_scan(spark, awkward_dir, plan_of):
     assert "EqualTo(split,val)" in plan_of(evaluation.residual_summary(spark, awkward_dir))
     assert "In(model" in plan_of(evaluation.select_final_model(spark, awkward_dir))

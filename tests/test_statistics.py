@@ -97,6 +97,17 @@ def test_saved_codes_give_unknown_labels_zero(spark, folder, listed):
     assert column(LabelCodes.load(folder, "land").encode(rows), "land_encoded") == [0, 1, 0, 2]
 
 
+@pytest.mark.parametrize("count", [0, 500])
+def test_a_listed_label_is_found_without_searching_the_whole_list(spark, capsys, count):
+    known = sorted(["", "Côte d'Or", "लेजि", *(f"L{number}" for number in range(497))][:count])
+    rows = frame(spark, row_id=range(count + 1), land=[*known, "unknown"]).repartition(1)
+    encoded = LabelCodes("land", tuple(known)).encode(rows)
+    assert column(encoded, "land_encoded") == [*range(count), 0]
+    assert dict(encoded.dtypes)["land_encoded"] == "int"
+    encoded.explain()
+    assert "array_position([," not in capsys.readouterr().out
+
+
 def test_metrics_worked_out_by_hand(spark):
     values = {"y": [0.0, 9.0, 9.0, 4.0], "pred": [1.0, 7.0, 12.0, 4.0]}
     rows = frame(spark, split=["val"] * 4, row_id=[1, 2, 3, 4], report_date=[date(2020, 1, 1)] * 4, **values)

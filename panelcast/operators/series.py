@@ -152,12 +152,17 @@ def _add_windows(
 
 
 def _with_lead_in(sliced: DataFrame, cut: DataFrame, by_slice: Ordering, reach: int) -> DataFrame:
-    """Put a copy of each slice's last rows, marked ``_lead_in``, at the head of the next slice."""
-    own_rows = add_columns(sliced, {"_lead_in": "false"})
+    """Put a copy of each slice's last rows, marked ``_lead_in``, at the head of the next slice.
+
+    These rows are found by their positions alone, so the other columns are computed once and not sorted for it.
+    """
     if not reach:
-        return own_rows
-    tails = last_rows(cut, by_slice.keys, by_slice.order, reach).drop("recency")
-    return own_rows.unionByName(with_columns(tails, {SLICE: f"{SLICE} + 1", "_lead_in": "true"}))
+        return add_columns(sliced, {"_lead_in": "false"})
+    tails = last_rows(cut, by_slice.keys, by_slice.order, reach)
+    starts = aggregate(tails, by_slice.keys, {"_tail_start": f"min({by_slice.position})"})
+    roles = f"explode(if({by_slice.position} >= _tail_start, array(false, true), array(false)))"
+    copies = add_columns(left_join(sliced, starts, by_slice.keys, broadcast=True), {"_lead_in": roles})
+    return with_columns(copies, {SLICE: f"{SLICE} + int(_lead_in)"}).drop("_tail_start")
 
 
 def _carry_over(scanned: DataFrame, cut: DataFrame, ordering: Ordering, running: Mapping[str, Running]) -> DataFrame:

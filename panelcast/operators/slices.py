@@ -22,14 +22,15 @@ SLICE = "_slice"
 IS_CUT = "_is_cut"
 
 # A series is cut once it exceeds a core's fair share of the table, taken to lie between ``UNCUT_ROWS`` and this.
-MAX_UNCUT_ROWS = 4_000_000
+MAX_UNCUT_ROWS = 600_000
 
 # Slices grow with the table so that their number, and with it every broadcast here, stays near this bound.
 MAX_SLICES = 32_768
 
 # Window functions cost far more per shuffled byte than Spark assumes, so their partitions are sized by rows.
+# Each sort and window of a task buffers its rows, ever wider, so the upper bound is what keeps them in memory.
 _MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 2_000_000
+_MAX_PARTITION_ROWS = 200_000
 
 _FAN_OUT = 16
 _SLICES_PER_TASK = 4
@@ -81,7 +82,8 @@ class Layout:
         total, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
 
         cores = spark.sparkContext.defaultParallelism
-        partitions = max(min(cores, total // _MIN_PARTITION_ROWS), total // _MAX_PARTITION_ROWS)
+        waves = -(-total // (cores * _MAX_PARTITION_ROWS))
+        partitions = min(waves * cores, total // _MIN_PARTITION_ROWS)
         task_rows = max(uncut_rows, min(total // cores, MAX_UNCUT_ROWS))
         if longest <= task_rows:
             return cls(partitions)

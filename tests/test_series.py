@@ -42,6 +42,13 @@ def test_short_series_are_not_cut(spark):
     assert Layout.of(skewed(spark, 30_000), BY_KEY).slice_rows is None
 
 
+@pytest.mark.parametrize("size", [4_000_000, 16_000_000])
+def test_tasks_do_not_grow_with_the_table(spark, size):
+    layout = Layout.of(spark.range(size).selectExpr("id", "if(id % 5 = 0, 0, id % 1001) AS key"), BY_KEY)
+    assert size / layout.partitions < 210_000
+    assert layout.slice_rows <= 150_000
+
+
 @pytest.mark.parametrize("reach", [1, 40])
 def test_hundreds_of_slices_give_the_plain_window(spark, monkeypatch, reach):
     monkeypatch.setattr(Layout, "of", lambda rows, ordering: Layout(partitions=4, slice_rows=1))

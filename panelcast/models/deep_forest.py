@@ -64,13 +64,13 @@ class DeepForestModel(Regressor):
 
         @F.arrow_udf("double")
         def mean_of_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for parts in batched((_binned(x, edges) for x in batches if len(x)), _BATCHES_PER_READ):
+            for parts in batched((binned(x, edges) for x in batches if len(x)), _BATCHES_PER_READ):
                 bins, total, n_trees = np.concatenate(parts), 0.0, 0
                 for tree in _read_trees(uri, files):
                     total, n_trees = total + tree["value"][nodes.walk(tree, bins)], n_trees + 1
                 yield pa.array(np.clip(total / n_trees, *label_range))
 
-        return rows.select("*", mean_of_trees(_array_of(self.inputs)).alias(output))
+        return rows.select("*", mean_of_trees(array_of(self.inputs)).alias(output))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error; all 0 if no tree splits."""
@@ -92,10 +92,11 @@ def grow_forest(
     train: DataFrame, inputs: Sequence[str], n_rows: int, n_trees: int, growth: Growth
 ) -> tuple[DeepForestModel, np.ndarray]:
     """Return the model of ``y``, and the squared error that each input's splits remove."""
-    rows = train.select(ROW_ID, "y", _array_of(inputs).alias("x"))
-    edges = _bin_edges(rows, n_rows)
+    rows = train.select(ROW_ID, "y", array_of(inputs).alias("x"))
+    edges = bin_edges(rows, n_rows)
     growth = growth._replace(widths=tuple(len(cuts) + 1 for cuts in edges))
-    blocks, branch_rows = _blocks(rows, edges, n_rows), min(MAX_BRANCH_ROWS, n_rows * _MAX_BRANCH_SHARE)
+    n_blocks = max(min(_USUAL_BLOCKS, math.ceil(n_rows / _MIN_BLOCK_ROWS)), math.ceil(n_rows / _MAX_BLOCK_ROWS))
+    blocks, branch_rows = pack_blocks(rows, edges, n_blocks), min(MAX_BRANCH_ROWS, n_rows * _MAX_BRANCH_SHARE)
 
     root = nodes.leaves(1, depth=0)
     root["size"] = n_rows
@@ -124,7 +125,7 @@ def _split_trunks(blocks: DataFrame, trunks: ByTree, crowded: ByTree, growth: Gr
         tree, node = parts["tree"][0].as_py(), parts["node"][0].as_py()
         sums = _joined(parts.sort_by("block")["sums"], complex).reshape(len(parts), -1).sum(axis=0, keepdims=True)
         by_feature = np.split(sums, np.cumsum(growth.widths)[:-1], axis=1)
-        leaf, random = nodes.leaves(1, trunks[tree]["depth"][node]), _feature_draws(growth, tree, node)
+        leaf, random = nodes.leaves(1, trunks[tree]["depth"][node]), feature_draws(growth, tree, node)
         fork = nodes.split(leaf, np.arange(1), by_feature, growth, random)
         return pa.table({"tree": [tree], "node": [node], "nodes": [fork.tobytes()]})
 
@@ -149,7 +150,7 @@ def _finish_trees(blocks: DataFrame, trunks: ByTree, branch_rows: float, growth:
         tree, node, parts = parts["tree"][0].as_py(), parts["node"][0].as_py(), parts.sort_by("block")
         bins = _joined(parts["bins"], np.uint8).reshape(-1, len(growth.widths))
         sample = Sample(bins, _joined(parts["y"], float), _joined(parts["draws"], np.uint8))
-        branch = nodes.grow(sample, int(trunks[tree]["depth"][node]), growth, _feature_draws(growth, tree, node))
+        branch = nodes.grow(sample, int(trunks[tree]["depth"][node]), growth, feature_draws(growth, tree, node))
         return pa.table({"tree": [tree], "node": [node], "nodes": [branch.tobytes()]})
 
     def assemble(branches: pa.Table) -> pa.Table:
@@ -193,15 +194,15 @@ def _row_draws(growth: Growth, tree: int, block: int, n_rows: int) -> np.ndarray
     return np.bincount(drawn, minlength=n_rows).astype(np.uint8)
 
 
-def _feature_draws(growth: Growth, tree: int, node: int) -> np.random.Generator:
+def feature_draws(growth: Growth, tree: int, node: int) -> np.random.Generator:
     return np.random.default_rng([growth.seed % 2**32, tree, node, 1])
 
 
-def _array_of(inputs: Sequence[str]) -> Column:
+def array_of(inputs: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(inputs)})")
 
 
-def _bin_edges(rows: DataFrame, n_rows: int) -> Edges:
+def bin_edges(rows: DataFrame, n_rows: int) -> Edges:
     """Per feature, points between neighbouring values that cut the rows into bins of about equal size."""
     sample = rows.where(f"pmod(xxhash64({ROW_ID}), {max(1, n_rows // _EDGE_ROWS)}) = 0").select("x").toArrow()
     edges = []
@@ -215,22 +216,21 @@ def _bin_edges(rows: DataFrame, n_rows: int) -> Edges:
     return edges
 
 
-def _binned(x: pa.ListArray, edges: Edges) -> np.ndarray:
+def binned(x: pa.ListArray, edges: Edges) -> np.ndarray:
     columns = zip(edges, to_matrix(x).T)
     return np.column_stack([np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in columns])
 
 
-def _blocks(rows: DataFrame, edges: Edges, n_rows: int) -> DataFrame:
+def pack_blocks(rows: DataFrame, edges: Edges, count: int) -> DataFrame:
     """The binned rows, packed in a layout that follows from the rows alone, which makes a seeded fit repeatable."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(part["block"][0].as_py(), _binned(part["x"], edges), np.array(part["y"])) for part in batches]
+        parts = [(part["block"][0].as_py(), binned(part["x"], edges), np.array(part["y"])) for part in batches]
         if parts:
             numbers, bins, y = zip(*parts)
             packed = {"bins": [np.concatenate(bins).tobytes()], "y": [np.concatenate(y).tobytes()]}
             yield pa.record_batch({"block": numbers[:1], **packed})
 
-    count = max(min(_USUAL_BLOCKS, math.ceil(n_rows / _MIN_BLOCK_ROWS)), math.ceil(n_rows / _MAX_BLOCK_ROWS))
     laid_out = rows.repartition(count, ROW_ID).sortWithinPartitions("y", ROW_ID)
     numbered = laid_out.selectExpr("spark_partition_id() AS block", "x", "y")
     return checkpoint(numbered.mapInArrow(pack, "block long, bins binary, y binary"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,9 @@ _NO_CUT = 255
 # Gains below this share of a node's squared labels are rounding noise.
 _NOISE = 1e-18
 
+# Rows sent down a tree at a time, so that their bins stay in the processor's cache from level to level.
+_CHUNK_ROWS = 16_384
+
 
 class Growth(NamedTuple):
     """The settings of a forest's trees. ``widths`` are the features' numbers of bins, once these are known."""
@@ -43,6 +46,34 @@ class Sample(NamedTuple):
         return self.take(rows), (np.cumsum(is_chosen) - 1)[at[rows]]
 
 
+class Routes(NamedTuple):
+    """A tree as a walk reads it. A bin above a node's cut, added to its ``turn``, carries over into the next child."""
+
+    feature: np.ndarray
+    turn: np.ndarray
+    depth: int
+
+    @classmethod
+    def of(cls, nodes: np.ndarray) -> Routes:
+        turn = (nodes["left"].astype(np.intp) << 8) + (_NO_CUT - nodes["cut"])
+        return cls(nodes["feature"].astype(np.intp), turn, int(nodes["depth"].max()))
+
+    def descend(self, bins: np.ndarray, starts: np.ndarray, at: np.ndarray, steps: int) -> np.ndarray:
+        """Move some rows, given by where they start in the flattened ``bins``, down from the nodes that they are at."""
+        for _ in range(steps):
+            cells = pick(self.feature, at)
+            cells += starts
+            at = pick(self.turn, at)
+            at += pick(bins, cells)
+            at >>= 8
+        return at
+
+
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Read flat positions that are known to be in range, in the mode in which NumPy does that fastest."""
+    return values.take(positions, mode="wrap")
+
+
 def leaves(count: int, depth: int, first: int = 0) -> np.ndarray:
     nodes = np.zeros(count, NODE)
     nodes["left"], nodes["cut"], nodes["depth"] = first + np.arange(count), _NO_CUT, depth
@@ -59,6 +90,21 @@ def walk(nodes: np.ndarray, bins: np.ndarray, at: np.ndarray | None = None) -> n
     return at
 
 
+def nested_means(trees: Sequence[np.ndarray], shapes: Sequence[tuple[int, int]], bins: np.ndarray) -> np.ndarray:
+    """For each size and depth, every row's mean value in so many first trees, read so far down."""
+    totals, all_starts = np.zeros((len(shapes), len(bins))), np.arange(len(bins)) * bins.shape[1]
+    for number, tree in enumerate(trees):
+        routes, values = Routes.of(tree), tree["value"].copy()
+        readers = sorted((depth, shape) for shape, (size, depth) in enumerate(shapes) if number < size)
+        for first in range(0, len(bins), _CHUNK_ROWS):
+            starts = all_starts[first : first + _CHUNK_ROWS]
+            at, level = np.zeros_like(starts), 0
+            for depth, shape in readers:
+                at, level = routes.descend(bins, starts, at, depth - level), depth
+                totals[shape, first : first + _CHUNK_ROWS] += pick(values, at)
+    return totals / [[size] for size, _ in shapes]
+
+
 def histograms(sample: Sample, slots: np.ndarray, n_slots: int, growth: Growth) -> Iterator[np.ndarray]:
     """Per feature, the draws and label sums by node and bin. As the parts of a complex number they take one pass."""
     pairs = sample.draws * (1 + 1j * sample.y)
@@ -69,10 +115,38 @@ def histograms(sample: Sample, slots: np.ndarray, n_slots: int, growth: Growth)
         yield sums.reshape(n_slots, width)
 
 
+def drawn_histograms(
+    sample: Sample, routes: Routes, chosen: np.ndarray, features: np.ndarray, width: int
+) -> np.ndarray:
+    """The :func:`histograms` of the chosen leaves, each for its own column of ``features`` alone."""
+    slot_of = np.full(len(routes.turn), -1)
+    slot_of[chosen] = np.arange(len(chosen))
+    sums, drawn = np.zeros((len(features), len(chosen) * width), complex), np.flatnonzero(sample.draws > 0)
+    for rows in np.array_split(drawn, len(drawn) // _CHUNK_ROWS + 1):
+        starts = rows * sample.bins.shape[1]
+        slots = pick(slot_of, routes.descend(sample.bins, starts, np.zeros_like(rows), routes.depth))
+        if len(inside := np.flatnonzero(slots >= 0)) < len(rows):
+            rows, starts, slots = (pick(part, inside) for part in (rows, starts, slots))
+        pairs, offsets = pick(sample.draws, rows).astype(complex), slots * width
+        pairs.imag = pairs.real * pick(sample.y, rows)
+        for of_feature, feature in zip(sums, features):
+            cells = pick(feature, slots)
+            cells += starts
+            np.add.at(of_feature, offsets + pick(sample.bins, cells), pairs)
+    return sums.reshape(len(features), len(chosen), width)
+
+
 def split(
-    nodes: np.ndarray, chosen: np.ndarray, by_feature: Iterable[np.ndarray], growth: Growth, random: np.random.Generator
+    nodes: np.ndarray,
+    chosen: np.ndarray,
+    by_feature: Iterable[np.ndarray],
+    growth: Growth,
+    random: np.random.Generator | None = None,
 ) -> np.ndarray:
-    """Cut each of the chosen leaves, all of one depth, where that lowers its squared error most, if anywhere."""
+    """Cut each of the chosen leaves, all of one depth, where that lowers its squared error most, if anywhere.
+
+    ``random`` draws each leaf's features, if more are given than are open to a split.
+    """
     slots, offers = np.arange(len(chosen)), []
     for sums in by_feature:
         below, gains = sums.cumsum(axis=1), np.zeros(sums.shape)

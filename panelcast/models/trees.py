@@ -3,6 +3,7 @@
 A forest is grown, saved and scored in groups of trees with fixed seeds. The size of the cluster and of its memory
 decides how many groups are at work together, and nothing else. MLlib holds a group in the application's memory, so
 forests whose settings and rows allow more nodes than that takes are left to :mod:`~panelcast.models.deep_forest`.
+Other forests on many rows are left to :mod:`~panelcast.models.shallow_forest`, which costs less per row.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from panelcast.models.mllib import COLUMNS, FINISHED_NODE_BYTES, PREDICTION, VEC
 from panelcast.models.nodes import Growth
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.models.regressor import Regressor
+from panelcast.models.shallow_forest import BinnedRows
 from panelcast.operators.frames import add_columns, with_columns
 from panelcast.session import run_together
 from panelcast.workspace import checkpoint, scratch
@@ -38,6 +40,9 @@ TREES_PER_GROUP = 25
 # The largest group that MLlib grows; it fits a heap of 1 GB. The actual heap has no say, or it would change the forest.
 MAX_GROUP_NODES = 2_000_000
 
+# The most train rows on which MLlib grows and validates forests.
+MAX_MLLIB_ROWS = 40_000
+
 # Several models may be in use at once, so each may hold only this share of the memory for trees.
 _MEMORY_SHARE = 0.25
 
@@ -55,6 +60,10 @@ def train_vectors(data: TrainingData) -> DataFrame:
     return data.derived.get("train vectors", lay_out)
 
 
+def suits_mllib(data: TrainingData) -> bool:
+    return data.sizes.train <= MAX_MLLIB_ROWS
+
+
 @dataclass(frozen=True)
 class TreeGroup:
     """A saved MLlib model and the weight of its prediction. It stays ``resident`` where memory allows."""
@@ -152,6 +161,9 @@ class Forest:
         numbers = batched(range(self.n_estimators), TREES_PER_GROUP)
         return [replace(self, n_estimators=len(trees), seed=self.seed + trees[0]) for trees in numbers]
 
+    def growth(self, n_features: int) -> Growth:
+        return Growth(self.max_depth, self.leaf_minimum, self.features_per_split(n_features), self.bootstrap, self.seed)
+
     def grow(self, vectors: DataFrame, n_features: int) -> RandomForestRegressionModel:
         estimator = mllib.ForestRegressor(
             numTrees=self.n_estimators,
@@ -167,12 +179,16 @@ class Forest:
         return estimator.fit(vectors)
 
     def fit(self, data: TrainingData) -> TreeModel | DeepForestModel:
-        if self.groups()[0].max_nodes(data.sizes.train) <= MAX_GROUP_NODES:
+        is_deep = self.groups()[0].max_nodes(data.sizes.train) > MAX_GROUP_NODES
+        if not self.max_depth or (suits_mllib(data) and not is_deep):
             return self._fit_groups(data)
-        per_split = self.features_per_split(len(data.features))
-        growth = Growth(self.max_depth, self.leaf_minimum, per_split, self.bootstrap, self.seed)
-        train, inputs = _train_rows(data), tree_inputs(data.features)
-        model, gains = grow_forest(train, inputs, data.sizes.train, self.n_estimators, growth)
+        train, inputs, growth = _train_rows(data), tree_inputs(data.features), self.growth(len(data.features))
+        if is_deep:
+            model, gains = grow_forest(train, inputs, data.sizes.train, self.n_estimators, growth)
+        else:
+            rows = data.derived.get("binned rows", lambda: BinnedRows.of(train, inputs, data.sizes.train))
+            trees, gains = rows.grow(self.n_estimators, growth, train.sparkSession.sparkContext.defaultParallelism)
+            model = rows.model(trees, tuple(train.selectExpr("min(y)", "max(y)").first()))
         return replace(model, details=_details(self, data.features, gains))
 
     def _fit_groups(self, data: TrainingData) -> TreeModel:

@@ -1,15 +1,17 @@
 """Forests that are grown level by level, on rows that are made up for the tests."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from panelcast.models import Forest, Regressor, mllib, shallow_forest, trees
+from panelcast.models import Forest, Regressor, mllib, search, shallow_forest, trees
 from panelcast.models.nodes import Growth
 from panelcast.models.preprocessing import feature_vector
 from panelcast.models.shallow_forest import BinnedRows
+from panelcast.operators.splits import expanding_folds
 from panelcast.plans.inputs import training_data_of
 from tests.support import column, frame, weekly, write_tables
 
@@ -69,6 +71,19 @@ def test_random_trees_differ_but_not_by_the_cores_and_leave_no_shuffle_files(spa
     assert gains[0] == 0 and gains[1:].all()
 
 
+def test_a_search_on_many_rows_scores_each_draw_like_a_forest_of_its_own(data, without_mllib):
+    large = Forest(n_estimators=5, max_depth=3, min_samples_split=10, max_features="0.3")
+    small = replace(large, n_estimators=2, max_depth=2)
+    errors = search.cross_validate([large, small], data, 2)
+
+    fold, numbered = expanding_folds(data.sizes.train, 2)[1], data.ordered_rows.where("split = 'train'")
+    train = BinnedRows.of(numbered.where(fold.is_train), mllib.tree_inputs(data.features), fold.test_start)
+    for forest in (large, small):
+        model = train.model(train.grow(forest.n_estimators, forest.growth(52))[0], ANY_LABEL)
+        (expected,) = model.predict(numbered.where(fold.is_test)).selectExpr("avg(abs(y - pred))").first()
+        assert errors[forest][1] == pytest.approx(expected)
+
+
 def test_a_forest_on_many_rows_learns_and_survives_saving(data, folder, without_mllib):
     model = Forest(n_estimators=6, max_depth=4, max_features="0.5", bootstrap=False).fit(data)
     model.save(folder)

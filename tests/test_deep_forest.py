@@ -1,11 +1,13 @@
 """Forests that are grown in trunks and branches, on rows that are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from panelcast.limits import TREE_MEMORY_SETTING
-from panelcast.models import Forest, Regressor, deep_forest, mllib, trees
+from panelcast.models import Forest, Regressor, deep_forest, mllib, nodes, trees
 from panelcast.models.deep_forest import grow_forest
 from panelcast.models.nodes import Growth
 from panelcast.models.preprocessing import feature_vector
@@ -39,6 +41,22 @@ def test_equal_labels_give_trees_without_a_split(spark):
     assert not gains.any()
 
 
+def test_a_walk_over_many_rows_needs_little_memory_beside_its_result():
+    random = np.random.default_rng(0)
+    bins = random.integers(2, size=(1_000_003, 3), dtype=np.uint8)
+    y = bins @ [1.0, 10.0, 100.0]
+    sample = nodes.Sample(bins[:5000], y[:5000], np.ones(5000, np.uint8))
+    tree = nodes.grow(sample, 0, Growth(3, 1, 3, bootstrap=False, seed=1, widths=(2, 2, 2)), random)
+    tracemalloc.start()
+    try:
+        reached = nodes.walk(tree, bins)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(tree["value"][reached], y)
+    assert peak < 1.5 * 8 * len(bins)
+
+
 def test_a_large_forest_takes_no_memory_of_the_application_and_survives_saving(spark, tmp_path, folder, monkeypatch):
     monkeypatch.setattr(trees, "MAX_GROUP_NODES", 1000)
     data = training_data_of(spark, write_tables(tmp_path, case_reports=weekly(i * 37 % 101 for i in range(400))))

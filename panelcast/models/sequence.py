@@ -15,7 +15,7 @@ from panelcast.functions.literals import double
 from panelcast.models.linear import centre, cross_products, dot
 from panelcast.models.preprocessing import TrainingData
 from panelcast.models.regressor import Regressor
-from panelcast.operators.frames import add_columns, aggregate, with_columns
+from panelcast.operators.frames import add_columns, aggregate, end_wide_stage, with_columns
 from panelcast.operators.lookup import left_join
 from panelcast.operators.sequences import SEQUENCE_LENGTH, sequence_examples
 from panelcast.operators.series import scan
@@ -52,7 +52,7 @@ class SequenceModel(Regressor):
 
         order, day = Ordering(("split",), ("_day", ROW_ID)), {"_day": day_number_nulls_last(START)}
         reduced = add_columns(saturate(rows, self.steps[0]), {**shares, **day}).drop(*self.steps[0])
-        own = checkpoint(scan(reduced, order, (summed,), reach=length).drop(*shares))
+        own = checkpoint(scan(end_wide_stage(reduced), order, (summed,), reach=length).drop(*shares))
         earliest = f"min_by(_own, {order.position})"
         firsts = aggregate(own.where("_own IS NOT NULL"), ("split",), {"_first": earliest})
         padded = left_join(own, firsts, ("split",), broadcast=True).drop("_day")

@@ -91,15 +91,21 @@ def sort_reports(reports: DataFrame, area: str = COUNTRY) -> DataFrame:
     return reports.orderBy(*(F.asc_nulls_last(name) for name in (area, START, ROW_ID)))
 
 
+def end_wide_stage(packed: DataFrame) -> DataFrame:
+    """Give the work that follows a small fused stage of its own, apart from a projection that is too big to fuse.
+
+    The coalesce merges nothing and moves no row.
+    """
+    return packed.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def melt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns into rows of ``(slot, value)``, where ``slot`` is the column's index.
 
     One small aggregate grouped by ``slot`` then profiles any number of columns in a single scan.
     """
     packed = rows.selectExpr(f"array({', '.join(f'double({name})' for name in columns)}) AS cells")
-    # This coalesce merges nothing. It ends the wide stage, which may be too big to fuse, so that the work per cell
-    # gets a small fused stage of its own and runs several times faster.
-    return packed.coalesce(_ANY_NUMBER_OF_PARTITIONS).selectExpr("posexplode_outer(cells) AS (slot, value)")
+    return end_wide_stage(packed).selectExpr("posexplode_outer(cells) AS (slot, value)")
 
 
 def by_slot(values: Iterable[float | None]) -> str:

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 
 from panelcast.operators.frames import add_columns, aggregate, last_rows, with_columns
 from panelcast.operators.lookup import left_join
-from panelcast.operators.slices import IS_CUT, SLICE, Layout, Ordering, cut_long_series
+from panelcast.operators.slices import IS_CUT, SLICE, Layout, Ordering, cut_long_series, hash_sample
 from panelcast.workspace import checkpoint, checkpoint_measured
 
 # Maps a window specification, ``PARTITION BY ... ORDER BY ...``, to new columns that use it.
 LookBack = Callable[[str], Mapping[str, str]]
 
+# A lead-in may be longer than its windows need, up to about this share of a slice.
+_LEAD_IN_SHARE = 0.005
+
 
 class Span(Enum):
     """The rows of its series that a running aggregate covers; the value is the end of the frame."""
@@ -114,7 +117,7 @@ def scan(
     by_slice = Ordering((*ordering.keys, SLICE), ordering.order)
     # Where both the lead-ins and the totals need the rows of the long series, one scan finds them for both.
     cut = checkpoint(sliced.where(IS_CUT)) if reach and running else sliced.where(IS_CUT)
-    padded = layout.shuffle(_with_lead_in(sliced, cut, by_slice, reach), by_slice.keys)
+    padded = layout.shuffle(_with_lead_in(sliced, cut, by_slice, reach, layout.slice_rows), by_slice.keys)
     own_rows = {name: replace(figure, value=f"if(_lead_in, NULL, {figure.value})") for name, figure in running.items()}
     scanned = _add_windows(padded, by_slice, look_backs, own_rows).where("NOT _lead_in")
     if running:
@@ -151,16 +154,19 @@ def _add_windows(
     return rows
 
 
-def _with_lead_in(sliced: DataFrame, cut: DataFrame, by_slice: Ordering, reach: int) -> DataFrame:
+def _with_lead_in(sliced: DataFrame, cut: DataFrame, by_slice: Ordering, reach: int, slice_rows: int) -> DataFrame:
     """Put a copy of each slice's last rows, marked ``_lead_in``, at the head of the next slice.
 
-    These rows are found by their positions alone, so the other columns are computed once and not sorted for it.
+    The copy starts at the last ``reach`` rows of a sample, so it holds at least that many, and only the positions of
+    that sample are sorted to find it. A slice with fewer sampled rows is copied whole.
     """
     if not reach:
         return add_columns(sliced, {"_lead_in": "false"})
-    tails = last_rows(cut, by_slice.keys, by_slice.order, reach)
-    starts = aggregate(tails, by_slice.keys, {"_tail_start": f"min({by_slice.position})"})
-    roles = f"explode(if({by_slice.position} >= _tail_start, array(false, true), array(false)))"
+    sample = hash_sample(cut, by_slice, max(1, int(_LEAD_IN_SHARE * slice_rows / reach)))
+    tails = last_rows(sample, by_slice.keys, by_slice.order, reach)
+    starts = aggregate(tails, by_slice.keys, {"_tail_start": f"if(count(*) = {reach}, min({by_slice.position}), NULL)"})
+    is_copied = f"{IS_CUT} AND (_tail_start IS NULL OR {by_slice.position} >= _tail_start)"
+    roles = f"explode(if({is_copied}, array(false, true), array(false)))"
     copies = add_columns(left_join(sliced, starts, by_slice.keys, broadcast=True), {"_lead_in": roles})
     return with_columns(copies, {SLICE: f"{SLICE} + int(_lead_in)"}).drop("_tail_start")
 

@@ -78,7 +78,7 @@ class Layout:
         if ordering.longest is not None and ordering.longest <= uncut_rows:
             return cls()
         stride = max(1, uncut_rows // _SAMPLES_TO_DETECT)
-        sizes = aggregate(_sample(rows, ordering, stride), ordering.keys, {"_rows": f"count(*) * {stride}"})
+        sizes = aggregate(hash_sample(rows, ordering, stride), ordering.keys, {"_rows": f"count(*) * {stride}"})
         total, longest = sizes.selectExpr("coalesce(sum(_rows), 0)", "coalesce(max(_rows), 0)").first()
 
         cores = spark.sparkContext.defaultParallelism
@@ -120,7 +120,7 @@ def _advance(rows: DataFrame, cuts: DataFrame, keys: tuple[str, ...], step: int,
     return with_columns(rows, moved).drop("_next")
 
 
-def _sample(rows: DataFrame, ordering: Ordering, stride: int) -> DataFrame:
+def hash_sample(rows: DataFrame, ordering: Ordering, stride: int) -> DataFrame:
     """Keep one row in ``stride``. Hashing the tie-breaker alone lets Spark sample below joins and aggregates."""
     return rows.where(f"pmod(xxhash64({ordering.order[-1]}), {stride}) = 0")
 
@@ -129,7 +129,7 @@ def _cuts(rows: DataFrame, ordering: Ordering, slice_rows: int, min_rows: int) -
     """Number from 1 the positions at which each long series' slices end. The sample is bounded by ``MAX_SLICES``."""
     samples = max(_SAMPLES_PER_SLICE, min_rows)
     sample = add_columns(
-        _sample(rows, ordering, -(-slice_rows // samples)),
+        hash_sample(rows, ordering, -(-slice_rows // samples)),
         {
             "_number": f"row_number() OVER ({ordering.window()})",
             "_sampled": f"count(*) OVER (PARTITION BY {', '.join(ordering.keys)})",

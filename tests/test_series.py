@@ -7,7 +7,7 @@ from statistics import stdev
 import pytest
 
 from panelcast.limits import UNCUT_ROWS
-from panelcast.operators import history
+from panelcast.operators import history, series
 from panelcast.operators.feature_tables import curated_history
 from panelcast.operators.series import RunningLast, RunningMax, RunningSum, Span, number_table, scan
 from panelcast.operators.slices import SLICE, Layout, Ordering, cut_long_series
@@ -73,6 +73,18 @@ def test_hundreds_of_slices_give_the_plain_window(spark, monkeypatch, reach):
     assert_same_rows(scanned, plain)
 
 
+@pytest.mark.parametrize("share", [0.005, 1.0], ids=["short lead-ins", "slices with too few sampled rows"])
+def test_lead_ins_are_exact_although_only_a_sample_is_sorted_for_them(spark, monkeypatch, share):
+    ranked, last_rows = [], series.last_rows
+    monkeypatch.setattr(series, "_LEAD_IN_SHARE", share, raising=False)
+    monkeypatch.setattr(series, "last_rows", lambda rows, *rest: ranked.append(rows.count()) or last_rows(rows, *rest))
+    rows = spark.range(60_000).selectExpr("id", "int(NULL) AS key", "id DIV 25000 AS day")
+    look_backs = [lambda window: {"back": f"lag(id, 2) OVER ({window})"}]
+    scanned = scan(rows, BY_KEY, look_backs, reach=2, layout=Layout(partitions=4, slice_rows=4000))
+    assert_same_rows(scanned, rows.selectExpr("*", "if(id < 2, NULL, id - 2) AS back"))
+    assert 0 < sum(ranked) < 7000
+
+
 def test_cutting_changes_no_history_feature(spark, awkward_dir):
     reports = read_reports(spark, awkward_dir)
     families = [*curated_history(), history.quarterly(), history.rolling((365,))]

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
 from panelcast.functions.literals import double, texts
 from panelcast.models.arrays import to_matrix
@@ -54,8 +55,11 @@ def grouped_products(rows: DataFrame, group: str, arrays: Sequence[str], weight:
             yield pa.record_batch({"group": list(sums), "products": list(sums.values())})
 
     vectors = rows.selectExpr("y", *named({**x, "group": group, "scale": f"sqrt({weight})"})).dropna(subset="group")
-    total = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
-    return vectors.mapInArrow(multiply, "group string, products array<double>").groupBy("group").agg(total)
+    return _summed(vectors.mapInArrow(multiply, "group string, products array<double>"))
+
+
+def _summed(products: DataFrame) -> DataFrame:
+    return products.groupBy("group").agg(vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products"))
 
 
 def cross_products(
@@ -109,7 +113,8 @@ class Ridge:
     def fit_groups(self, rows: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
         """Fit one model per value of the text column ``group``, in one pass and however many there are.
 
-        Return the ``group``, its ``n_train`` rows and the columns of :func:`coefficient_names`.
+        Return the ``group``, its ``n_train`` rows and the columns of :func:`coefficient_names`. The column may also be
+        an array of all groups that a row lies in. The row is still multiplied once, as the sums of equal arrays add up.
         """
         alpha, names = self.alpha, [group, "n_train", *coefficient_names(features)]
 
@@ -119,7 +124,12 @@ class Ridge:
                 coefficients = np.column_stack([ridge_coefficients(square(flat), alpha) for flat in products])
                 yield pa.record_batch([batch["group"], products[:, 0].round().astype(np.int64), *coefficients], names)
 
-        products = grouped_products(rows.where("split = 'train'"), group, [f"array({', '.join(features)})"])
+        train, x = rows.where("split = 'train'"), [f"array({', '.join(features)})"]
+        if isinstance(rows.select(group).schema[0].dataType, ArrayType):
+            each = "explode(array_compact(array_distinct(from_json(group, 'array<string>')))) AS group"
+            products = _summed(grouped_products(train, f"to_json({group})", x).selectExpr(each, "products"))
+        else:
+            products = grouped_products(train, group, x)
         return products.mapInArrow(solve, ddl({**dict.fromkeys(names, "double"), group: "string", "n_train": "long"}))
 
     def solve(self, products: np.ndarray, features: Sequence[str]) -> LinearModel:
@@ -146,3 +156,8 @@ def coefficient_names(features: Sequence[str]) -> list[str]:
 def own_prediction(features: Sequence[str]) -> str:
     """That model's output, as SQL."""
     return " + ".join(map(" * ".join, zip(coefficient_names(features), ("1", *features))))
+
+
+def packed_prediction(coefficients: str, x: str, width: int) -> str:
+    """The same from two arrays. Spark fuses no stage of over 100 columns, so rows are joined to models in this form."""
+    return " + ".join([f"{coefficients}[0]", *(f"{coefficients}[{slot + 1}] * {x}[{slot}]" for slot in range(width))])

@@ -1,6 +1,7 @@
 """Many ridge models at once: one per past year, or one per area."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from panelcast.columns import COUNTRY, CURATED_FEATURES, LEAKING_FEATURES, REGION, START, TARGET, lag_name
 from panelcast.models import linear
-from panelcast.models.linear import Ridge, coefficient_names, own_prediction
+from panelcast.models.linear import Ridge, coefficient_names, own_prediction, packed_prediction
 from panelcast.models.preprocessing import TrainingData, feature_vector
 from panelcast.operators.feature_tables import trainable
-from panelcast.operators.frames import add_columns, aggregate, replace_non_finite
+from panelcast.operators.frames import add_columns, aggregate, end_wide_stage, replace_non_finite
 from panelcast.operators.lookup import Lookup, left_join
 from panelcast.operators.metrics import error_metrics
 from panelcast.session import run_together
@@ -53,21 +54,20 @@ def backtest(table: DataFrame, features: Sequence[str] = PAST_FEATURES, recipe:
 
 def compare_areas(data: TrainingData, recipe: Ridge = Ridge()) -> DataFrame:
     """Per region or country and split, the errors of the area's own model beside those of the overall one."""
-
-    def by_area(rows: DataFrame) -> DataFrame:
-        placed = rows.selectExpr("*", f"stack(2, 'region', {REGION}, 'country', {COUNTRY}) AS (area_level, area)")
-        return add_columns(placed.where("area IS NOT NULL"), {"_area": "area_level || ':' || area"})
-
+    placed = add_columns(data.rows, {"_area": f"array('region:' || {REGION}, 'country:' || {COUNTRY})"})
     overall, own_models = run_together(
         data.table.sparkSession,
-        [
-            lambda: recipe.fit(data),
-            lambda: Lookup.of(recipe.fit_groups(by_area(data.rows), "_area", data.features), ("_area",)),
-        ],
+        [lambda: recipe.fit(data), lambda: Lookup.of(recipe.fit_groups(placed, "_area", data.features), ("_area",))],
     )
-    rows = own_models.attach_to(by_area(overall.predict(data.rows)))
-    errors = add_columns(rows, {"area_error": f"y - ({own_prediction(data.features)})", "overall_error": "y - pred"})
+    weights = f"array({', '.join(coefficient_names(data.features))}) AS _weights"
+    own_models = replace(own_models, table=own_models.table.selectExpr("_area", "n_train", weights))
+    kept, x = ("split", "y", "pred"), f"array({', '.join(data.features)}) AS _x"
+    packed = end_wide_stage(overall.predict(placed).selectExpr("_area", *kept, x))
+    rows = own_models.attach_to(packed.selectExpr("explode_outer(_area) AS _area", *kept, "_x").dropna(subset="_area"))
+    own = packed_prediction("_weights", "_x", len(data.features))
+    errors = add_columns(rows, {"area_error": f"y - ({own})", "overall_error": "y - pred"})
     figures = {"n": "count(*)", "n_train": "coalesce(max(n_train), 0)"}
     for model in ("area", "overall"):
         figures |= {f"{model}_mae": f"avg(abs({model}_error))", f"{model}_rmse": f"sqrt(avg(pow({model}_error, 2)))"}
-    return aggregate(errors, ("area_level", "area", "split"), figures)
+    names = ("substring_index(_area, ':', 1) AS area_level", "substring(_area, instr(_area, ':') + 1) AS area")
+    return aggregate(end_wide_stage(errors), ("_area", "split"), figures).selectExpr(*names, "split", *figures)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.columns import ROW_ID, START
+from panelcast.operators.frames import end_wide_stage
 from panelcast.operators.series import scan
 from panelcast.operators.slices import Ordering
 
@@ -32,5 +33,5 @@ def sequence_examples(
 
     own = (ROW_ID, *keys, "split", "y")
     packed = rows.selectExpr(*own, START, f"array({', '.join(features)}) AS _features")
-    examples = scan(packed, time_order(keys), (history,), reach=length)
+    examples = scan(end_wide_stage(packed), time_order(keys), (history,), reach=length)
     return examples.where("history_ids[0] IS NOT NULL").select(*own, "history_ids", "history")

@@ -1,7 +1,10 @@
 """Sequence examples over a time order that is cut into slices."""
 
+import re
+
+from panelcast.operators.frames import named
 from panelcast.operators.sequences import sequence_examples
-from tests.support import by_key
+from tests.support import by_key, settings
 
 
 def test_slices_get_their_history_without_computing_the_features_twice(spark, as_if_huge, capsys):
@@ -14,3 +17,15 @@ def test_slices_get_their_history_without_computing_the_features_twice(spark, as
     histories = {row_id: row["history"] for row_id, row in by_key(examples).items()}
     assert histories == {row_id: [[earlier] for earlier in range(row_id - 7, row_id)] for row_id in range(7, 600)}
     assert examples.count() == 593
+
+
+def test_rows_are_dealt_to_slices_in_fused_code_however_wide_their_features(spark, as_if_huge, capsys):
+    features = {f"x{number}": f"sin(id % {number + 2}) / (1 + abs(id - {number}))" for number in range(80)}
+    rows = spark.range(600).selectExpr(
+        "id AS row_id", "string(id % 2) AS split", "1D AS y", "date_from_unix_date(int(id)) AS calendar_start_date", "*"
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sequence_examples(rows.selectExpr("*", *named(features)), list(features)).explain("codegen")
+    stages = re.findall(r"maxMethodCodeSize:(\d+).*?\*\((\d+)\)(.*?)Generated", capsys.readouterr().out, re.S)
+    joining = [int(size) for size, number, plan in stages if f"*({number}) BroadcastHashJoin" in plan]
+    assert joining and max(joining) <= 8000

@@ -84,6 +84,27 @@ def test_a_search_on_many_rows_scores_each_draw_like_a_forest_of_its_own(data, w
         assert errors[forest][1] == pytest.approx(expected)
 
 
+def test_forests_grown_together_equal_those_grown_alone(binned, monkeypatch):
+    monkeypatch.setattr(shallow_forest, "_NODES_PER_RUN", 16)
+    shapes = {1: (2, 6), 25: (3, 5), 60: (2, 7), 400: (3, 4), 5000: (1, 2)}
+    growth = Growth(0, 0, 2, bootstrap=True, seed=1)
+    together = binned.grow_together({minimum: [shape] for minimum, shape in shapes.items()}, growth)
+    for minimum, (size, depth) in shapes.items():
+        alone, gains = binned.grow(size, growth._replace(max_depth=depth, leaf_minimum=minimum))
+        assert [tree.tobytes() for tree in together[minimum][0]] == [tree.tobytes() for tree in alone]
+        np.testing.assert_array_equal(together[minimum][1], gains)
+    assert len({grown[0].tobytes() for grown, _ in together.values()}) == len(shapes)
+
+
+def test_more_leaf_minimums_cost_a_search_no_more_passes(data, without_mllib, monkeypatch):
+    passes, split_level = [], BinnedRows._split_level
+    monkeypatch.setattr(BinnedRows, "_split_level", lambda *arguments: passes.append(1) or split_level(*arguments))
+    draws = [Forest(n_estimators=1, max_depth=2, min_samples_leaf=leaf, max_features="0.5") for leaf in (2, 25, 40)]
+    errors = search.cross_validate(draws, data, 2)
+    assert len(passes) == 2 * 2
+    assert errors[draws[-1]] == search.cross_validate(draws[-1:], data, 2)[draws[-1]] != errors[draws[0]]
+
+
 def test_a_forest_on_many_rows_learns_and_survives_saving(data, folder, without_mllib):
     model = Forest(n_estimators=6, max_depth=4, max_features="0.5", bootstrap=False).fit(data)
     model.save(folder)

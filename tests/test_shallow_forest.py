@@ -96,6 +96,15 @@ def test_forests_grown_together_equal_those_grown_alone(binned, monkeypatch):
     assert len({grown[0].tobytes() for grown, _ in together.values()}) == len(shapes)
 
 
+def test_a_level_too_wide_to_count_at_once_gives_the_same_tree(binned, monkeypatch):
+    growth = Growth(5, 1, 2, bootstrap=True, seed=1)
+    (at_once,), _ = binned.grow(1, growth)
+    monkeypatch.setattr(shallow_forest, "_NODES_PER_RUN", 3)
+    monkeypatch.setattr(shallow_forest, "_BINS_AT_ONCE", 400)
+    (in_turns,), _ = binned.grow(1, growth)
+    assert in_turns.tobytes() == at_once.tobytes()
+
+
 def test_more_leaf_minimums_cost_a_search_no_more_passes(data, without_mllib, monkeypatch):
     passes, split_level = [], BinnedRows._split_level
     monkeypatch.setattr(BinnedRows, "_split_level", lambda *arguments: passes.append(1) or split_level(*arguments))

@@ -41,6 +41,23 @@ def test_equal_labels_give_trees_without_a_split(spark):
     assert not gains.any()
 
 
+def test_a_branch_counts_only_the_smaller_siblings_and_stays_the_same(monkeypatch):
+    random = np.random.default_rng(0)
+    bins = random.integers(8, size=(4000, 5), dtype=np.uint8)
+    sample = nodes.Sample(bins, np.rint(np.exp(bins[:, :3].sum(axis=1) / 4)), random.integers(1, 4, 4000, np.uint8))
+    growth = Growth(10, 1, 5, bootstrap=True, seed=1, widths=(8,) * 5)
+    counted, histograms = [], nodes.histograms
+    monkeypatch.setattr(nodes, "histograms", lambda rows, *rest: counted.append(len(rows.y)) or histograms(rows, *rest))
+    branch, below_root = nodes.grow(sample, 0, growth, random), sum(counted[1:])
+
+    counted.clear()
+    monkeypatch.setattr(nodes, "_KEPT_NODES", 0)
+    assert nodes.grow(sample, 0, growth, random).tobytes() == branch.tobytes()
+    assert below_root < sum(counted[1:]) / 2
+    monkeypatch.setattr(nodes, "_KEPT_NODES", 20)
+    assert nodes.grow(sample, 0, growth, random).tobytes() == branch.tobytes()
+
+
 def test_a_walk_over_many_rows_needs_little_memory_beside_its_result():
     random = np.random.default_rng(0)
     bins = random.integers(2, size=(1_000_003, 3), dtype=np.uint8)

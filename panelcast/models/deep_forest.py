@@ -202,15 +202,15 @@ def array_of(inputs: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(inputs)})")
 
 
-def bin_edges(rows: DataFrame, n_rows: int) -> Edges:
+def bin_edges(rows: DataFrame, n_rows: int, bins: int = BINS) -> Edges:
     """Per feature, points between neighbouring values that cut the rows into bins of about equal size."""
     sample = rows.where(f"pmod(xxhash64({ROW_ID}), {max(1, n_rows // _EDGE_ROWS)}) = 0").select("x").toArrow()
     edges = []
     for column in to_matrix(sample["x"].combine_chunks()).T:
         values, counts = np.unique(column, return_counts=True)
         gaps = values[:-1] / 2 + values[1:] / 2
-        if len(values) > BINS:
-            at_quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, BINS) * len(column) / BINS)
+        if len(values) > bins:
+            at_quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(column) / bins)
             gaps = np.unique(gaps.take(at_quantiles, mode="clip"))
         edges.append(gaps.tolist())
     return edges

@@ -3,7 +3,8 @@
 A forest is grown, saved and scored in groups of trees with fixed seeds. The size of the cluster and of its memory
 decides how many groups are at work together, and nothing else. MLlib holds a group in the application's memory, so
 forests whose settings and rows allow more nodes than that takes are left to :mod:`~panelcast.models.deep_forest`.
-Other forests on many rows are left to :mod:`~panelcast.models.shallow_forest`, which costs less per row.
+Other forests on many rows are left to :mod:`~panelcast.models.shallow_forest`, which costs less per row,
+and boosted trees on many rows to :mod:`~panelcast.models.boosting`.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from panelcast.columns import ROW_ID
 from panelcast.folders import Location
 from panelcast.functions.literals import double
 from panelcast.limits import tree_memory
-from panelcast.models import mllib
+from panelcast.models import boosting, mllib
 from panelcast.models.deep_forest import DeepForestModel, grow_forest
 from panelcast.models.mllib import COLUMNS, FINISHED_NODE_BYTES, PREDICTION, VECTOR, tree_inputs
 from panelcast.models.nodes import Growth
@@ -40,7 +41,7 @@ TREES_PER_GROUP = 25
 # The largest group that MLlib grows; it fits a heap of 1 GB. The actual heap has no say, or it would change the forest.
 MAX_GROUP_NODES = 2_000_000
 
-# The most train rows on which MLlib grows and validates forests.
+# The most train rows on which MLlib grows and validates trees.
 MAX_MLLIB_ROWS = 40_000
 
 # Several models may be in use at once, so each may hold only this share of the memory for trees.
@@ -220,8 +221,16 @@ class BoostedTrees:
     max_bins: int = 128
     seed: int = 42
 
-    def fit(self, data: TrainingData) -> TreeModel:
+    def fit(self, data: TrainingData) -> TreeModel | DeepForestModel:
         """Start from the mean label; each round adds the learning rate times a tree fitted to the residuals."""
+        suits_blocks = self.n_estimators and self.max_depth <= boosting.MAX_DEPTH and self.max_bins <= boosting.MAX_BINS
+        if suits_mllib(data) or not suits_blocks:
+            return self._fit_with_mllib(data)
+        settings = self.n_estimators, self.max_depth, self.learning_rate, self.max_bins
+        model, gains = boosting.boost(_train_rows(data), tree_inputs(data.features), data.sizes.train, *settings)
+        return replace(model, details=_details(self, data.features, gains))
+
+    def _fit_with_mllib(self, data: TrainingData) -> TreeModel:
         rows = mllib.with_decoys(_train_rows(data), tree_inputs(data.features), self.max_depth)
         # MLlib's first tree is that mean. It fits the others to twice the residual, so its step is half the rate.
         estimator = mllib.BoostingRegressor(
